@@ -13,7 +13,7 @@ import os
 
 from pyspark.sql import DataFrame, SparkSession
 
-from suite_analytics.operators import changes, environments, flakiness, forecast, health, trend
+from suite_analytics.operators import anomalies, changes, environments, flakiness, forecast, health, trend
 from suite_analytics.sources.executions import dedup_executions as _dedup
 from suite_analytics.sources.executions import executions, read_test_executions
 
@@ -188,3 +188,46 @@ def forecast_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def forecast_targets(spark: SparkSession, tables_dir: str) -> DataFrame:
     return forecast.forecast_targets(daily(spark, tables_dir))
+
+
+# Anomalies
+
+
+def standardize_metrics(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return anomalies.standardize_metrics(runs(spark, tables_dir)).select("execution_id", *anomalies.Z_COLS)
+
+
+def anomaly_scores(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return anomalies.score_anomalies(runs(spark, tables_dir)).select("execution_id", "anomaly_score")
+
+
+def flagged(spark: SparkSession, tables_dir: str, exact: bool = True) -> DataFrame:
+    return anomalies.detect_anomalies(runs(spark, tables_dir), exact=exact)
+
+
+def flag_anomalies(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return flagged(spark, tables_dir).select("execution_id", "duration", "cpu_usage", "anomaly_score", "is_anomaly")
+
+
+def anomaly_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return anomalies.anomaly_summary(flagged(spark, tables_dir))
+
+
+def top_anomalous_tests(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return anomalies.top_anomalous_tests(flagged(spark, tables_dir))
+
+
+def anomaly_environment(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return anomalies.anomaly_environment(flagged(spark, tables_dir))
+
+
+def anomaly_thresholds(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return anomalies.anomaly_thresholds(flagged(spark, tables_dir))
+
+
+def approx_anomaly_cut(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return flagged(spark, tables_dir, exact=False).select("execution_id", "anomaly_score", "is_anomaly")
+
+
+def approx_cpu_limit(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return anomalies.anomaly_thresholds(flagged(spark, tables_dir), exact=False)
