@@ -15,7 +15,10 @@ from pyspark.sql import DataFrame, SparkSession
 
 from suite_analytics.operators import anomalies, changes, environments, flakiness, forecast, health, trend
 from suite_analytics.sources.executions import dedup_executions as _dedup
+from suite_analytics.sources import uploads
 from suite_analytics.sources.executions import executions, read_test_executions
+from suite_analytics.plans import upserts
+from suite_analytics.session import fresh_folder
 
 
 def table_path(tables_dir: str, name: str) -> str:
@@ -231,3 +234,67 @@ def approx_anomaly_cut(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def approx_cpu_limit(spark: SparkSession, tables_dir: str) -> DataFrame:
     return anomalies.anomaly_thresholds(flagged(spark, tables_dir), exact=False)
+
+
+# Uploads
+
+
+def _lines(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return spark.read.parquet(table_path(tables_dir, "upload_lines"))
+
+
+def _uploads(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return spark.read.parquet(table_path(tables_dir, "uploads"))
+
+
+def read_executions(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return uploads.read_executions(_lines(spark, tables_dir))
+
+
+def parse_timestamps(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return uploads.parse_timestamps(_lines(spark, tables_dir))
+
+
+def upload_validation(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return uploads.upload_validation(_lines(spark, tables_dir), _uploads(spark, tables_dir))
+
+
+def quarantine_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Quarantined lines, written as a table under the shared folder and read back."""
+    target = fresh_folder(spark, "quarantine")
+    uploads.quarantine_lines(_lines(spark, tables_dir)).write.parquet(target)
+    return spark.read.parquet(target)
+
+
+def ingest_uploads(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Executions of accepted uploads, written as a table under the shared folder and read back."""
+    target = fresh_folder(spark, "ingested")
+    uploads.accepted_executions(_lines(spark, tables_dir)).write.parquet(target)
+    return spark.read.parquet(target)
+
+
+def merge_uploads(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """All uploads merged in arrival order into a fresh keyed table (then merged again: no change)."""
+    target = fresh_folder(spark, "merged-uploads")
+    lines, ups = _lines(spark, tables_dir), _uploads(spark, tables_dir)
+    upserts.merge_uploads_in_order(spark, lines, ups, target)
+    return upserts.merge_uploads_in_order(spark, lines, ups, target)
+
+
+# Store maintenance and incremental tables
+
+
+def _store(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return read_test_executions(spark, table_path(tables_dir, "test_executions"))
+
+
+def upsert_daily_pass_rate(spark: SparkSession, tables_dir: str) -> DataFrame:
+    root = fresh_folder(spark, "daily-pass-rate")
+    counts = upserts.replay_store(spark, _store(spark, tables_dir), root, upserts.upsert_daily_counts)
+    return upserts.daily_table(counts)
+
+
+def upsert_outcome_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    root = fresh_folder(spark, "outcome-counts")
+    counts = upserts.replay_store(spark, _store(spark, tables_dir), root, upserts.upsert_outcome_counts)
+    return upserts.outcome_table(counts)
