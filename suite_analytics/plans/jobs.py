@@ -17,7 +17,8 @@ from suite_analytics.operators import anomalies, changes, environments, flakines
 from suite_analytics.sources.executions import dedup_executions as _dedup
 from suite_analytics.sources import uploads
 from suite_analytics.sources.executions import executions, read_test_executions
-from suite_analytics.plans import upserts
+from suite_analytics.plans import report, upserts
+from suite_analytics.sources import settings
 from suite_analytics.session import fresh_folder
 
 
@@ -298,3 +299,32 @@ def upsert_outcome_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
     root = fresh_folder(spark, "outcome-counts")
     counts = upserts.replay_store(spark, _store(spark, tables_dir), root, upserts.upsert_outcome_counts)
     return upserts.outcome_table(counts)
+
+
+# Settings and the report
+
+
+def resolve_settings(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return settings.resolve_settings(spark.read.parquet(table_path(tables_dir, "report_settings")))
+
+
+def _report_inputs(spark: SparkSession, tables_dir: str, profile: str = "default") -> report.ReportInputs:
+    params = settings.load_params(spark.read.parquet(table_path(tables_dir, "report_settings")), profile)
+    return report.prepare_inputs(runs(spark, tables_dir), params)
+
+
+def report_insights(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return report.report_insights(_report_inputs(spark, tables_dir))
+
+
+def report_recommendations(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return report.report_recommendations(_report_inputs(spark, tables_dir))
+
+
+def report_job(spark: SparkSession, tables_dir: str, profile: str = "default") -> DataFrame:
+    return report.report_job(_report_inputs(spark, tables_dir, profile))
+
+
+def write_report(spark: SparkSession, tables_dir: str, profile: str = "default") -> DataFrame:
+    folder = fresh_folder(spark, "report")
+    return report.write_report(spark, _report_inputs(spark, tables_dir, profile), folder)
