@@ -10,11 +10,12 @@ every summary read it again; the forest itself is never refitted per action.
 from __future__ import annotations
 
 import math
+from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from suite_analytics.functions.exprs import FEATURES, is_failed, pct
+from suite_analytics.functions.exprs import FEATURES, is_failed, nan_to_null, pct
 from suite_analytics.functions.quantiles import ACCURACY, exact_quantile
 from suite_analytics.operators import forest
 from suite_analytics.session import reliable
@@ -164,3 +165,63 @@ def anomaly_thresholds(flagged: DataFrame, exact: bool = True) -> DataFrame:
     return normal.agg(
         (F.avg("duration") + F.lit(3.0) * F.stddev_samp("duration")).alias("duration_limit")
     ).select("duration_limit", F.lit(cpu).cast("double").alias("cpu_limit"))
+
+
+@dataclass(frozen=True)
+class AnomalyModel:
+    """A fitted scaler, forest and cut, applicable to new rows (e.g. a stream) without refitting."""
+
+    means: dict
+    stds: dict
+    arrays: dict
+    psi: int
+    cut: float | None
+
+    def transform(self, df: DataFrame) -> DataFrame:
+        """Append the z columns, ``anomaly_score`` and ``is_anomaly`` (null without all four measures)."""
+        spark = df.sparkSession
+        z = {}
+        for f in FEATURES:
+            x = nan_to_null(f)
+            sd = self.stds[f]
+            z[f"{f}_z"] = F.when(x.isNull(), F.lit(None).cast("double")).otherwise(
+                F.lit(0.0) if not sd else (x - F.lit(self.means[f])) / F.lit(sd)
+            )
+        out = df.withColumns(z)
+        complete = F.lit(True)
+        for c in Z_COLS:
+            complete = complete & F.col(c).isNotNull()
+        if self.psi < 2:
+            score = F.lit(None).cast("double")
+        else:
+            udf = forest.score_udf(self.arrays, self.psi, spark)
+            score = F.when(complete, udf(*[F.col(c) for c in Z_COLS]))
+        cut = F.lit(self.cut).cast("double")
+        return out.withColumn("anomaly_score", score).withColumn("is_anomaly", F.col("anomaly_score") > cut)
+
+
+def fit_anomaly_model(
+    runs: DataFrame, contamination: float = 0.05, trees: int = 100, sample_size: int = 256, seed: int = 42
+) -> AnomalyModel:
+    """Fit scaler and forest on ``runs`` and learn the score cut from its own scores."""
+    stats = runs.agg(
+        *[F.avg(f).alias(f"m_{f}") for f in FEATURES], *[F.stddev_pop(f).alias(f"s_{f}") for f in FEATURES]
+    ).first()
+    means = {f: stats[f"m_{f}"] for f in FEATURES}
+    stds = {f: stats[f"s_{f}"] for f in FEATURES}
+    draft = AnomalyModel(means, stds, {}, 0, None)
+    z = draft.transform(runs).drop("anomaly_score", "is_anomaly")
+    complete = F.lit(True)
+    for c in Z_COLS:
+        complete = complete & F.col(c).isNotNull()
+    points = reliable(z.where(complete).select("execution_id", *Z_COLS))
+    n = points.count()
+    psi = min(sample_size, n)
+    if psi < 2:
+        return AnomalyModel(means, stds, {}, psi, None)
+    model = forest.fit_forest(forest.draw_samples(points, n, trees, psi, seed), Z_COLS, psi, seed)
+    arrays = forest.forest_arrays(model)
+    udf = forest.score_udf(arrays, psi, runs.sparkSession)
+    scored = reliable(points.select(udf(*[F.col(c) for c in Z_COLS]).alias("anomaly_score")))
+    cut = exact_quantile(scored, "anomaly_score", 1.0 - contamination)
+    return AnomalyModel(means, stds, arrays, psi, cut)

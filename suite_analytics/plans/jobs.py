@@ -17,7 +17,10 @@ from suite_analytics.operators import anomalies, changes, environments, flakines
 from suite_analytics.sources.executions import dedup_executions as _dedup
 from suite_analytics.sources import uploads
 from suite_analytics.sources.executions import executions, read_test_executions
-from suite_analytics.plans import report, upserts
+from suite_analytics.plans import report, tables, upserts
+from suite_analytics.streaming import anomalies as stream_anomalies
+from suite_analytics.streaming import executions as stream_exec
+from suite_analytics.streaming import uploads as stream_up
 from suite_analytics.sources import settings
 from suite_analytics.session import fresh_folder
 
@@ -328,3 +331,55 @@ def report_job(spark: SparkSession, tables_dir: str, profile: str = "default") -
 def write_report(spark: SparkSession, tables_dir: str, profile: str = "default") -> DataFrame:
     folder = fresh_folder(spark, "report")
     return report.write_report(spark, _report_inputs(spark, tables_dir, profile), folder)
+
+
+# Streams (run to completion over what has arrived, then read the maintained table)
+
+
+def _stream_to_table(spark: SparkSession, tables_dir: str, start, read):
+    root = fresh_folder(spark, "stream-table")
+    query = start(spark, table_path(tables_dir, "test_executions"), root, fresh_folder(spark, "stream-checkpoint"))
+    query.awaitTermination()
+    return read(spark, root)
+
+
+def stream_daily_pass_rate(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return _stream_to_table(spark, tables_dir, stream_exec.stream_daily_pass_rate, stream_exec.daily_pass_rate_table)
+
+
+def stream_outcome_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return _stream_to_table(spark, tables_dir, stream_exec.stream_outcome_counts, stream_exec.outcome_counts_table)
+
+
+def stream_environment_stats(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return _stream_to_table(
+        spark, tables_dir, stream_exec.stream_environment_stats, stream_exec.environment_stats_table
+    )
+
+
+def stream_overall_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return _stream_to_table(spark, tables_dir, stream_exec.stream_overall_summary, stream_exec.overall_summary_table)
+
+
+def stream_anomaly_flags(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Fit the model on the stored history, then flag the store as it streams through."""
+    model = anomalies.fit_anomaly_model(runs(spark, tables_dir))
+    target = fresh_folder(spark, "anomaly-flags")
+    query = stream_anomalies.stream_anomaly_flags(
+        spark, model, table_path(tables_dir, "test_executions"), target, fresh_folder(spark, "stream-checkpoint")
+    )
+    query.awaitTermination()
+    return spark.read.parquet(target)
+
+
+def stream_uploads(spark: SparkSession, tables_dir: str) -> DataFrame:
+    target = fresh_folder(spark, "stream-uploads")
+    query = stream_up.stream_uploads(
+        spark,
+        table_path(tables_dir, "uploads"),
+        _lines(spark, tables_dir),
+        target,
+        fresh_folder(spark, "stream-checkpoint"),
+    )
+    query.awaitTermination()
+    return tables.read_latest(spark, target, upserts.MERGED_SCHEMA)
