@@ -8,7 +8,8 @@ streams therefore:
   bounds a micro-batch);
 * drop redeliveries with a watermark on ``ingested_at`` and ``dropDuplicates`` on
   (execution_id, ingested_at), so the dedup state only holds the ids of the
-  last ``dedup_delay`` of arrivals and a copy counts once even in another batch;
+  last ``dedup_delay`` (default 7 days) of arrivals and a copy counts once even
+  in another batch;
 * aggregate by run date, test or environment *without* a watermark on the run
   time, so a run arriving 20 days late still lands in its own day; this state
   has one row per key (days, tests, environments), the size of the result;
@@ -59,8 +60,14 @@ def execution_stream(spark: SparkSession, source: str, files_per_batch: int = 1)
     return parquet_stream(spark, source, STORE_SCHEMA, files_per_batch)
 
 
-def unique_executions(stream: DataFrame, dedup_delay: str = "1 day") -> DataFrame:
-    """Drop redelivered rows; state is bounded by the watermark on arrival time."""
+def unique_executions(stream: DataFrame, dedup_delay: str = "7 days") -> DataFrame:
+    """Drop redelivered rows; state is bounded by the watermark on arrival time.
+
+    A copy carries the same ``ingested_at`` as its original, so it is recognised
+    however far apart the two are delivered, as long as files reach the stream no
+    more than ``dedup_delay`` behind the newest arrival (the watermark). Run
+    lateness (``timestamp`` vs ``ingested_at``) is unlimited.
+    """
     return stream.withWatermark("ingested_at", dedup_delay).dropDuplicates(["execution_id", "ingested_at"])
 
 
