@@ -10,9 +10,9 @@ every summary read it again; the forest itself is never refitted per action.
 from __future__ import annotations
 
 import math
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from suite_analytics.functions.exprs import FEATURES, is_failed, nan_to_null, pct
@@ -46,27 +46,10 @@ def score_anomalies(runs: DataFrame, trees: int = 100, sample_size: int = 256, s
     """Append the z columns and ``anomaly_score`` in (0, 1]; checkpointed.
 
     The forest is fitted once on all scored rows and the same seed gives the same
-    scores under any partitioning.
+    scores under any partitioning. The scored table is checkpointed because the
+    quantile cut and every summary read it again.
     """
-    spark = runs.sparkSession
-    z = standardize_metrics(runs)
-    complete = F.lit(True)
-    for c in Z_COLS:
-        complete = complete & F.col(c).isNotNull()
-    z = reliable(z.withColumn("_scored", complete))
-    points = z.where("_scored").select("execution_id", *Z_COLS)
-    n = points.count()
-    psi = min(sample_size, n)
-    if psi < 2:
-        return z.withColumn("anomaly_score", F.lit(None).cast("double")).drop("_scored")
-    sample = forest.draw_samples(points, n, trees, psi, seed)
-    model = forest.fit_forest(sample, Z_COLS, psi, seed)
-    arrays = forest.forest_arrays(model)
-    score = forest.score_udf(arrays, psi, spark)
-    scored = z.withColumn(
-        "anomaly_score", F.when(F.col("_scored"), score(*[F.col(c) for c in Z_COLS]))
-    ).drop("_scored")
-    return reliable(scored)
+    return reliable(fit_forest_model(runs, trees, sample_size, seed).score(runs))
 
 
 def anomaly_cut(scored: DataFrame, contamination: float = 0.05, exact: bool = True) -> float | None:
@@ -167,6 +150,13 @@ def anomaly_thresholds(flagged: DataFrame, exact: bool = True) -> DataFrame:
     ).select("duration_limit", F.lit(cpu).cast("double").alias("cpu_limit"))
 
 
+def _complete() -> Column:
+    complete = F.lit(True)
+    for c in Z_COLS:
+        complete = complete & F.col(c).isNotNull()
+    return complete
+
+
 @dataclass(frozen=True)
 class AnomalyModel:
     """A fitted scaler, forest and cut, applicable to new rows (e.g. a stream) without refitting."""
@@ -175,11 +165,10 @@ class AnomalyModel:
     stds: dict
     arrays: dict
     psi: int
-    cut: float | None
+    cut: float | None = None
 
-    def transform(self, df: DataFrame) -> DataFrame:
-        """Append the z columns, ``anomaly_score`` and ``is_anomaly`` (null without all four measures)."""
-        spark = df.sparkSession
+    def standardized(self, df: DataFrame) -> DataFrame:
+        """Append the z columns with the fitted means and population deviations."""
         z = {}
         for f in FEATURES:
             x = nan_to_null(f)
@@ -187,41 +176,50 @@ class AnomalyModel:
             z[f"{f}_z"] = F.when(x.isNull(), F.lit(None).cast("double")).otherwise(
                 F.lit(0.0) if not sd else (x - F.lit(self.means[f])) / F.lit(sd)
             )
-        out = df.withColumns(z)
-        complete = F.lit(True)
-        for c in Z_COLS:
-            complete = complete & F.col(c).isNotNull()
+        return df.withColumns(z)
+
+    def score(self, df: DataFrame) -> DataFrame:
+        """Append the z columns and ``anomaly_score`` (null without all four measures)."""
+        out = self.standardized(df)
         if self.psi < 2:
-            score = F.lit(None).cast("double")
-        else:
-            udf = forest.score_udf(self.arrays, self.psi, spark)
-            score = F.when(complete, udf(*[F.col(c) for c in Z_COLS]))
+            return out.withColumn("anomaly_score", F.lit(None).cast("double"))
+        udf = forest.score_udf(self.arrays, self.psi, df.sparkSession)
+        return out.withColumn("anomaly_score", F.when(_complete(), udf(*[F.col(c) for c in Z_COLS])))
+
+    def transform(self, df: DataFrame) -> DataFrame:
+        """Append the z columns, ``anomaly_score`` and ``is_anomaly`` (score above the learned cut)."""
         cut = F.lit(self.cut).cast("double")
-        return out.withColumn("anomaly_score", score).withColumn("is_anomaly", F.col("anomaly_score") > cut)
+        return self.score(df).withColumn("is_anomaly", F.col("anomaly_score") > cut)
 
 
-def fit_anomaly_model(
-    runs: DataFrame, contamination: float = 0.05, trees: int = 100, sample_size: int = 256, seed: int = 42
-) -> AnomalyModel:
-    """Fit scaler and forest on ``runs`` and learn the score cut from its own scores."""
+def fit_forest_model(runs: DataFrame, trees: int = 100, sample_size: int = 256, seed: int = 42) -> AnomalyModel:
+    """Fit the scaler (one aggregate) and the forest (bounded sample) on ``runs``; no cut yet."""
+    complete = F.lit(True)
+    for f in FEATURES:
+        complete = complete & F.col(f).isNotNull()
     stats = runs.agg(
-        *[F.avg(f).alias(f"m_{f}") for f in FEATURES], *[F.stddev_pop(f).alias(f"s_{f}") for f in FEATURES]
+        *[F.avg(f).alias(f"m_{f}") for f in FEATURES],
+        *[F.stddev_pop(f).alias(f"s_{f}") for f in FEATURES],
+        F.count_if(complete).alias("n"),
     ).first()
     means = {f: stats[f"m_{f}"] for f in FEATURES}
     stds = {f: stats[f"s_{f}"] for f in FEATURES}
-    draft = AnomalyModel(means, stds, {}, 0, None)
-    z = draft.transform(runs).drop("anomaly_score", "is_anomaly")
-    complete = F.lit(True)
-    for c in Z_COLS:
-        complete = complete & F.col(c).isNotNull()
-    points = reliable(z.where(complete).select("execution_id", *Z_COLS))
-    n = points.count()
+    n = int(stats["n"])
     psi = min(sample_size, n)
     if psi < 2:
-        return AnomalyModel(means, stds, {}, psi, None)
-    model = forest.fit_forest(forest.draw_samples(points, n, trees, psi, seed), Z_COLS, psi, seed)
-    arrays = forest.forest_arrays(model)
-    udf = forest.score_udf(arrays, psi, runs.sparkSession)
-    scored = reliable(points.select(udf(*[F.col(c) for c in Z_COLS]).alias("anomaly_score")))
-    cut = exact_quantile(scored, "anomaly_score", 1.0 - contamination)
-    return AnomalyModel(means, stds, arrays, psi, cut)
+        return AnomalyModel(means, stds, {}, psi)
+    draft = AnomalyModel(means, stds, {}, psi)
+    points = draft.standardized(runs).where(_complete()).select("execution_id", *Z_COLS)
+    arrays = forest.grow_forest(points, n, trees, psi, seed, Z_COLS)
+    return AnomalyModel(means, stds, arrays, psi)
+
+
+def fit_anomaly_model(
+    runs: DataFrame, contamination: float = 0.05, trees: int = 100, sample_size: int = 256, seed: int = 42
+) -> AnomalyModel:
+    """Fit scaler and forest on ``runs`` and learn the score cut from its own scores."""
+    model = fit_forest_model(runs, trees, sample_size, seed)
+    if model.psi < 2:
+        return model
+    scored = reliable(model.score(runs).select("anomaly_score"))
+    return replace(model, cut=exact_quantile(scored, "anomaly_score", 1.0 - contamination))

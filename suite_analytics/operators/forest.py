@@ -6,13 +6,13 @@ MLlib has no isolation forest, so it is built from three Spark steps:
    replacement. A seeded 64-bit hash of ``execution_id`` orders the rows; a
    hash threshold (chosen from n) keeps about four times ``trees * psi`` rows
    and a distributed top-k takes the ``trees * psi`` smallest hashes as the
-   pool. Each tree then takes the ``psi`` pool rows of smallest per-tree hash.
-   The sample is a function of the ids and the seed only, so it does not depend
-   on partitioning, and nothing larger than the pool is ever gathered.
-2. **Grow.** ``groupBy('tree').applyInPandas`` grows every tree on its own
-   executor from ``psi`` rows: a random non-constant feature and a uniform
-   split between its minimum and maximum, until the depth limit
-   ``ceil(log2 psi)`` or a single row. The model has at most
+   pool, a uniform random subset of the scored rows. The pool depends only on
+   the ids and the seed, so not on partitioning, and it is bounded whatever n.
+2. **Grow.** The pool is broadcast and ``mapInPandas`` over the tree numbers
+   grows the trees in parallel: each draws its ``psi`` pool rows with a
+   generator seeded by (seed, tree), then splits on a random non-constant
+   feature at a uniform point between its minimum and maximum, until the depth
+   limit ``ceil(log2 psi)`` or a single row. The model has at most
    ``trees * (2 psi - 1)`` nodes whatever the table size.
 3. **Score.** The node table is broadcast and a vectorised pandas UDF walks
    every tree for a whole Arrow batch at once. The path length is the leaf
@@ -25,7 +25,7 @@ import math
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType
 
@@ -69,41 +69,53 @@ def _grow_tree(x: np.ndarray, rng: np.random.Generator, max_depth: int) -> list[
     return [tuple(n) for n in nodes]
 
 
-def fit_forest(sample: DataFrame, z_cols: list[str], psi: int, seed: int) -> DataFrame:
-    """Grow one tree per ``tree`` group of ``sample`` (columns tree, execution_id, *z_cols)."""
-    max_depth = max(0, math.ceil(math.log2(psi))) if psi > 1 else 0
+def draw_pool(points: DataFrame, n: int, pool_size: int, seed: int) -> DataFrame:
+    """The ``pool_size`` rows of smallest seeded hash of ``execution_id`` (all rows if fewer).
 
-    def grow(pdf: pd.DataFrame) -> pd.DataFrame:
-        pdf = pdf.sort_values("execution_id", kind="stable")
-        tree = int(pdf["tree"].iloc[0])
-        rng = np.random.default_rng([int(seed) & 0xFFFFFFFF, tree])
-        nodes = _grow_tree(pdf[z_cols].to_numpy(dtype=float), rng, max_depth)
-        out = pd.DataFrame(nodes, columns=["node", "feature", "threshold", "left", "right", "leaf_value", "is_leaf"])
-        out.insert(0, "tree", tree)
-        return out
-
-    return sample.groupBy("tree").applyInPandas(grow, NODE_SCHEMA)
-
-
-def draw_samples(points: DataFrame, n: int, trees: int, psi: int, seed: int) -> DataFrame:
-    """``psi`` rows per tree, drawn by seeded hashes of ``execution_id`` (see module doc)."""
-    pool_size = trees * psi
+    A hash threshold chosen from n keeps about four times the pool before the
+    distributed top-k, so no task ever merges more than a few pool sizes of rows.
+    The filter only reads the id, so Catalyst applies it before deduplication.
+    """
     key = F.xxhash64(F.lit(int(seed)), F.col("execution_id"))
     keyed = points.withColumn("_h", key)
     keep = min(1.0, 4.0 * pool_size / max(n, 1))
     if keep < 1.0:
         # Hashes are uniform over the signed 64-bit range; keep the lowest fraction.
         cut = -(2**63) + int(keep * (2**64 - 1))
-        candidates = keyed.where(F.col("_h") < F.lit(cut))
-    else:
-        candidates = keyed
-    pool = candidates.orderBy("_h", "execution_id").limit(pool_size).drop("_h")
-    tree_ids = points.sparkSession.range(trees).select(F.col("id").cast("int").alias("tree"))
-    per_tree = pool.crossJoin(F.broadcast(tree_ids)).withColumn(
-        "_t", F.xxhash64(F.lit(int(seed)), F.col("tree"), F.col("execution_id"))
-    )
-    rank = F.row_number().over(Window.partitionBy("tree").orderBy("_t", "execution_id"))
-    return per_tree.withColumn("_r", rank).where(F.col("_r") <= psi).drop("_t", "_r")
+        keyed = keyed.where(F.col("_h") < F.lit(cut))
+    return keyed.orderBy("_h", "execution_id").limit(pool_size).drop("_h")
+
+
+def grow_forest(points: DataFrame, n: int, trees: int, psi: int, seed: int, z_cols: list[str]) -> dict:
+    """Sample and grow ``trees`` trees in parallel; returns the dense node arrays.
+
+    The pool (at most ``trees * psi`` rows, whatever n) is broadcast; a
+    ``mapInPandas`` over the tree numbers lets each task draw its trees' ``psi``
+    rows without replacement from a generator seeded by (seed, tree) and grow
+    them, so trees spread over the cluster and no per-tree shuffle is needed.
+    """
+    spark = points.sparkSession
+    pool = draw_pool(points, n, trees * psi, seed).toPandas().sort_values("execution_id", kind="stable")
+    shared = spark.sparkContext.broadcast(pool[z_cols].to_numpy(dtype=float))
+    max_depth = max(0, math.ceil(math.log2(psi)))
+    columns = ["node", "feature", "threshold", "left", "right", "leaf_value", "is_leaf"]
+
+    def grow(batches):
+        x = shared.value
+        for batch in batches:
+            frames = []
+            for tree in batch["id"].tolist():
+                rng = np.random.default_rng([int(seed) & 0xFFFFFFFF, int(tree)])
+                rows = rng.choice(len(x), size=psi, replace=False)
+                out = pd.DataFrame(_grow_tree(x[rows], rng, max_depth), columns=columns)
+                out.insert(0, "tree", int(tree))
+                frames.append(out)
+            if frames:
+                yield pd.concat(frames, ignore_index=True)
+
+    slots = max(1, min(trees, spark.sparkContext.defaultParallelism))
+    model = spark.range(trees).repartition(slots).mapInPandas(grow, NODE_SCHEMA)
+    return forest_arrays(model)
 
 
 def forest_arrays(model: DataFrame) -> dict[str, np.ndarray]:

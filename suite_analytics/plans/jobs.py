@@ -29,20 +29,29 @@ def table_path(tables_dir: str, name: str) -> str:
     return os.path.join(tables_dir, f"{name}.parquet")
 
 
-def runs(spark: SparkSession, tables_dir: str) -> DataFrame:
+# Analysis columns each family of jobs reads; the store is deduplicated over these only.
+HEALTH = ("status", "duration", "test_case_id")
+ENVIRONMENT = ("status", "duration", "test_case_id", "environment", "run_date")
+CHANGE = ("status", "test_case_id", "lines_added", "lines_removed", "lines_changed")
+DAILY = ("status", "run_date")
+ANOMALY = ("status", "test_case_id", "environment", "duration", "cpu_usage", "memory_usage", "response_time")
+REPORT = tuple(dict.fromkeys(ENVIRONMENT + CHANGE + ANOMALY))
+
+
+def runs(spark: SparkSession, tables_dir: str, columns: tuple[str, ...] | None = None) -> DataFrame:
     """Prepared executions (one row per execution_id) of the folder's store."""
-    return executions(spark, table_path(tables_dir, "test_executions"))
+    return executions(spark, table_path(tables_dir, "test_executions"), columns)
 
 
 def daily(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return trend.daily_pass_rate(runs(spark, tables_dir))
+    return trend.daily_pass_rate(runs(spark, tables_dir, DAILY))
 
 
 # Ingest and store maintenance
 
 
 def prepare_executions(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return runs(spark, tables_dir).select("execution_id", "run_date", "lines_changed", "duration")
+    return runs(spark, tables_dir, ("run_date", "lines_changed", "duration"))
 
 
 def dedup_executions(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -53,98 +62,98 @@ def dedup_executions(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def overall_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return health.overall_summary(runs(spark, tables_dir))
+    return health.overall_summary(runs(spark, tables_dir, HEALTH))
 
 
 def status_distribution(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return health.status_distribution(runs(spark, tables_dir))
+    return health.status_distribution(runs(spark, tables_dir, HEALTH))
 
 
 def per_test_stats(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return health.per_test_stats(runs(spark, tables_dir))
+    return health.per_test_stats(runs(spark, tables_dir, HEALTH))
 
 
 def duration_extremes(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return health.duration_extremes(runs(spark, tables_dir))
+    return health.duration_extremes(runs(spark, tables_dir, HEALTH))
 
 
 def overall_thresholds(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return health.overall_thresholds(runs(spark, tables_dir))
+    return health.overall_thresholds(runs(spark, tables_dir, HEALTH))
 
 
 # Flakiness
 
 
 def outcome_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return flakiness.outcome_counts(runs(spark, tables_dir))
+    return flakiness.outcome_counts(runs(spark, tables_dir, HEALTH))
 
 
 def flakiness_scores(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return flakiness.flakiness_scores(runs(spark, tables_dir))
+    return flakiness.flakiness_scores(runs(spark, tables_dir, HEALTH))
 
 
 def top_flaky_tests(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return flakiness.top_flaky_tests(runs(spark, tables_dir))
+    return flakiness.top_flaky_tests(runs(spark, tables_dir, HEALTH))
 
 
 def flakiness_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return flakiness.flakiness_summary(runs(spark, tables_dir))
+    return flakiness.flakiness_summary(runs(spark, tables_dir, HEALTH))
 
 
 def flakiness_concentration(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return flakiness.flakiness_concentration(runs(spark, tables_dir))
+    return flakiness.flakiness_concentration(runs(spark, tables_dir, HEALTH))
 
 
 def test_scorecard(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return flakiness.test_scorecard(runs(spark, tables_dir))
+    return flakiness.test_scorecard(runs(spark, tables_dir, HEALTH))
 
 
 # Environments
 
 
 def environment_stats(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return environments.environment_stats(runs(spark, tables_dir))
+    return environments.environment_stats(runs(spark, tables_dir, ENVIRONMENT))
 
 
 def environment_ranking(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return environments.environment_ranking(runs(spark, tables_dir))
+    return environments.environment_ranking(runs(spark, tables_dir, ENVIRONMENT))
 
 
 def environment_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return environments.environment_summary(runs(spark, tables_dir))
+    return environments.environment_summary(runs(spark, tables_dir, ENVIRONMENT))
 
 
 def daily_environment_pass_rate(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return environments.daily_environment_pass_rate(runs(spark, tables_dir))
+    return environments.daily_environment_pass_rate(runs(spark, tables_dir, ENVIRONMENT))
 
 
 def approx_distinct_tests(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return environments.approx_distinct_tests(runs(spark, tables_dir))
+    return environments.approx_distinct_tests(runs(spark, tables_dir, ENVIRONMENT))
 
 
 # Code changes
 
 
 def change_correlation(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return changes.change_correlation(runs(spark, tables_dir))
+    return changes.change_correlation(runs(spark, tables_dir, CHANGE))
 
 
 def bucket_changes(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return changes.bucket_changes(runs(spark, tables_dir)).select(
+    return changes.bucket_changes(runs(spark, tables_dir, CHANGE)).select(
         "execution_id", "lines_changed", "bucket_index", "bucket"
     )
 
 
 def change_impact(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return changes.change_impact(runs(spark, tables_dir))
+    return changes.change_impact(runs(spark, tables_dir, CHANGE))
 
 
 def change_advice(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return changes.change_advice(runs(spark, tables_dir))
+    return changes.change_advice(runs(spark, tables_dir, CHANGE))
 
 
 def change_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return changes.change_summary(runs(spark, tables_dir))
+    return changes.change_summary(runs(spark, tables_dir, CHANGE))
 
 
 # Trend
@@ -201,15 +210,15 @@ def forecast_targets(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def standardize_metrics(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return anomalies.standardize_metrics(runs(spark, tables_dir)).select("execution_id", *anomalies.Z_COLS)
+    return anomalies.standardize_metrics(runs(spark, tables_dir, ANOMALY)).select("execution_id", *anomalies.Z_COLS)
 
 
 def anomaly_scores(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return anomalies.score_anomalies(runs(spark, tables_dir)).select("execution_id", "anomaly_score")
+    return anomalies.score_anomalies(runs(spark, tables_dir, ANOMALY)).select("execution_id", "anomaly_score")
 
 
 def flagged(spark: SparkSession, tables_dir: str, exact: bool = True) -> DataFrame:
-    return anomalies.detect_anomalies(runs(spark, tables_dir), exact=exact)
+    return anomalies.detect_anomalies(runs(spark, tables_dir, ANOMALY), exact=exact)
 
 
 def flag_anomalies(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -313,7 +322,7 @@ def resolve_settings(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def _report_inputs(spark: SparkSession, tables_dir: str, profile: str = "default") -> report.ReportInputs:
     params = settings.load_params(spark.read.parquet(table_path(tables_dir, "report_settings")), profile)
-    return report.prepare_inputs(runs(spark, tables_dir), params)
+    return report.prepare_inputs(runs(spark, tables_dir, REPORT), params)
 
 
 def report_insights(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -363,7 +372,7 @@ def stream_overall_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def stream_anomaly_flags(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Fit the model on the stored history, then flag the store as it streams through."""
-    model = anomalies.fit_anomaly_model(runs(spark, tables_dir))
+    model = anomalies.fit_anomaly_model(runs(spark, tables_dir, ANOMALY))
     target = fresh_folder(spark, "anomaly-flags")
     query = stream_anomalies.stream_anomaly_flags(
         spark, model, table_path(tables_dir, "test_executions"), target, fresh_folder(spark, "stream-checkpoint")

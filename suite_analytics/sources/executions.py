@@ -47,31 +47,67 @@ def dedup_executions(store: DataFrame) -> DataFrame:
     return store.dropDuplicates(["execution_id"])
 
 
-def prepare_executions(store: DataFrame) -> DataFrame:
+# Store columns each analysis column is computed from.
+SOURCES = {
+    "execution_id": ("execution_id",),
+    "ts": ("timestamp",),
+    "status": ("status",),
+    "duration": ("duration",),
+    "cpu_usage": ("cpu_usage",),
+    "memory_usage": ("memory_usage",),
+    "response_time": ("response_time",),
+    "test_case_id": ("Test_CASE_ID",),
+    "environment": ("environment",),
+    "lines_added": ("lines_added",),
+    "lines_removed": ("lines_removed",),
+    "run_date": ("timestamp",),
+    "lines_changed": ("lines_added", "lines_removed"),
+}
+ANALYSIS_COLUMNS = tuple(SOURCES)
+
+
+def _analysis_column(name: str):
+    wall = F.col("timestamp").cast("timestamp_ntz")
+    if name == "ts":
+        return wall.alias("ts")
+    if name == "run_date":
+        return F.to_date(wall).alias("run_date")
+    if name == "lines_changed":
+        return (F.col("lines_added") + F.col("lines_removed")).alias("lines_changed")
+    if name == "test_case_id":
+        return F.col("Test_CASE_ID").alias("test_case_id")
+    if name in FEATURES:
+        return nan_to_null(name).alias(name)
+    return F.col(name)
+
+
+def prepare_executions(store: DataFrame, columns: tuple[str, ...] | None = None) -> DataFrame:
     """Analysis columns over one row per execution.
 
     ``ts`` is the wall-clock start (no zone shift), ``run_date`` its calendar date,
     ``lines_changed`` the sum of lines added and removed (null if either is null,
     negative values kept), and NaN measures become null.
+
+    With ``columns`` (analysis names), only the store columns they need are read
+    and redeliveries are removed with ``distinct`` over those columns plus the
+    id: copies are identical, so this keeps exactly one row per execution, and
+    it plans as a hash aggregate with map-side partial deduplication over a
+    narrow row. Without ``columns`` every analysis column is kept and the
+    deduplication is by id alone.
     """
-    runs = dedup_executions(store)
-    return runs.select(
-        "execution_id",
-        F.col("timestamp").cast("timestamp_ntz").alias("ts"),
-        "status",
-        *[nan_to_null(f).alias(f) for f in FEATURES],
-        F.col("Test_CASE_ID").alias("test_case_id"),
-        "environment",
-        "lines_added",
-        "lines_removed",
-        F.to_date(F.col("timestamp").cast("timestamp_ntz")).alias("run_date"),
-        (F.col("lines_added") + F.col("lines_removed")).alias("lines_changed"),
-    )
-
-
-def executions(spark: SparkSession, path: str) -> DataFrame:
+    if columns is None:
+        runs = dedup_executions(store)
+        names = ANALYSIS_COLUMNS
+    else:
+        names = tuple(dict.fromkeys(("execution_id", *columns)))
+        needed = list(dict.fromkeys(c for n in names for c in SOURCES[n]))
+        runs = store.select(*needed).distinct()
+    return runs.select(*[_analysis_column(n) for n in names])
+
+
+def executions(spark: SparkSession, path: str, columns: tuple[str, ...] | None = None) -> DataFrame:
     """Read, deduplicate and prepare the execution store at ``path``."""
-    return prepare_executions(read_test_executions(spark, path))
+    return prepare_executions(read_test_executions(spark, path), columns)
 
 
 # Reference SQL (DuckDB dialect) for the prepared executions, used by tests to
