@@ -12,7 +12,7 @@ checkpointed, because every section reads them.
 
 from __future__ import annotations
 
-from dataclasses import dataclass
+from dataclasses import dataclass, field
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -40,6 +40,7 @@ class ReportInputs:
     daily: DataFrame
     flagged: DataFrame
     params: ReportParams
+    summaries: dict[str, DataFrame] = field(default_factory=dict)
 
 
 def prepare_inputs(runs: DataFrame, params: ReportParams = ReportParams()) -> ReportInputs:
@@ -76,6 +77,17 @@ def _section(summary: DataFrame, index: int, messages: list[Column]) -> DataFram
 
 
 def _summaries(inp: ReportInputs) -> dict[str, DataFrame]:
+    """The one-row summary of each section, computed once per report and checkpointed.
+
+    Findings and actions both read them, so the exact quantiles and the
+    aggregates behind them run once, and each summary is a single row.
+    """
+    if not inp.summaries:
+        inp.summaries.update({name: reliable(df) for name, df in _section_summaries(inp).items()})
+    return inp.summaries
+
+
+def _section_summaries(inp: ReportInputs) -> dict[str, DataFrame]:
     p = inp.params
     return {
         "overall": health.overall_summary(inp.runs, p.min_pass_rate_pct, p.period_days).crossJoin(
