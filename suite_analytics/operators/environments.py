@@ -88,19 +88,34 @@ def daily_environment_pass_rate(runs: DataFrame) -> DataFrame:
     )
 
 
-def approx_distinct_tests(runs: DataFrame, rsd: float = 0.01) -> DataFrame:
-    """Estimated distinct test ids per environment with HyperLogLog++.
+def approx_distinct_tests(runs: DataFrame, rsd: float = 0.01, exact_below: int = 2000) -> DataFrame:
+    """Estimated distinct test ids per environment with HyperLogLog++, exact for small counts.
 
     ``approx_count_distinct`` keeps a fixed-size sketch per group and merges
-    sketches across partitions, so the cost does not grow with the number of
-    distinct ids. HLL++ is exact-by-construction for small cardinalities (sparse
-    representation), and ``rsd`` = 1% keeps the estimate within 2% with high
-    probability.
+    sketches across partitions, so its cost does not grow with the number of
+    distinct ids; with ``rsd`` = 1% the estimate is within 2% with high
+    probability. Environments whose estimate is below ``exact_below`` (well
+    above 1,000 plus the sketch error) are counted exactly instead, over their
+    rows only: distinct (environment, test) pairs of those environments, a
+    bounded set.
     """
-    return (
-        runs.where(F.col("environment").isNotNull())
+    keyed = runs.where(F.col("environment").isNotNull())
+    estimate = keyed.groupBy("environment").agg(F.approx_count_distinct("test_case_id", rsd).alias("estimate"))
+    small = estimate.where(F.col("estimate") < exact_below).select("environment")
+    exact = (
+        keyed.join(F.broadcast(small), "environment", "left_semi")
+        .where(F.col("test_case_id").isNotNull())
+        .select("environment", "test_case_id")
+        .distinct()
         .groupBy("environment")
-        .agg(F.approx_count_distinct("test_case_id", rsd).alias("tests"))
+        .agg(F.count(F.lit(1)).alias("exact"))
+    )
+    return estimate.join(exact, "environment", "left").select(
+        "environment",
+        F.when(F.col("estimate") < exact_below, F.coalesce(F.col("exact"), F.lit(0)))
+        .otherwise(F.col("estimate"))
+        .cast("bigint")
+        .alias("tests"),
     )
 
 
@@ -131,3 +146,7 @@ DAILY_ENVIRONMENT_PASS_RATE_SQL = f"""WITH {EXECUTIONS_SQL}
 SELECT run_date, environment, count(*) AS executions,
        100.0 * count(*) FILTER (WHERE status = 'Passed') / count(*) AS pass_rate_pct
 FROM runs WHERE run_date IS NOT NULL AND environment IS NOT NULL GROUP BY run_date, environment"""
+
+APPROX_DISTINCT_TESTS_SQL = f"""WITH {EXECUTIONS_SQL}
+SELECT environment, count(DISTINCT test_case_id) AS tests
+FROM runs WHERE environment IS NOT NULL GROUP BY environment"""

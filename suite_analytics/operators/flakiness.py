@@ -9,10 +9,12 @@ per-test work is a map-side partial aggregate plus one shuffle of partial rows.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from suite_analytics.functions.exprs import failed_count, passed_count, pct
+from suite_analytics.functions.quantiles import order_statistics
+from suite_analytics.session import reliable
 from suite_analytics.sources.executions import EXECUTIONS_SQL
 
 
@@ -96,29 +98,30 @@ def flakiness_summary(runs: DataFrame) -> DataFrame:
 def flakiness_concentration(runs: DataFrame) -> DataFrame:
     """Share of total flakiness held by the top floor(m / 10) of m flaky tests.
 
-    Instead of ranking every flaky test in one task, tests are first counted per
-    distinct flakiness value (values are ratios of small integers, so there are
-    few). The running sum over those value groups is a window over a small table,
-    and the boundary group contributes only the tests still needed. Ties at the
-    boundary therefore do not change the sum.
+    The boundary value t (the k-th largest flakiness, k = floor(m / 10)) is an
+    exact order statistic found without sorting all tests in one task
+    (``functions.quantiles``); the top sum is then the sum above t plus t for
+    each of the remaining places, so ties at the boundary do not change it. The
+    per-test scores are checkpointed once because the search reads them a few
+    times.
     """
-    scores = flakiness_scores(runs)
-    totals = scores.agg(F.count(F.lit(1)).alias("m"), F.sum("flakiness").alias("total"))
-    by_value = scores.groupBy("flakiness").agg(F.count(F.lit(1)).alias("n"))
-    w = Window.orderBy(F.desc("flakiness")).rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    need = F.floor(F.col("m") / 10)
-    before = F.col("upto") - F.col("n")
-    take = F.greatest(F.lit(0), F.least(F.col("n"), need - before))
-    top = (
-        by_value.withColumn("upto", F.sum("n").over(w))
-        .crossJoin(F.broadcast(totals.select("m")))
-        .agg(F.sum(take * F.col("flakiness")).alias("top_sum"))
-    )
-    return totals.crossJoin(top).select(
-        need.cast("bigint").alias("top_tests"),
-        F.when(F.col("m") == 0, F.lit(None).cast("double"))
-        .when(need == 0, F.lit(0.0))
-        .otherwise(pct(F.col("top_sum"), F.col("total")))
+    spark = runs.sparkSession
+    scores = reliable(flakiness_scores(runs).select("flakiness"))
+    m = scores.count()
+    k = m // 10
+    if m == 0:
+        return spark.createDataFrame([(0, None)], "top_tests bigint, share_pct double")
+    if k == 0:
+        return spark.createDataFrame([(0, 0.0)], "top_tests bigint, share_pct double")
+    t = order_statistics(scores, "flakiness", [m - k])[0]
+    f = F.col("flakiness")
+    return scores.agg(
+        F.sum(f).alias("total"),
+        F.sum(F.when(f > F.lit(t), f)).alias("above"),
+        F.count_if(f > F.lit(t)).alias("n_above"),
+    ).select(
+        F.lit(k).cast("bigint").alias("top_tests"),
+        pct(F.coalesce(F.col("above"), F.lit(0.0)) + (F.lit(k) - F.col("n_above")) * F.lit(t), F.col("total"))
         .alias("share_pct"),
     )
 

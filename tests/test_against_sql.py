@@ -29,6 +29,7 @@ CASES = {
     "environment_ranking": environments.ENVIRONMENT_RANKING_SQL,
     "environment_summary": environments.ENVIRONMENT_SUMMARY_SQL,
     "daily_environment_pass_rate": environments.DAILY_ENVIRONMENT_PASS_RATE_SQL,
+    "approx_distinct_tests": environments.APPROX_DISTINCT_TESTS_SQL,
     "change_correlation": changes.CHANGE_CORRELATION_SQL,
     "bucket_changes": changes.BUCKET_CHANGES_SQL,
     "change_impact": changes.CHANGE_IMPACT_SQL,
