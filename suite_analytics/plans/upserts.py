@@ -131,7 +131,9 @@ def _apply_counts(
         new_ids = batch_ids
     new_ids.write.mode("overwrite").parquet(f"{ids_root}/batch={batch}")
     counted = spark.read.parquet(f"{ids_root}/batch={batch}")
-    fresh = batch_rows.dropDuplicates(["execution_id"]).join(counted, "execution_id", "left_semi")
+    # Copies are identical rows, so distinct over the few projected columns keeps
+    # one row per execution and plans as a hash aggregate.
+    fresh = batch_rows.distinct().join(counted, "execution_id", "left_semi")
     delta = fresh.where(F.col(key).isNotNull()).groupBy(key).agg(*measures())
     names = [c.split()[0] for c in schema.split(", ")][1:]
     merged = (
