@@ -103,7 +103,7 @@ def approx_distinct_tests(runs: DataFrame, rsd: float = 0.01, exact_below: int =
     estimate = keyed.groupBy("environment").agg(F.approx_count_distinct("test_case_id", rsd).alias("estimate"))
     small = estimate.where(F.col("estimate") < exact_below).select("environment")
     exact = (
-        keyed.join(F.broadcast(small), "environment", "left_semi")
+        keyed.join(small, "environment", "left_semi")
         .where(F.col("test_case_id").isNotNull())
         .select("environment", "test_case_id")
         .distinct()

@@ -30,6 +30,9 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType
 
 EULER_GAMMA = 0.5772156649015329
+# Upper bound on trees x rows per tree: the pool and the model are broadcast, so
+# their size must not follow the data; 1M rows of four doubles is 32 MB.
+MAX_POOL_ROWS = 1_000_000
 
 NODE_SCHEMA = (
     "tree int, node int, feature int, threshold double, left int, right int, leaf_value double, is_leaf boolean"
@@ -94,6 +97,8 @@ def grow_forest(points: DataFrame, n: int, trees: int, psi: int, seed: int, z_co
     rows without replacement from a generator seeded by (seed, tree) and grow
     them, so trees spread over the cluster and no per-tree shuffle is needed.
     """
+    if trees * psi > MAX_POOL_ROWS:
+        raise ValueError(f"trees x sample size = {trees * psi} exceeds {MAX_POOL_ROWS} broadcast rows")
     spark = points.sparkSession
     pool = draw_pool(points, n, trees * psi, seed).toPandas().sort_values("execution_id", kind="stable")
     shared = spark.sparkContext.broadcast(pool[z_cols].to_numpy(dtype=float))
