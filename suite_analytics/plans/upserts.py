@@ -9,9 +9,11 @@ Three jobs keep a table current batch by batch instead of recomputing it:
 * ``upsert_outcome_counts``: per-test passed and failed counts.
 
 Each batch N produces snapshot N of the table (see ``plans.tables``). The upserts
-also record the execution ids they counted, partitioned by batch, so an id is
-counted once across batches; ids written by an unfinished batch are ignored
-because only batches with a committed snapshot count. Re-running batch N, or
+also record the execution ids they counted, partitioned by batch and ingestion
+date, so an id is counted once across batches; ids written by an unfinished
+batch are ignored because only batches with a committed snapshot count. A
+redelivered row repeats its ``ingested_at``, so each batch compares its ids only
+with the ingestion days it covers, and the check does not grow with history. Re-running batch N, or
 resuming after a stop, rebuilds exactly the same snapshot.
 """
 
@@ -123,17 +125,28 @@ def _apply_counts(
         return tables.read_version(spark, target, batch, schema)
     previous = committed[-1] if committed else None
     current = tables.read_version(spark, target, previous, schema)
-    batch_ids = batch_rows.select("execution_id").distinct()
+    ingest_date = F.to_date("ingested_at")
+    batch_ids = batch_rows.select("execution_id", ingest_date.alias("ingest_date")).distinct()
     if tables.exists(spark, ids_root) and committed:
-        seen = spark.read.parquet(ids_root).where(F.col("batch").isin(committed)).select("execution_id")
-        new_ids = batch_ids.join(seen, "execution_id", "left_anti")
+        # A copy repeats ingested_at, so only ids of the days this batch covers can
+        # match; partition pruning reads just those folders of earlier batches.
+        days = batch_rows.agg(F.min(ingest_date).alias("lo"), F.max(ingest_date).alias("hi")).first()
+        seen = (
+            spark.read.schema("execution_id bigint, batch int, ingest_date date")
+            .parquet(ids_root)
+            .where(F.col("batch").isin(committed))
+            .where(F.col("ingest_date").between(F.lit(days["lo"]), F.lit(days["hi"])))
+            .select("execution_id", "ingest_date")
+        )
+        new_ids = batch_ids.join(seen, ["execution_id", "ingest_date"], "left_anti")
     else:
         new_ids = batch_ids
-    new_ids.write.mode("overwrite").parquet(f"{ids_root}/batch={batch}")
-    counted = spark.read.parquet(f"{ids_root}/batch={batch}")
+    new_ids.write.mode("overwrite").partitionBy("ingest_date").parquet(f"{ids_root}/batch={batch}")
+    counted = spark.read.schema("execution_id bigint, ingest_date date").parquet(f"{ids_root}/batch={batch}")
+    counted = counted.select("execution_id")
     # Copies are identical rows, so distinct over the few projected columns keeps
     # one row per execution and plans as a hash aggregate.
-    fresh = batch_rows.distinct().join(counted, "execution_id", "left_semi")
+    fresh = batch_rows.drop("ingested_at").distinct().join(counted, "execution_id", "left_semi")
     delta = fresh.where(F.col(key).isNotNull()).groupBy(key).agg(*measures())
     names = [c.split()[0] for c in schema.split(", ")][1:]
     merged = (
@@ -154,7 +167,7 @@ def _apply_counts(
 def upsert_daily_counts(spark: SparkSession, batch_rows: DataFrame, root: str, batch: int) -> DataFrame:
     """Merge one batch of store rows (timestamp, status, execution_id) into the per-day table."""
     rows = batch_rows.select(
-        "execution_id", F.to_date(F.col("timestamp").cast("timestamp_ntz")).alias("run_date"), "status"
+        "execution_id", F.to_date(F.col("timestamp").cast("timestamp_ntz")).alias("run_date"), "status", "ingested_at"
     )
     return _apply_counts(
         spark,
@@ -169,7 +182,7 @@ def upsert_daily_counts(spark: SparkSession, batch_rows: DataFrame, root: str, b
 
 def upsert_outcome_counts(spark: SparkSession, batch_rows: DataFrame, root: str, batch: int) -> DataFrame:
     """Merge one batch of store rows into the per-test outcome table; other tests keep their values."""
-    rows = batch_rows.select("execution_id", F.col("Test_CASE_ID").alias("test_case_id"), "status")
+    rows = batch_rows.select("execution_id", F.col("Test_CASE_ID").alias("test_case_id"), "status", "ingested_at")
     return _apply_counts(
         spark,
         rows,
