@@ -12,6 +12,7 @@ checkpointed, because every section reads them.
 
 from __future__ import annotations
 
+from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass, field
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -83,10 +84,22 @@ def _summaries(inp: ReportInputs) -> dict[str, DataFrame]:
     aggregates behind them run once, and each summary is a single row.
     """
     if not inp.summaries:
-        inp.summaries.update({name: reliable(df) for name, df in _section_summaries(inp).items()})
+        pending = _section_summaries(inp)
+        inp.summaries.update(_concurrently({name: (lambda df=df: reliable(df)) for name, df in pending.items()}))
     return inp.summaries
 
 
+def _concurrently(tasks: dict) -> dict:
+    """Run independent Spark actions from a few driver threads so their small jobs overlap.
+
+    Each task is a zero-argument callable; Spark schedules jobs submitted from
+    different threads side by side.
+    """
+    with ThreadPoolExecutor(max_workers=min(8, max(1, len(tasks)))) as pool:
+        futures = {name: pool.submit(task) for name, task in tasks.items()}
+        return {name: future.result() for name, future in futures.items()}
+
+
 def _section_summaries(inp: ReportInputs) -> dict[str, DataFrame]:
     p = inp.params
     return {
@@ -266,12 +279,17 @@ def write_report(spark: SparkSession, inp: ReportInputs, folder: str) -> DataFra
     written = dict(section_tables(inp))
     written["insights"] = (0, report_insights(inp))
     written["recommendations"] = (0, report_recommendations(inp))
-    rows = []
-    for name, (index, df) in written.items():
+
+    def write(name: str, df: DataFrame) -> int:
         path = f"{folder.rstrip('/')}/{name}"
         df.write.mode("overwrite").parquet(path)
-        count = spark.read.parquet(path).count()
-        rows.append((index, SECTIONS[index - 1] if index else "all sections", name, count))
+        return spark.read.parquet(path).count()
+
+    counts = _concurrently({name: (lambda n=name, d=df: write(n, d)) for name, (_, df) in written.items()})
+    rows = [
+        (index, SECTIONS[index - 1] if index else "all sections", name, counts[name])
+        for name, (index, _) in written.items()
+    ]
     manifest = spark.createDataFrame(rows, "section_index int, section string, table_name string, row_count bigint")
     manifest.write.mode("overwrite").parquet(f"{folder.rstrip('/')}/_manifest")
     return spark.read.parquet(f"{folder.rstrip('/')}/_manifest")
