@@ -154,7 +154,7 @@ def change_summary(runs: DataFrame, large_change: int = 500) -> DataFrame:
     )
 
 
-# Reference SQL (DuckDB dialect) stating what each query returns, for L = 500.
+# DuckDB SQL stating what each query returns, for L = 500.
 _BUCKET_CASE = """CASE WHEN lines_changed < 0 THEN NULL WHEN lines_changed <= 10 THEN 1
   WHEN lines_changed <= 50 THEN 2 WHEN lines_changed <= 100 THEN 3
   WHEN lines_changed <= 500 THEN 4 WHEN lines_changed > 500 THEN 5 END"""

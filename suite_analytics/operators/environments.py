@@ -119,7 +119,7 @@ def approx_distinct_tests(runs: DataFrame, rsd: float = 0.01, exact_below: int =
     )
 
 
-# Reference SQL (DuckDB dialect) stating what each query returns.
+# DuckDB SQL stating what each query returns.
 _ENV = f"""WITH {EXECUTIONS_SQL}, e AS (
   SELECT environment, 100.0 * count(*) FILTER (WHERE status = 'Passed') / count(*) AS pass_rate_pct,
          avg(duration) AS avg_duration, count(test_case_id) AS executions

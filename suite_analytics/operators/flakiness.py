@@ -153,7 +153,7 @@ def test_scorecard(runs: DataFrame, high_flakiness: float = 0.4) -> DataFrame:
     )
 
 
-# Reference SQL (DuckDB dialect) stating what each query returns.
+# DuckDB SQL stating what each query returns.
 _COUNTS = f"""WITH {EXECUTIONS_SQL}, c AS (
   SELECT test_case_id, count(*) AS executions,
          count(*) FILTER (WHERE status = 'Passed') AS passed,

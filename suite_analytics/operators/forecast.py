@@ -94,7 +94,7 @@ def forecast_targets(daily: DataFrame, horizon: int = 30) -> DataFrame:
     return s.select(goal.alias("goal_pct"), "contingency_pct")
 
 
-# Reference SQL (DuckDB dialect) stating what each query returns (horizon 30).
+# DuckDB SQL stating what each query returns (horizon 30).
 # The 0.975 t quantiles come from the same tabulation as the Spark column.
 _T_LIST = "[" + ", ".join(repr(t_quantile(0.975, k)) for k in range(1, 201)) + "]"
 _FORECAST = DAILY_SQL + f""", m AS (

@@ -96,7 +96,7 @@ def overall_thresholds(runs: DataFrame, min_pass_rate_pct: float = 95.0) -> Data
     )
 
 
-# Reference SQL (DuckDB dialect) stating what each query returns.
+# DuckDB SQL stating what each query returns.
 _RUNS = EXECUTIONS_SQL
 _RATE = "100.0 * count(*) FILTER (WHERE status = 'Passed') / count(*)"
 

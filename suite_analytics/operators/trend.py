@@ -149,7 +149,7 @@ def extreme_days(daily: DataFrame, k: int = 5) -> DataFrame:
     return side(hi, "highest").unionByName(side(lo, "lowest"))
 
 
-# Reference SQL (DuckDB dialect) stating what each query returns.
+# DuckDB SQL stating what each query returns.
 DAILY_SQL = f"""WITH {EXECUTIONS_SQL}, d AS (
   SELECT run_date, 100.0 * count(*) FILTER (WHERE status = 'Passed') / count(*) AS pass_rate_pct
   FROM runs WHERE run_date IS NOT NULL GROUP BY run_date),

@@ -110,7 +110,7 @@ def executions(spark: SparkSession, path: str, columns: tuple[str, ...] | None =
     return prepare_executions(read_test_executions(spark, path), columns)
 
 
-# Reference SQL (DuckDB dialect) for the prepared executions, used by tests to
+# DuckDB SQL for the prepared executions, used by tests to
 # check the Spark plans: one row per execution_id, NaN measures as null.
 EXECUTIONS_SQL = """
 runs AS (

@@ -1,4 +1,4 @@
-"""Every query with a fixed answer matches its reference SQL, run by DuckDB on the same tables."""
+"""Every query with a fixed answer matches its DuckDB SQL, run on the same tables."""
 
 from __future__ import annotations
 
