@@ -55,7 +55,10 @@ def prepare_executions(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def dedup_executions(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return _dedup(read_test_executions(spark, table_path(tables_dir, "test_executions")))
+    """The store without redeliveries, written as a table under the shared folder and read back."""
+    target = fresh_folder(spark, "executions-deduplicated")
+    _dedup(read_test_executions(spark, table_path(tables_dir, "test_executions"))).write.parquet(target)
+    return spark.read.parquet(target)
 
 
 # Overall health
