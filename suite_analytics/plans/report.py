@@ -272,7 +272,8 @@ def report_job(inp: ReportInputs) -> DataFrame:
 def write_report(spark: SparkSession, inp: ReportInputs, folder: str) -> DataFrame:
     """Write every section table, the insights and the recommendations under ``folder``.
 
-    Each table goes to its own subfolder (overwritten). Returns the manifest,
+    ``folder`` must be new: each table goes to its own subfolder and nothing is
+    overwritten. Returns the manifest,
     also written, with one row per table: section_index, section, table_name,
     row_count.
     """
@@ -282,7 +283,7 @@ def write_report(spark: SparkSession, inp: ReportInputs, folder: str) -> DataFra
 
     def write(name: str, df: DataFrame) -> int:
         path = f"{folder.rstrip('/')}/{name}"
-        df.write.mode("overwrite").parquet(path)
+        df.write.mode("errorifexists").parquet(path)
         return spark.read.parquet(path).count()
 
     counts = _concurrently({name: (lambda n=name, d=df: write(n, d)) for name, (_, df) in written.items()})
@@ -291,5 +292,5 @@ def write_report(spark: SparkSession, inp: ReportInputs, folder: str) -> DataFra
         for name, (index, _) in written.items()
     ]
     manifest = spark.createDataFrame(rows, "section_index int, section string, table_name string, row_count bigint")
-    manifest.write.mode("overwrite").parquet(f"{folder.rstrip('/')}/_manifest")
+    manifest.write.mode("errorifexists").parquet(f"{folder.rstrip('/')}/_manifest")
     return spark.read.parquet(f"{folder.rstrip('/')}/_manifest")

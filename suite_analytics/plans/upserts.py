@@ -9,9 +9,10 @@ Three jobs keep a table current batch by batch instead of recomputing it:
 * ``upsert_outcome_counts``: per-test passed and failed counts.
 
 Each batch N produces snapshot N of the table (see ``plans.tables``). The upserts
-also record the execution ids they counted, partitioned by batch and ingestion
-date, so an id is counted once across batches; ids written by an unfinished
-batch are ignored because only batches with a committed snapshot count. A
+also record the execution ids they counted, partitioned by batch, attempt and
+ingestion date, so an id is counted once across batches; ids written by an
+unfinished attempt are ignored because only the attempt of a committed snapshot
+counts. A
 redelivered row repeats its ``ingested_at``, so each batch compares its ids only
 with the ingestion days it covers, and the check does not grow with history. Re-running batch N, or
 resuming after a stop, rebuilds exactly the same snapshot.
@@ -120,30 +121,32 @@ def _apply_counts(
 ) -> DataFrame:
     """Add one batch of executions to a keyed count table (see module doc)."""
     target, ids_root = f"{root.rstrip('/')}/table", f"{root.rstrip('/')}/ids"
-    committed = tables.committed_versions(spark, target)
-    if committed and committed[-1] >= batch:
+    committed = tables.committed_attempts(spark, target)
+    if committed and max(committed) >= batch:
         return tables.read_version(spark, target, batch, schema)
-    previous = committed[-1] if committed else None
+    previous = max(committed) if committed else None
     current = tables.read_version(spark, target, previous, schema)
     ingest_date = F.to_date("ingested_at")
     batch_ids = batch_rows.select("execution_id", ingest_date.alias("ingest_date")).distinct()
-    if tables.exists(spark, ids_root) and committed:
+    if committed:
         # A copy repeats ingested_at, so only ids of the days this batch covers can
-        # match; partition pruning reads just those folders of earlier batches.
+        # match; partition pruning reads just those folders of committed batches.
         days = batch_rows.agg(F.min(ingest_date).alias("lo"), F.max(ingest_date).alias("hi")).first()
+        done = [f"{n}:{a}" for n, a in committed.items()]
         seen = (
-            spark.read.schema("execution_id bigint, batch int, ingest_date date")
+            spark.read.schema("execution_id bigint, batch int, attempt string, ingest_date date")
             .parquet(ids_root)
-            .where(F.col("batch").isin(committed))
+            .where(F.concat_ws(":", F.col("batch").cast("string"), F.col("attempt")).isin(done))
             .where(F.col("ingest_date").between(F.lit(days["lo"]), F.lit(days["hi"])))
             .select("execution_id", "ingest_date")
         )
         new_ids = batch_ids.join(seen, ["execution_id", "ingest_date"], "left_anti")
     else:
         new_ids = batch_ids
-    new_ids.write.mode("overwrite").partitionBy("ingest_date").parquet(f"{ids_root}/batch={batch}")
-    counted = spark.read.schema("execution_id bigint, ingest_date date").parquet(f"{ids_root}/batch={batch}")
-    counted = counted.select("execution_id")
+    attempt = tables.new_attempt()
+    ids_path = f"{ids_root}/batch={batch}/attempt={attempt}"
+    new_ids.write.mode("errorifexists").partitionBy("ingest_date").parquet(ids_path)
+    counted = spark.read.schema("execution_id bigint, ingest_date date").parquet(ids_path).select("execution_id")
     # Copies are identical rows, so distinct over the few projected columns keeps
     # one row per execution and plans as a hash aggregate.
     fresh = batch_rows.drop("ingested_at").distinct().join(counted, "execution_id", "left_semi")
@@ -160,7 +163,7 @@ def _apply_counts(
             ],
         )
     )
-    tables.write_version(merged, target, batch)
+    tables.write_version(merged, target, batch, attempt)
     return tables.read_version(spark, target, batch, schema)
 
 

@@ -47,7 +47,7 @@ def test_interrupted_batch_is_redone_once(spark, scratch):
     # A stop after the ids of batch 2 were written but before its snapshot committed.
     upserts.upsert_daily_counts(spark, store, root, 2)
     stray = spark.createDataFrame([(99, BASE.date())], "execution_id bigint, ingest_date date")
-    stray.write.mode("overwrite").partitionBy("ingest_date").parquet(f"{root}/ids/batch=3")
+    stray.write.partitionBy("ingest_date").parquet(f"{root}/ids/batch=3/attempt=astray")
     final = upserts.upsert_daily_counts(spark, store, root, 3)
     assert sum(r["executions"] for r in final.collect()) == 30
 
