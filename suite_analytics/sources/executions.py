@@ -81,7 +81,9 @@ def _analysis_column(name: str):
     return F.col(name)
 
 
-def prepare_executions(store: DataFrame, columns: tuple[str, ...] | None = None) -> DataFrame:
+def prepare_executions(
+    store: DataFrame, columns: tuple[str, ...] | None = None, unique: bool = False
+) -> DataFrame:
     """Analysis columns over one row per execution.
 
     ``ts`` is the wall-clock start (no zone shift), ``run_date`` its calendar date,
@@ -94,7 +96,14 @@ def prepare_executions(store: DataFrame, columns: tuple[str, ...] | None = None)
     it plans as a hash aggregate with map-side partial deduplication over a
     narrow row. Without ``columns`` every analysis column is kept and the
     deduplication is by id alone.
+
+    ``unique=True`` declares the store already free of redeliveries (for
+    instance the table ``dedup_executions`` writes, or a merged upload table)
+    and skips the deduplication shuffle, the largest one at scale.
     """
+    if unique:
+        names = ANALYSIS_COLUMNS if columns is None else tuple(dict.fromkeys(("execution_id", *columns)))
+        return store.select(*[_analysis_column(n) for n in names])
     if columns is None:
         runs = dedup_executions(store)
         names = ANALYSIS_COLUMNS
@@ -105,9 +114,11 @@ def prepare_executions(store: DataFrame, columns: tuple[str, ...] | None = None)
     return runs.select(*[_analysis_column(n) for n in names])
 
 
-def executions(spark: SparkSession, path: str, columns: tuple[str, ...] | None = None) -> DataFrame:
-    """Read, deduplicate and prepare the execution store at ``path``."""
-    return prepare_executions(read_test_executions(spark, path), columns)
+def executions(
+    spark: SparkSession, path: str, columns: tuple[str, ...] | None = None, unique: bool = False
+) -> DataFrame:
+    """Read, deduplicate (unless ``unique``) and prepare the execution store at ``path``."""
+    return prepare_executions(read_test_executions(spark, path), columns, unique)
 
 
 # DuckDB SQL for the prepared executions, used by tests to

@@ -151,3 +151,11 @@ def test_results_survive_repartitioning(runs):
     a = sorted(flakiness.outcome_counts(runs).collect())
     b = sorted(flakiness.outcome_counts(runs.repartition(7)).collect())
     assert a == b
+
+
+def test_unique_store_skips_dedup_and_agrees(spark):
+    rows = [(i, T0, "Passed" if i % 2 else "Failed", 1.0, "A", "dev", 1, 1) for i in range(6)]
+    unique = store(spark, rows)
+    a = flakiness.outcome_counts(prepare_executions(unique, ("status", "test_case_id"), unique=True)).collect()
+    b = flakiness.outcome_counts(prepare_executions(unique, ("status", "test_case_id"))).collect()
+    assert a == b
