@@ -72,7 +72,7 @@ def _grow_tree(x: np.ndarray, rng: np.random.Generator, max_depth: int) -> list[
     return [tuple(n) for n in nodes]
 
 
-def draw_pool(points: DataFrame, n: int, pool_size: int, seed: int) -> DataFrame:
+def draw_pool(points: DataFrame, n: int, pool_size: int, seed: int, prefilter: bool = True) -> DataFrame:
     """The ``pool_size`` rows of smallest seeded hash of ``execution_id`` (all rows if fewer).
 
     A hash threshold chosen from n keeps about four times the pool before the
@@ -81,7 +81,7 @@ def draw_pool(points: DataFrame, n: int, pool_size: int, seed: int) -> DataFrame
     """
     key = F.xxhash64(F.lit(int(seed)), F.col("execution_id"))
     keyed = points.withColumn("_h", key)
-    keep = min(1.0, 4.0 * pool_size / max(n, 1))
+    keep = min(1.0, 4.0 * pool_size / max(n, 1)) if prefilter else 1.0
     if keep < 1.0:
         # Hashes are uniform over the signed 64-bit range; keep the lowest fraction.
         cut = -(2**63) + int(keep * (2**64 - 1))
@@ -100,7 +100,13 @@ def grow_forest(points: DataFrame, n: int, trees: int, psi: int, seed: int, z_co
     if trees * psi > MAX_POOL_ROWS:
         raise ValueError(f"trees x sample size = {trees * psi} exceeds {MAX_POOL_ROWS} broadcast rows")
     spark = points.sparkSession
-    pool = draw_pool(points, n, trees * psi, seed).toPandas().sort_values("execution_id", kind="stable")
+    wanted = min(n, trees * psi)
+    pool = draw_pool(points, n, trees * psi, seed).toPandas()
+    if len(pool) < wanted:
+        # The hash prefilter keeps four times the pool on average; should it ever
+        # keep too few rows, take the exact top-k without it.
+        pool = draw_pool(points, n, trees * psi, seed, prefilter=False).toPandas()
+    pool = pool.sort_values("execution_id", kind="stable")
     shared = spark.sparkContext.broadcast(pool[z_cols].to_numpy(dtype=float))
     max_depth = max(0, math.ceil(math.log2(psi)))
     columns = ["node", "feature", "threshold", "left", "right", "leaf_value", "is_leaf"]
