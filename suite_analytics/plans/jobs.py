@@ -17,7 +17,7 @@ from suite_analytics.operators import anomalies, changes, environments, flakines
 from suite_analytics.sources.executions import dedup_executions as _dedup
 from suite_analytics.sources import uploads
 from suite_analytics.sources.executions import executions, read_test_executions
-from suite_analytics.plans import report, tables, upserts
+from suite_analytics.plans import report, upserts
 from suite_analytics.streaming import anomalies as stream_anomalies
 from suite_analytics.streaming import executions as stream_exec
 from suite_analytics.streaming import uploads as stream_up
@@ -394,4 +394,4 @@ def stream_uploads(spark: SparkSession, tables_dir: str) -> DataFrame:
         fresh_folder(spark, "stream-checkpoint"),
     )
     query.awaitTermination()
-    return tables.read_latest(spark, target, upserts.MERGED_SCHEMA)
+    return upserts.read_merged(spark, target)

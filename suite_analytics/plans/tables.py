@@ -91,3 +91,12 @@ def write_version(df: DataFrame, root: str, version: int, attempt: str | None =
     attempt = attempt or new_attempt()
     df.write.mode("errorifexists").parquet(attempt_path(root, version, attempt))
     return attempt
+
+
+def read_parts(spark: SparkSession, root: str, schema: str) -> DataFrame:
+    """Union of the committed attempt of every batch: the table of an append-only job."""
+    attempts = committed_attempts(spark, root)
+    if not attempts:
+        return spark.createDataFrame([], schema)
+    paths = [attempt_path(root, n, a) for n, a in sorted(attempts.items())]
+    return spark.read.schema(schema).parquet(*paths)

@@ -4,11 +4,12 @@ Three jobs keep a table current batch by batch instead of recomputing it:
 
 * ``merge_uploads``: accepted result files into one executions table keyed by
   (file_name, line_no); the first accepted upload of a file supplies its rows.
+  This table is append-only, one part per batch.
 * ``upsert_daily_pass_rate``: per-day executions and passes, late rows updating
   their own day.
 * ``upsert_outcome_counts``: per-test passed and failed counts.
 
-Each batch N produces snapshot N of the table (see ``plans.tables``). The upserts
+For the two count tables, each batch N produces snapshot N of the table (see ``plans.tables``). The upserts
 also record the execution ids they counted, partitioned by batch, attempt and
 ingestion date, so an id is counted once across batches; ids written by an
 unfinished attempt are ignored because only the attempt of a committed snapshot
@@ -45,37 +46,35 @@ OUTCOME_SCHEMA = "test_case_id string, executions bigint, passed bigint, failed
 def merge_uploads(
     spark: SparkSession, upload_lines: DataFrame, uploads: DataFrame, target: str, batch: int
 ) -> DataFrame:
-    """Apply one batch of uploads to the merged executions table and return the new snapshot.
-
-    Within the batch, the first accepted upload of each file (by received_at, then
-    upload_id) supplies the rows. A file already in the table keeps its supplier;
-    only keys it still lacks (after an interrupted write) may be added from that
-    same upload. Later uploads of the same file change nothing.
+    """Apply one batch of uploads to the merged executions table and return the whole table.
+
+    The table is append-only: batch N adds one part holding the rows of files
+    not yet in the table, each from its first accepted upload in the batch (by
+    received_at, then upload_id). A file already present keeps its rows, so
+    resent files and later uploads of it change nothing, and the existing table
+    is read only for its file names, never rewritten. Parts are written as
+    attempts; a rerun of a committed batch returns the table unchanged.
     """
-    previous = tables.latest_version(spark, target)
-    if previous is not None and previous >= batch:
-        return tables.read_version(spark, target, batch, MERGED_SCHEMA)
-    current = tables.read_version(spark, target, previous, MERGED_SCHEMA)
-    batch_ids = uploads.select("upload_id")
-    lines = upload_lines.join(batch_ids, "upload_id", "left_semi")
+    if batch in tables.committed_attempts(spark, target):
+        return read_merged(spark, target)
+    present = read_merged(spark, target).select("file_name").distinct()
+    lines = upload_lines.join(uploads.select("upload_id"), "upload_id", "left_semi")
     rows = up.accepted_executions(lines)
     accepted = rows.select("upload_id").distinct()
     first = (
         uploads.join(accepted, "upload_id", "left_semi")
         .groupBy("file_name")
         .agg(F.min_by("upload_id", F.struct("received_at", "upload_id")).alias("upload_id"))
+        .join(present, "file_name", "left_anti")
     )
-    suppliers = current.select("file_name", F.col("upload_id").alias("_supplier")).distinct()
-    incoming = (
-        rows.join(first, "upload_id", "inner")
-        .join(suppliers, "file_name", "left")
-        .where(F.col("_supplier").isNull() | (F.col("_supplier") == F.col("upload_id")))
-        .drop("_supplier")
-        .join(current.select("file_name", "line_no"), ["file_name", "line_no"], "left_anti")
-    )
-    merged = current.unionByName(incoming.select(*[c.split()[0] for c in MERGED_SCHEMA.split(", ")]))
-    tables.write_version(merged, target, batch)
-    return tables.read_version(spark, target, batch, MERGED_SCHEMA)
+    incoming = rows.join(first, "upload_id", "inner")
+    tables.write_version(incoming.select(*[c.split()[0] for c in MERGED_SCHEMA.split(", ")]), target, batch)
+    return read_merged(spark, target)
+
+
+def read_merged(spark: SparkSession, target: str) -> DataFrame:
+    """The merged executions table: every committed part."""
+    return tables.read_parts(spark, target, MERGED_SCHEMA)
 
 
 def merge_uploads_in_order(
@@ -86,7 +85,7 @@ def merge_uploads_in_order(
     Only the window boundaries (one row per window) reach the driver.
     """
     windows = _windows(uploads, "received_at", batch_days)
-    result = tables.read_latest(spark, target, MERGED_SCHEMA)
+    result = read_merged(spark, target)
     for number, (start, end) in enumerate(windows, start=1):
         part = uploads.where((F.col("received_at") >= F.lit(start)) & (F.col("received_at") < F.lit(end)))
         result = merge_uploads(spark, upload_lines, part, target, number)

@@ -3,9 +3,10 @@
 The stream follows the ``uploads`` metadata table (one row per received file,
 in received_at order); each micro-batch parses and validates its files' lines
 from ``upload_lines`` and merges the accepted ones into the executions table
-keyed by (file_name, line_no) with ``plans.upserts.merge_uploads``, snapshot N
-for epoch N. A replayed epoch rewrites the same snapshot, and a file already
-merged is never merged again, so restarts neither lose nor duplicate rows.
+keyed by (file_name, line_no) with ``plans.upserts.merge_uploads``, one
+appended part per epoch. A replayed epoch finds its part committed or writes a
+new attempt of it, and a file already merged is never merged again, so
+restarts neither lose nor duplicate rows.
 """
 
 from __future__ import annotations
@@ -28,7 +29,7 @@ def stream_uploads(
     files_per_batch: int = 1,
     available_now: bool = True,
 ) -> StreamingQuery:
-    """Start the ingest stream; the merged table is the latest snapshot under ``target``."""
+    """Start the ingest stream; ``plans.upserts.read_merged(spark, target)`` reads the table."""
     arriving = parquet_stream(spark, uploads_source, UPLOADS_SCHEMA, files_per_batch)
 
     def merge(batch: DataFrame, epoch: int) -> None:

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import datetime as dt
 
-from suite_analytics.plans import tables, upserts
+from suite_analytics.plans import upserts
 from suite_analytics.streaming import uploads as stream_up
 from tests.test_uploads import FILES, lines_df, uploads_df
 
@@ -17,11 +17,11 @@ def test_stream_merges_once_across_restarts(spark, scratch):
     source, target, checkpoint = f"{scratch}/uploads", f"{scratch}/merged", f"{scratch}/checkpoint"
     first.coalesce(1).write.parquet(f"{source}/round=1")
     stream_up.stream_uploads(spark, source, lines, target, checkpoint).awaitTermination()
-    after_first = tables.read_latest(spark, target, upserts.MERGED_SCHEMA).collect()
+    after_first = upserts.read_merged(spark, target).collect()
     second.coalesce(1).write.parquet(f"{source}/round=2")
     stream_up.stream_uploads(spark, source, lines, target, checkpoint).awaitTermination()
     stream_up.stream_uploads(spark, source, lines, target, checkpoint).awaitTermination()
-    final = tables.read_latest(spark, target, upserts.MERGED_SCHEMA).collect()
+    final = upserts.read_merged(spark, target).collect()
     # Upload 1 supplies a.csv; its resend (7), the rejected uploads (3, 4) and the
     # header-only file add nothing.
     assert sorted((r["file_name"], r["line_no"]) for r in final) == [("a.csv", 1), ("a.csv", 2)]
