@@ -9,7 +9,7 @@ per-test work is a map-side partial aggregate plus one shuffle of partial rows.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from suite_analytics.functions.exprs import failed_count, passed_count, pct
@@ -153,6 +153,65 @@ def test_scorecard(runs: DataFrame, high_flakiness: float = 0.4) -> DataFrame:
     )
 
 
+def flaky_tests_by_environment(runs: DataFrame) -> DataFrame:
+    """Where each flaky test is flaky: one row per (test, environment) it ran in.
+
+    Only tests that are flaky over all their runs are listed. Within an
+    environment the same rule applies (at least one ``Passed`` and one
+    ``Failed`` run there), and ``scope`` tells the kinds apart:
+
+    * ``everywhere``: flaky in every environment the test ran in;
+    * ``some``: flaky in some environments but not all, so the environments
+      where it is not flaky point at the cause;
+    * ``environment``: flaky in no single environment; it passes in some and
+      fails in others, so the outcome depends on where it runs, not on chance.
+
+    A null environment is a group of its own. The counts are one map-side
+    partial aggregate and one shuffle on (test, environment); the per-test
+    totals are a window over those aggregated rows, at most one row per
+    environment per test, so a test holding a third of all runs is still a
+    handful of rows in its window.
+    """
+    per_env = (
+        runs.where(F.col("test_case_id").isNotNull())
+        .groupBy("test_case_id", "environment")
+        .agg(
+            F.count(F.lit(1)).alias("executions"),
+            passed_count().alias("passed"),
+            failed_count().alias("failed"),
+        )
+        .withColumn("is_flaky", (F.col("passed") >= 1) & (F.col("failed") >= 1))
+    )
+    test = Window.partitionBy("test_case_id")
+    with_totals = per_env.withColumns(
+        {
+            "test_passed": F.sum("passed").over(test),
+            "test_failed": F.sum("failed").over(test),
+            "environments": F.count(F.lit(1)).over(test),
+            "flaky_environments": F.count_if("is_flaky").over(test),
+        }
+    )
+    scope = (
+        F.when(F.col("flaky_environments") == F.col("environments"), "everywhere")
+        .when(F.col("flaky_environments") > 0, "some")
+        .otherwise("environment")
+    )
+    return with_totals.where((F.col("test_passed") >= 1) & (F.col("test_failed") >= 1)).select(
+        "test_case_id",
+        "environment",
+        "executions",
+        "passed",
+        "failed",
+        pct(F.col("passed"), F.col("executions")).alias("pass_rate_pct"),
+        F.when(F.col("is_flaky"), F.least("passed", "failed").cast("double") / F.col("executions")).alias(
+            "flakiness"
+        ),
+        F.col("environments").cast("bigint").alias("environments"),
+        F.col("flaky_environments").cast("bigint").alias("flaky_environments"),
+        scope.alias("scope"),
+    )
+
+
 # DuckDB SQL stating what each query returns.
 _COUNTS = f"""WITH {EXECUTIONS_SQL}, c AS (
   SELECT test_case_id, count(*) AS executions,
@@ -202,3 +261,23 @@ SELECT test_case_id, executions, passed, failed, 100.0 * passed / executions AS
        CASE WHEN passed >= 1 AND failed >= 1 THEN
          CASE WHEN least(passed, failed) / executions > 0.4 THEN 'high' ELSE 'moderate' END END AS severity
 FROM c"""
+
+FLAKY_TESTS_BY_ENVIRONMENT_SQL = f"""WITH {EXECUTIONS_SQL}, e AS (
+  SELECT test_case_id, environment, count(*) AS executions,
+         count(*) FILTER (WHERE status = 'Passed') AS passed,
+         count(*) FILTER (WHERE status = 'Failed') AS failed
+  FROM runs WHERE test_case_id IS NOT NULL GROUP BY test_case_id, environment),
+t AS (
+  SELECT test_case_id, sum(passed) AS test_passed, sum(failed) AS test_failed,
+         count(*) AS environments,
+         count(*) FILTER (WHERE passed >= 1 AND failed >= 1) AS flaky_environments
+  FROM e GROUP BY test_case_id)
+SELECT e.test_case_id, e.environment, e.executions, e.passed, e.failed,
+       100.0 * e.passed / e.executions AS pass_rate_pct,
+       CASE WHEN e.passed >= 1 AND e.failed >= 1 THEN least(e.passed, e.failed) / e.executions END
+         AS flakiness,
+       t.environments, t.flaky_environments,
+       CASE WHEN t.flaky_environments = t.environments THEN 'everywhere'
+            WHEN t.flaky_environments > 0 THEN 'some' ELSE 'environment' END AS scope
+FROM e JOIN t USING (test_case_id)
+WHERE t.test_passed >= 1 AND t.test_failed >= 1"""

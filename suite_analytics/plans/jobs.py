@@ -13,7 +13,7 @@ import os
 
 from pyspark.sql import DataFrame, SparkSession
 
-from suite_analytics.operators import anomalies, changes, environments, flakiness, forecast, health, trend
+from suite_analytics.operators import anomalies, builds, changes, environments, flakiness, forecast, health, trend
 from suite_analytics.sources.executions import dedup_executions as _dedup
 from suite_analytics.sources import uploads
 from suite_analytics.sources.executions import executions, read_test_executions
@@ -34,6 +34,7 @@ HEALTH = ("status", "duration", "test_case_id")
 ENVIRONMENT = ("status", "duration", "test_case_id", "environment", "run_date")
 CHANGE = ("status", "test_case_id", "lines_added", "lines_removed", "lines_changed")
 DAILY = ("status", "run_date")
+BUILD = ("status", "test_case_id", "build_id", "ts")
 ANOMALY = ("status", "test_case_id", "environment", "duration", "cpu_usage", "memory_usage", "response_time")
 REPORT = tuple(dict.fromkeys(ENVIRONMENT + CHANGE + ANOMALY))
 
@@ -111,6 +112,17 @@ def test_scorecard(spark: SparkSession, tables_dir: str) -> DataFrame:
     return flakiness.test_scorecard(runs(spark, tables_dir, HEALTH))
 
 
+def flaky_tests_by_environment(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return flakiness.flaky_tests_by_environment(runs(spark, tables_dir, ("status", "test_case_id", "environment")))
+
+
+# Builds
+
+
+def build_pass_rate(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return builds.build_pass_rate(runs(spark, tables_dir, BUILD))
+
+
 # Environments
 
 

@@ -7,7 +7,7 @@ import os
 import duckdb
 import pytest
 
-from suite_analytics.operators import changes, environments, flakiness, forecast, health, trend
+from suite_analytics.operators import builds, changes, environments, flakiness, forecast, health, trend
 from suite_analytics.plans import jobs
 from suite_analytics.sources import executions
 from tests.helpers import assert_same_rows, rows_of_pandas, rows_of_spark
@@ -25,6 +25,8 @@ CASES = {
     "flakiness_summary": flakiness.FLAKINESS_SUMMARY_SQL,
     "flakiness_concentration": flakiness.FLAKINESS_CONCENTRATION_SQL,
     "test_scorecard": flakiness.TEST_SCORECARD_SQL,
+    "flaky_tests_by_environment": flakiness.FLAKY_TESTS_BY_ENVIRONMENT_SQL,
+    "build_pass_rate": builds.BUILD_PASS_RATE_SQL,
     "environment_stats": environments.ENVIRONMENT_STATS_SQL,
     "environment_ranking": environments.ENVIRONMENT_RANKING_SQL,
     "environment_summary": environments.ENVIRONMENT_SUMMARY_SQL,
