@@ -63,6 +63,7 @@ SOURCES = {
     "run_date": ("timestamp",),
     "lines_changed": ("lines_added", "lines_removed"),
     "build_id": ("build_id",),
+    "ingested_at": ("ingested_at",),
 }
 ANALYSIS_COLUMNS = tuple(SOURCES)
 
@@ -131,7 +132,7 @@ runs AS (
          CASE WHEN isnan(cpu_usage) THEN NULL ELSE cpu_usage END AS cpu_usage,
          CASE WHEN isnan(memory_usage) THEN NULL ELSE memory_usage END AS memory_usage,
          CASE WHEN isnan(response_time) THEN NULL ELSE response_time END AS response_time,
-         Test_CASE_ID AS test_case_id, environment, lines_added, lines_removed, build_id,
+         Test_CASE_ID AS test_case_id, environment, lines_added, lines_removed, build_id, ingested_at,
          CAST("timestamp" AS DATE) AS run_date,
          lines_added + lines_removed AS lines_changed
   FROM (SELECT DISTINCT ON (execution_id) * FROM test_executions)

@@ -1,10 +1,10 @@
-"""Per-environment flakiness and per-build pass rates on small hand-made rows (made up for the test)."""
+"""Per-environment flakiness, per-build pass rates and arrival delays on small hand-made rows (made up for the test)."""
 
 from __future__ import annotations
 
 import datetime as dt
 
-from suite_analytics.operators import builds, flakiness
+from suite_analytics.operators import arrivals, builds, flakiness
 from suite_analytics.sources.executions import prepare_executions
 from tests.helpers import STORE_DDL
 
@@ -103,3 +103,37 @@ def test_hot_build_and_partitioning_do_not_change_results(spark):
     many = sorted(map(tuple, builds.build_pass_rate(df.repartition(13)).collect()))
     assert one == many
     assert one[0][:4] == (1, 600, 400, 200)
+
+
+def arrivals_store(spark, rows):
+    """Rows of (id, run start or None, environment, arrival); other columns fixed."""
+    full = [(i, ts, "Passed", 1.0, 10.0, 100.0, 50.0, "T", e, 1, 1, 1, at) for (i, ts, e, at) in rows]
+    return spark.createDataFrame(full, STORE_DDL)
+
+
+def test_late_arrivals_read_the_run_time_as_utc_in_any_session_zone(spark):
+    utc = dt.timezone.utc
+    # 01:30 on 2024-11-03 happens twice in Los Angeles; read as UTC it is one instant
+    run = dt.datetime(2024, 11, 3, 1, 30, 0, 250000)
+    rows = [
+        (1, run, "dev", dt.datetime(2024, 11, 3, 3, 30, 0, 250000, tzinfo=utc)),  # 2 hours
+        (1, run, "dev", dt.datetime(2024, 11, 3, 3, 30, 0, 250000, tzinfo=utc)),  # redelivered copy
+        (2, run, "dev", dt.datetime(2024, 11, 5, 1, 30, 0, 250000, tzinfo=utc)),  # 48 hours, late
+        (3, run, None, dt.datetime(2024, 11, 4, 1, 30, 0, 250000, tzinfo=utc)),  # exactly 24 hours, not late
+        (4, None, "dev", dt.datetime(2024, 11, 9, tzinfo=utc)),  # no run time: no day, no delay
+    ]
+    before = spark.conf.get("spark.sql.session.timeZone")
+    spark.conf.set("spark.sql.session.timeZone", "America/Los_Angeles")
+    try:
+        got = {
+            r["environment"]: r
+            for r in arrivals.late_arrival_profile(prepare_executions(arrivals_store(spark, rows))).collect()
+        }
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", before)
+    assert set(got) == {"dev", None}
+    dev = got["dev"]
+    assert (dev["run_date"], dev["executions"], dev["late_executions"]) == (run.date(), 2, 1)
+    assert dev["late_pct"] == 50.0
+    assert abs(dev["avg_delay_hours"] - 25.0) < 1e-9 and abs(dev["max_delay_hours"] - 48.0) < 1e-9
+    assert got[None]["late_executions"] == 0 and abs(got[None]["max_delay_hours"] - 24.0) < 1e-9
