@@ -359,6 +359,11 @@ def report_job(spark: SparkSession, tables_dir: str, profile: str = "default") -
     return report.report_job(_report_inputs(spark, tables_dir, profile))
 
 
+def report_by_profile(spark: SparkSession, tables_dir: str) -> DataFrame:
+    profiles = settings.valid_profiles(spark.read.parquet(table_path(tables_dir, "report_settings")))
+    return report.report_by_profile(runs(spark, tables_dir, REPORT), profiles)
+
+
 def write_report(spark: SparkSession, tables_dir: str, profile: str = "default") -> DataFrame:
     folder = fresh_folder(spark, "report")
     return report.write_report(spark, _report_inputs(spark, tables_dir, profile), folder)

@@ -12,6 +12,7 @@ checkpointed, because every section reads them.
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass, field
 
@@ -81,11 +82,13 @@ def _summaries(inp: ReportInputs) -> dict[str, DataFrame]:
     """The one-row summary of each section, computed once per report and checkpointed.
 
     Findings and actions both read them, so the exact quantiles and the
-    aggregates behind them run once, and each summary is a single row.
+    aggregates behind them run once, and each summary is a single row. Sections
+    already present in ``inp.summaries`` (shared with another profile) are not
+    computed again; the missing ones are built and checkpointed concurrently.
     """
-    if not inp.summaries:
-        pending = _section_summaries(inp)
-        inp.summaries.update(_concurrently({name: (lambda df=df: reliable(df)) for name, df in pending.items()}))
+    pending = {name: build for name, build in _section_summaries(inp).items() if name not in inp.summaries}
+    if pending:
+        inp.summaries.update(_concurrently({name: (lambda b=build: reliable(b())) for name, build in pending.items()}))
     return inp.summaries
 
 
@@ -100,22 +103,46 @@ def _concurrently(tasks: dict) -> dict:
         return {name: future.result() for name, future in futures.items()}
 
 
-def _section_summaries(inp: ReportInputs) -> dict[str, DataFrame]:
+# The report parameters each section summary reads; a summary is shared by every
+# profile that agrees on them (anomalies also depend on the flagged table, whose
+# parameters are the seed and the contamination).
+SECTION_PARAMS = {
+    "overall": ("min_pass_rate_pct", "period_days"),
+    "trend": (),
+    "anomalies": ("forest_seed", "contamination"),
+    "flakiness": (),
+    "environments": (),
+    "changes": ("large_change",),
+    "forecast": ("horizon_days",),
+}
+
+
+def _section_summaries(inp: ReportInputs) -> dict[str, Callable[[], DataFrame]]:
+    """A builder of each section's one-row summary.
+
+    Builders, not DataFrames: some summaries run Spark jobs while they are being
+    built (the flakiness boundary is an exact order statistic), and a builder
+    lets that work run in its own thread, or not at all for a shared section.
+    """
     p = inp.params
     return {
-        "overall": health.overall_summary(inp.runs, p.min_pass_rate_pct, p.period_days).crossJoin(
+        "overall": lambda: health.overall_summary(inp.runs, p.min_pass_rate_pct, p.period_days).crossJoin(
             health.overall_thresholds(inp.runs, p.min_pass_rate_pct)
         ),
-        "trend": trend.pass_rate_trend(inp.daily)
+        "trend": lambda: trend.pass_rate_trend(inp.daily)
         .crossJoin(trend.daily_summary(inp.daily))
         .crossJoin(trend.daily_thresholds(inp.daily)),
-        "anomalies": anomalies.anomaly_summary(inp.flagged)
+        "anomalies": lambda: anomalies.anomaly_summary(inp.flagged)
         .crossJoin(anomalies.anomaly_thresholds(inp.flagged))
         .join(anomalies.anomaly_environment(inp.flagged).withColumnRenamed("anomalies", "env_anomalies"), how="left"),
-        "flakiness": flakiness.flakiness_summary(inp.runs).crossJoin(flakiness.flakiness_concentration(inp.runs)),
-        "environments": environments.environment_summary(inp.runs),
-        "changes": changes.change_correlation(inp.runs).crossJoin(changes.change_summary(inp.runs, p.large_change)),
-        "forecast": forecast.forecast_summary(inp.daily, p.horizon_days).crossJoin(
+        "flakiness": lambda: flakiness.flakiness_summary(inp.runs).crossJoin(
+            flakiness.flakiness_concentration(inp.runs)
+        ),
+        "environments": lambda: environments.environment_summary(inp.runs),
+        "changes": lambda: changes.change_correlation(inp.runs).crossJoin(
+            changes.change_summary(inp.runs, p.large_change)
+        ),
+        "forecast": lambda: forecast.forecast_summary(inp.daily, p.horizon_days).crossJoin(
             forecast.forecast_targets(inp.daily, p.horizon_days)
         ),
     }
@@ -269,6 +296,45 @@ def report_job(inp: ReportInputs) -> DataFrame:
     )
 
 
+def report_by_profile(runs: DataFrame, profiles: list[tuple[str, ReportParams]]) -> DataFrame:
+    """The report of every profile side by side: ``report_job``'s rows plus a ``profile`` column.
+
+    Profiles share work: the prepared runs and the daily series are
+    checkpointed once, one forest is fitted per distinct seed, one cut is made
+    per (seed, contamination), and a section summary is computed once for all
+    profiles that agree on the parameters it reads (``SECTION_PARAMS``). Each
+    profile's rows are exactly those ``report_job`` returns for it alone.
+    """
+    runs = reliable(runs)
+    daily = reliable(trend.daily_pass_rate(runs))
+    scored: dict[int, DataFrame] = {}
+    flagged: dict[tuple[int, float], DataFrame] = {}
+    shared: dict[tuple, DataFrame] = {}
+    parts = []
+    for name, params in profiles:
+        seed, share = params.forest_seed, params.contamination
+        if seed not in scored:
+            scored[seed] = anomalies.score_anomalies(runs, seed=seed)
+        if (seed, share) not in flagged:
+            flagged[(seed, share)] = anomalies.flag_anomalies(scored[seed], share)
+        inp = ReportInputs(runs, daily, flagged[(seed, share)], params)
+        keys = {
+            section: (section, *(getattr(params, f) for f in fields)) for section, fields in SECTION_PARAMS.items()
+        }
+        inp.summaries.update({section: shared[key] for section, key in keys.items() if key in shared})
+        for section, summary in _summaries(inp).items():
+            shared.setdefault(keys[section], summary)
+        parts.append(report_job(inp).select(F.lit(name).alias("profile"), "*"))
+    if not parts:
+        return runs.sparkSession.createDataFrame(
+            [], "profile string, section_index int, section string, position int, message string, kind string"
+        )
+    out = parts[0]
+    for part in parts[1:]:
+        out = out.unionByName(part)
+    return out
+
+
 def write_report(spark: SparkSession, inp: ReportInputs, folder: str) -> DataFrame:
     """Write every section table, the insights and the recommendations under ``folder``.
 

@@ -59,3 +59,22 @@ def load_params(settings: DataFrame, profile: str) -> ReportParams:
     if not row["valid"]:
         raise ValueError(f"report profile {profile!r} is invalid: large_change must exceed 100")
     return ReportParams(**{name: row[name] for name in SETTING_TYPES})
+
+
+def valid_profiles(settings: DataFrame) -> list[tuple[str, ReportParams]]:
+    """Every valid profile with its resolved parameters, ordered by name.
+
+    The settings table holds a handful of named profiles, so the resolved rows
+    are brought to the driver. Exact repeats of a row collapse; a name defined
+    twice with different values is ambiguous and raises.
+    """
+    rows = resolve_settings(settings).where(F.col("profile").isNotNull()).distinct().collect()
+    names = [r["profile"] for r in rows]
+    repeated = sorted({n for n in names if names.count(n) > 1})
+    if repeated:
+        raise ValueError(f"report profiles defined more than once with different values: {repeated}")
+    return [
+        (r["profile"], ReportParams(**{name: r[name] for name in SETTING_TYPES}))
+        for r in sorted(rows, key=lambda r: r["profile"])
+        if r["valid"]
+    ]

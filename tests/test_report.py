@@ -45,3 +45,26 @@ def test_written_report_reads_back(spark, inputs, scratch):
     assert manifest["change_impact"] == 5 and manifest["forecast_intervals"] == 30
     assert manifest["insights"] > 0 and manifest["recommendations"] > 0
     assert spark.read.parquet(f"{scratch}/report/top_flaky_tests").count() == manifest["top_flaky_tests"]
+
+
+def test_valid_profiles_skip_invalid_and_reject_conflicts(spark, data_dir):
+    table = spark.read.parquet(os.path.join(data_dir, "sf0.01", "report_settings.parquet"))
+    names = [name for name, _ in settings.valid_profiles(table)]
+    assert names == sorted(names) and "bad_bins" not in names and "default" in names
+    assert [name for name, _ in settings.valid_profiles(table.unionByName(table))] == names
+    clash = table.where("profile = 'default'").withColumn("horizon_days", table["horizon_days"] + 1)
+    with pytest.raises(ValueError):
+        settings.valid_profiles(table.unionByName(clash))
+
+
+def test_report_by_profile_equals_each_profile_alone(spark, data_dir):
+    folder = os.path.join(data_dir, "sf0.001")
+    table = spark.read.parquet(f"{folder}/report_settings.parquet")
+    together = jobs.report_by_profile(spark, folder)
+    assert together.columns == ["profile", *jobs.report_job(spark, folder, "default").columns]
+    got = sorted(map(tuple, together.collect()))
+    expected = sorted(
+        (name, *row) for name, _ in settings.valid_profiles(table) for row in jobs.report_job(spark, folder, name).collect()
+    )
+    assert got == expected
+    assert {row[0] for row in got} == {name for name, _ in settings.valid_profiles(table)}
