@@ -1,10 +1,11 @@
 """Session settings the library relies on.
 
 Intermediate results that are reused by several actions (the scored executions,
-for instance) are cut from their lineage with ``DataFrame.checkpoint()``, which
-writes them to the cluster's shared checkpoint folder. That folder is named by
-the session setting ``spark.checkpoint.dir``; we never invent a machine-local
-one, because a lost executor must be able to re-read what another one wrote.
+for instance) are written as Parquet tables in the cluster's shared checkpoint
+folder and read back, which cuts their lineage like ``DataFrame.checkpoint()``.
+That folder is named by the session setting ``spark.checkpoint.dir``; we never
+invent a machine-local one, because a lost executor must be able to re-read
+what another one wrote.
 """
 
 from __future__ import annotations
@@ -35,9 +36,17 @@ def checkpoint_root(spark: SparkSession) -> str:
 
 
 def reliable(df: DataFrame) -> DataFrame:
-    """Materialise ``df`` in the shared checkpoint folder and cut its lineage."""
-    checkpoint_root(df.sparkSession)
-    return df.checkpoint(eager=True)
+    """Materialise ``df`` as a Parquet table in the shared checkpoint folder and read it back.
+
+    The lineage is cut as with ``checkpoint()``, but the copy is columnar: a
+    later pass reads only the columns it uses and pushes its filters into the
+    scan. The exact quantile search, for instance, makes several passes over
+    one score column of a wide table and narrows it with range filters that
+    Parquet row-group statistics can skip.
+    """
+    path = fresh_folder(df.sparkSession, "table")
+    df.write.mode("errorifexists").parquet(path)
+    return df.sparkSession.read.parquet(path)
 
 
 def fresh_folder(spark: SparkSession, purpose: str) -> str:
