@@ -21,13 +21,17 @@ FINAL_ROWS = 50_000
 ACCURACY = 10_000
 
 
-def order_statistics(df: DataFrame, col: str, ranks: list[int]) -> list[float]:
-    """Values of the given 0-based ranks among the non-null values of ``col``, ascending."""
+def order_statistics(df: DataFrame, col: str, ranks: list[int], count: int | None = None) -> list[float]:
+    """Values of the given 0-based ranks among the non-null values of ``col``, ascending.
+
+    ``count`` is the number of non-null values when the caller already knows
+    it, which saves a full pass.
+    """
     c = F.col(col)
     lo = hi = None
     below = 0
     in_range = c.isNotNull()
-    m = df.where(in_range).count()
+    m = df.where(in_range).count() if count is None else count
     kmin, kmax = min(ranks), max(ranks)
     if kmin < 0 or kmax >= m:
         raise ValueError(f"ranks {ranks} outside 0..{m - 1}")
@@ -65,5 +69,5 @@ def exact_quantile(df: DataFrame, col: str, q: float) -> float | None:
         return None
     pos = q * (n - 1)
     k_lo, k_hi = math.floor(pos), math.ceil(pos)
-    v_lo, v_hi = order_statistics(df, col, sorted({k_lo, k_hi})) * (2 if k_lo == k_hi else 1)
+    v_lo, v_hi = order_statistics(df, col, sorted({k_lo, k_hi}), n) * (2 if k_lo == k_hi else 1)
     return v_lo + (pos - k_lo) * (v_hi - v_lo)

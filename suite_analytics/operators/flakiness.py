@@ -113,7 +113,7 @@ def flakiness_concentration(runs: DataFrame) -> DataFrame:
         return spark.createDataFrame([(0, None)], "top_tests bigint, share_pct double")
     if k == 0:
         return spark.createDataFrame([(0, 0.0)], "top_tests bigint, share_pct double")
-    t = order_statistics(scores, "flakiness", [m - k])[0]
+    t = order_statistics(scores, "flakiness", [m - k], m)[0]
     f = F.col("flakiness")
     return scores.agg(
         F.sum(f).alias("total"),

@@ -67,6 +67,16 @@ def test_exact_quantile_matches_numpy(spark, monkeypatch):
         assert quantiles.exact_quantile(df, "x", q) == pytest.approx(float(np.quantile(values, q)), abs=1e-12)
 
 
+def test_exact_quantile_skips_nulls_while_narrowing(spark, monkeypatch):
+    monkeypatch.setattr(quantiles, "FINAL_ROWS", 40)
+    values = [float(v) for v in np.random.default_rng(2).exponential(size=2000)]
+    df = spark.createDataFrame([(v,) for v in values] + [(None,)] * 300, "x double").repartition(7)
+    for q in (0.05, 0.5, 0.975):
+        assert quantiles.exact_quantile(df, "x", q) == pytest.approx(float(np.quantile(values, q)), abs=1e-12)
+    ranks = [0, 999, 1999]
+    assert quantiles.order_statistics(df, "x", ranks, 2000) == [sorted(values)[k] for k in ranks]
+
+
 def test_model_applies_to_new_rows(planted):
     model = anomalies.fit_anomaly_model(planted, contamination=0.05)
     out = model.transform(planted)
