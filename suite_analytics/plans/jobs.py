@@ -13,7 +13,7 @@ import os
 
 from pyspark.sql import DataFrame, SparkSession
 
-from suite_analytics.operators import anomalies, arrivals, builds, changes, environments, flakiness, forecast, health, trend
+from suite_analytics.operators import anomalies, arrivals, builds, changes, durations, environments, flakiness, forecast, health, trend
 from suite_analytics.sources.executions import dedup_executions as _dedup
 from suite_analytics.sources import uploads
 from suite_analytics.sources.executions import executions, read_test_executions
@@ -123,6 +123,13 @@ def build_pass_rate(spark: SparkSession, tables_dir: str) -> DataFrame:
     return builds.build_pass_rate(runs(spark, tables_dir, BUILD))
 
 
+# Durations
+
+
+def duration_trend(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return durations.duration_trend(runs(spark, tables_dir, ("duration", "test_case_id", "run_date")))
+
+
 # Arrivals
 
 

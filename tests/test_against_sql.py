@@ -7,7 +7,7 @@ import os
 import duckdb
 import pytest
 
-from suite_analytics.operators import arrivals, builds, changes, environments, flakiness, forecast, health, trend
+from suite_analytics.operators import arrivals, builds, changes, durations, environments, flakiness, forecast, health, trend
 from suite_analytics.plans import jobs
 from suite_analytics.sources import executions
 from tests.helpers import assert_same_rows, rows_of_pandas, rows_of_spark
@@ -28,6 +28,7 @@ CASES = {
     "flaky_tests_by_environment": flakiness.FLAKY_TESTS_BY_ENVIRONMENT_SQL,
     "build_pass_rate": builds.BUILD_PASS_RATE_SQL,
     "late_arrival_profile": arrivals.LATE_ARRIVAL_PROFILE_SQL,
+    "duration_trend": durations.DURATION_TREND_SQL,
     "environment_stats": environments.ENVIRONMENT_STATS_SQL,
     "environment_ranking": environments.ENVIRONMENT_RANKING_SQL,
     "environment_summary": environments.ENVIRONMENT_SUMMARY_SQL,
