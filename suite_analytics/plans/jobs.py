@@ -13,7 +13,9 @@ import os
 
 from pyspark.sql import DataFrame, SparkSession
 
-from suite_analytics.operators import anomalies, arrivals, builds, changes, durations, environments, flakiness, forecast, health, trend
+from suite_analytics.operators import (
+    anomalies, arrivals, builds, changes, durations, environments, failures, flakiness, forecast, health, trend,
+)
 from suite_analytics.sources.executions import dedup_executions as _dedup
 from suite_analytics.sources import uploads
 from suite_analytics.sources.executions import executions, read_test_executions
@@ -123,6 +125,14 @@ def build_pass_rate(spark: SparkSession, tables_dir: str) -> DataFrame:
     return builds.build_pass_rate(runs(spark, tables_dir, BUILD))
 
 
+# Broken tests
+
+
+def failing_since(spark: SparkSession, tables_dir: str) -> DataFrame:
+    columns = ("status", "test_case_id", "run_date", "build_id", "lines_added", "lines_removed", "lines_changed")
+    return failures.failing_since(runs(spark, tables_dir, columns))
+
+
 # Durations
 
 

@@ -7,7 +7,9 @@ import os
 import duckdb
 import pytest
 
-from suite_analytics.operators import arrivals, builds, changes, durations, environments, flakiness, forecast, health, trend
+from suite_analytics.operators import (
+    arrivals, builds, changes, durations, environments, failures, flakiness, forecast, health, trend,
+)
 from suite_analytics.plans import jobs
 from suite_analytics.sources import executions
 from tests.helpers import assert_same_rows, rows_of_pandas, rows_of_spark
@@ -29,6 +31,7 @@ CASES = {
     "build_pass_rate": builds.BUILD_PASS_RATE_SQL,
     "late_arrival_profile": arrivals.LATE_ARRIVAL_PROFILE_SQL,
     "duration_trend": durations.DURATION_TREND_SQL,
+    "failing_since": failures.FAILING_SINCE_SQL,
     "environment_stats": environments.ENVIRONMENT_STATS_SQL,
     "environment_ranking": environments.ENVIRONMENT_RANKING_SQL,
     "environment_summary": environments.ENVIRONMENT_SUMMARY_SQL,
