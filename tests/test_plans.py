@@ -24,6 +24,11 @@ JVM_ONLY = [
     "forecast_intervals",
     "upload_validation",
     "read_executions",
+    "flaky_tests_by_environment",
+    "build_pass_rate",
+    "late_arrival_profile",
+    "duration_trend",
+    "failing_since",
 ]
 PYTHON_NODES = ("BatchEvalPython", "ArrowEvalPython", "MapInPandas", "FlatMapGroupsInPandas")
 
@@ -46,3 +51,17 @@ def test_scan_reads_only_needed_columns(spark, data_dir):
     plan = plan_of(jobs.top_flaky_tests(spark, os.path.join(data_dir, "sf0.001")))
     schema = next(line for line in plan.splitlines() if line.startswith("ReadSchema"))
     assert "cpu_usage" not in schema and "ingested_at" not in schema and "Test_CASE_ID" in schema
+
+
+@pytest.mark.parametrize("name", ["build_pass_rate", "failing_since"])
+def test_distinct_counts_need_no_expand(spark, data_dir, name):
+    plan = plan_of(getattr(jobs, name)(spark, os.path.join(data_dir, "sf0.001")))
+    assert "Expand" not in plan, name
+
+
+def test_build_filter_reaches_the_scan(spark, data_dir):
+    plan = plan_of(jobs.build_pass_rate(spark, os.path.join(data_dir, "sf0.001")))
+    pushed = next(line for line in plan.splitlines() if line.startswith("PushedFilters"))
+    schema = next(line for line in plan.splitlines() if line.startswith("ReadSchema"))
+    assert "IsNotNull(build_id)" in pushed
+    assert "cpu_usage" not in schema and "environment" not in schema and "build_id" in schema
