@@ -67,14 +67,27 @@ def _powers(bits: int) -> tuple[np.ndarray, np.ndarray]:
     return tuple(np.concatenate([np.ones(1, np.uint64), np.cumprod(np.full(n - 1, b, np.uint64))]) for b in (_BASE, _BASE_INVERSE))
 
 
-def segment_hashes(data: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
-    """64-bit hash of every ``data[start:end]``; equal bytes give equal hashes anywhere."""
+def _prefix_sums(data: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     powers, inverses = _powers(max(20, int(len(data) + 1).bit_length()))
     sums = np.zeros(len(data) + 1, np.uint64)
     np.cumsum((data.astype(np.uint64) + np.uint64(1)) * powers[:len(data)], out=sums[1:])
+    return sums, inverses
+
+
+def segment_hashes(data: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
+    """64-bit hash of every ``data[start:end]``; equal bytes give equal hashes anywhere."""
+    sums, inverses = _prefix_sums(data)
     return mix((sums[ends] - sums[starts]) * inverses[starts])
 
 
+def window_hashes(data: np.ndarray, size: int) -> np.ndarray:
+    """64-bit hash of the ``size`` bytes from every position on, as far as they fit."""
+    if len(data) < size:
+        return np.zeros(0, np.uint64)
+    sums, inverses = _prefix_sums(data)
+    return mix((sums[size:] - sums[:-size]) * inverses[:len(data) - size + 1])
+
+
 @dataclass
 class Words:
     """All words of a slice in order: byte range, row within the slice, and word count per row."""
@@ -97,22 +110,25 @@ def words(part: TextSlice) -> Words:
     return Words(starts, ends, np.repeat(np.arange(len(counts)), counts), counts)
 
 
-def word_shingles(hashes: np.ndarray, found: Words, size: int) -> tuple[np.ndarray, np.ndarray]:
-    """Hash and row of every run of ``size`` words; a shorter text gives its whole sequence as one."""
+def word_runs(hashes: np.ndarray, found: Words, size: int) -> tuple[np.ndarray, np.ndarray]:
+    """Hash of every run of ``size`` words within a text, and the index of its first word."""
     n = len(hashes)
-    if n == 0:
-        return np.zeros(0, np.uint64), np.zeros(0, np.int64)
     rolled = np.zeros(n, np.uint64)
-    for j in range(size):
+    for j in range(min(size, n)):
         rolled *= _BASE
         rolled[:n - j] += hashes[j:]
-    last_start = np.cumsum(found.counts)[found.rows] - size
-    whole = np.arange(n) <= last_start
-    shingles, rows = mix(rolled[whole]), found.rows[whole]
+    first = np.flatnonzero(np.arange(n) <= np.cumsum(found.counts)[found.rows] - size) if n else np.zeros(0, np.int64)
+    return mix(rolled[first]), first
+
+
+def word_shingles(hashes: np.ndarray, found: Words, size: int) -> tuple[np.ndarray, np.ndarray]:
+    """Hash and row of every run of ``size`` words; a shorter text gives its whole sequence as one."""
+    shingles, first = word_runs(hashes, found, size)
+    rows = found.rows[first]
     short = np.flatnonzero((found.counts > 0) & (found.counts < size))
     if len(short):
-        firsts = np.cumsum(found.counts)[short] - found.counts[short]
-        single = np.array([_sequence_hash(hashes[a:a + c]) for a, c in zip(firsts, found.counts[short])], np.uint64)
+        begin = np.cumsum(found.counts)[short] - found.counts[short]
+        single = np.array([_sequence_hash(hashes[a:a + c]) for a, c in zip(begin, found.counts[short])], np.uint64)
         shingles, rows = np.concatenate([shingles, single]), np.concatenate([rows, short])
     return shingles, rows
 

@@ -2,13 +2,22 @@
 
 from __future__ import annotations
 
+import secrets
+
 from pyspark.sql import Column, DataFrame, SparkSession, functions as F
 
 from suite_analytics.llm.decontamination import benchmark_leaks
 from suite_analytics.llm.near_duplicates import near_duplicates
+from suite_analytics.llm.page_text import extract_main_text
 from suite_analytics.llm.quality_model import score_quality, train_quality_model
+from suite_analytics.llm.quality_rules import judge_documents
+from suite_analytics.llm.repeated_sentences import remove_repeated_sentences
+from suite_analytics.llm.repeated_substrings import remove_repeated_substrings
 from suite_analytics.llm.secrets import find_secrets
 from suite_analytics.llm.source_mix import mix_sources
+from suite_analytics.llm.surrogates import replace_private_data
+
+SURROGATE_KEY_SETTING = "spark.corpus.surrogateKey"
 
 
 def _table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
@@ -51,3 +60,37 @@ def document_secrets(spark: SparkSession, tables_dir: str) -> DataFrame:
 def near_duplicate_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The group of near-equal documents that each document belongs to, on shingles of four words."""
     return near_duplicates(_table(spark, tables_dir, "documents"), shingle_words=4)
+
+
+def documents_without_repeated_sentences(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every document without the passages that an earlier one already has."""
+    return remove_repeated_sentences(_table(spark, tables_dir, "documents"))
+
+
+def rule_checked_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Rule counts of every document and whether it and its source pass."""
+    return judge_documents(_table(spark, tables_dir, "documents").select("doc_id", "source", "text")).select(
+        "doc_id", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "base_failed", "kept", "host_rate")
+
+
+def documents_with_surrogates(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every document with personal data replaced.
+
+    The key is the session setting ``spark.corpus.surrogateKey``; without one, each run draws
+    a new key, and its surrogates match those of no other run.
+    """
+    key = spark.conf.get(SURROGATE_KEY_SETTING, None) or secrets.token_hex(32)
+    return replace_private_data(_table(spark, tables_dir, "documents").select("doc_id", "text"), key)
+
+
+def page_main_text(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The main text of every page and its length."""
+    return extract_main_text(_table(spark, tables_dir, "pages")).withColumn("n_chars", F.length("text").cast("long"))
+
+
+def documents_without_repeated_substrings(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """What is left of every document without 50-byte strings of earlier ones, as a digest."""
+    cut = remove_repeated_substrings(_table(spark, tables_dir, "documents"))
+    return cut.select(
+        "doc_id", (F.octet_length("kept") + F.col("n_removed")).cast("long").alias("n_bytes"), "n_removed", "n_spans",
+        F.sha2("kept", 256).alias("kept_sha256"))
