@@ -4,11 +4,11 @@ A suffix array finds repeats by sorting all suffixes. To find those of at least
 have to be ordered through their first 50 bytes, and a radix sort from the most
 significant digit can drop every group that holds one document only. Three passes do:
 
-1. Suffixes are dealt by the 24-byte string with the smallest hash within their first 50 bytes.
+1. Suffixes are dealt by the 20-byte string with the smallest hash within their first 50 bytes.
    Neighbouring suffixes nearly always share it, so one record stands for a run of them.
 2. Runs with the same such string are ordered by all bytes they span. Equal runs repeat as a whole.
-3. Only runs that differ from others of their group, those at the edges of a repeated
-   passage, are ordered suffix by suffix through all 50 bytes.
+3. Only runs that agree with a different run on one side of that string, mostly those at the edges
+   of a repeated passage, are ordered suffix by suffix through all 50 bytes.
 
 After the last pass, equal groups are exactly the repeated 50-byte strings.
 """
@@ -24,12 +24,15 @@ from pyspark.sql import DataFrame, functions as F
 from suite_analytics.llm.arrays import segment_hashes, text_slices, window_hashes
 from suite_analytics.session import reliable
 
-FIRST_DIGIT = 24
+FIRST_DIGIT = 20
 #: Text bytes whose runs are sorted together in one task.
 BUCKET_BYTES = 8 << 20
 #: Ids of affected documents up to this number are sent to every task; more are joined by a shuffle.
 MAX_BROADCAST_IDS = 1_000_000
-_RUNS = "bucket int, digit array<int>, span array<long>, doc array<long>, first array<int>, size array<int>"
+SLICE_BYTES = 1 << 19
+_FIELDS = ("digit", "span", "left", "right", "doc", "first", "size")
+_RUNS = "bucket int, digit array<int>, span array<long>, left array<short>, right array<short>, doc array<long>, first array<int>, size array<int>"
+_HIGH = np.uint64(0xFFFFFFFF00000000)
 
 
 def _sliding_minimum(values: np.ndarray, width: int) -> np.ndarray:
@@ -41,66 +44,102 @@ def _sliding_minimum(values: np.ndarray, width: int) -> np.ndarray:
     return np.minimum(out[:len(values) - width + 1], out[width - reach:]) if reach < width else out
 
 
-def _runs(part, length: int) -> tuple[np.ndarray, ...]:
-    """Runs of suffixes with the same first digit: digit, hash of all bytes, row, first position and number."""
-    starts = np.zeros(len(part.data) + 1, np.int32)
-    lengths = np.diff(part.offsets)
-    long_enough = lengths >= length
-    np.add.at(starts, part.offsets[:-1][long_enough], 1)
-    np.add.at(starts, part.offsets[1:][long_enough] - length + 1, -1)
-    valid = np.cumsum(starts)[:max(len(part.data) - length + 1, 0)] > 0
+def _runs(part, length: int) -> list[np.ndarray]:
+    """Runs of suffixes with the same first digit: digit, hash of all bytes, hashes of the digit with what
+    is left and right of it, row, first position, and in one integer the number of suffixes and, from
+    bit 16 on, where the digit lies."""
+    valid = np.zeros(len(part.data) + 1, np.int32)
+    long_enough = np.diff(part.offsets) >= length
+    np.add.at(valid, part.offsets[:-1][long_enough], 1)
+    np.add.at(valid, part.offsets[1:][long_enough] - length + 1, -1)
+    valid = np.cumsum(valid)[:max(len(part.data) - length + 1, 0)] > 0
     if not valid.any():
-        return (np.zeros(0, np.uint64),) * 2 + (np.zeros(0, np.int64),) * 3
-    digits = _sliding_minimum(window_hashes(part.data, FIRST_DIGIT), length - FIRST_DIGIT + 1)
+        return [np.zeros(0, np.uint64)] * 4 + [np.zeros(0, np.int64)] * 3
+    # The position in the low half makes the leftmost of equal strings the smallest.
+    digits = window_hashes(part.data, FIRST_DIGIT)
+    at = (digits & _HIGH) | np.arange(len(digits), dtype=np.uint64)
+    at = (_sliding_minimum(at, length - FIRST_DIGIT + 1) & ~_HIGH).astype(np.int64)
     new = valid.copy()
-    new[1:] &= (digits[1:] != digits[:-1]) | ~valid[:-1]
+    new[1:] &= (at[1:] != at[:-1]) | ~valid[:-1]
     new[part.offsets[:-1][long_enough]] = True
     first = np.flatnonzero(new)
     # A run ends where the next begins or where its text has no more suffix of this length.
     rows = np.searchsorted(part.offsets, first, "right") - 1
     end = np.minimum(np.append(first[1:], len(valid)), part.offsets[rows + 1] - length + 1)
-    return digits[first], segment_hashes(part.data, first, end + length - 1), rows, first - part.offsets[rows], end - first
+    at, side = at[first], -(-(length - FIRST_DIGIT) // 2)
+    return [
+        digits[at], segment_hashes(part.data, first, end + length - 1),
+        segment_hashes(part.data, np.maximum(at - side, part.offsets[rows]), at + FIRST_DIGIT),
+        segment_hashes(part.data, at, np.minimum(at + FIRST_DIGIT + side, part.offsets[rows + 1])),
+        rows, first - part.offsets[rows], (end - first) | (at - first) << 16]
 
 
 def _deal_runs(length: int, buckets: int):
+    def pack(ids: np.ndarray, parts: list) -> pa.RecordBatch:
+        digit, span, left, right, row, first, size = (np.concatenate(c) for c in zip(*parts))
+        bucket = (digit % np.uint64(buckets)).astype(np.int32)
+        order = np.argsort(bucket, kind="stable")
+        bucket = bucket[order]
+        bounds = np.flatnonzero(np.concatenate([[True], bucket[1:] != bucket[:-1], [True]])) if len(bucket) else np.zeros(1, np.int64)
+        upper = lambda values, kind: (values >> np.uint64(64 - 8 * np.dtype(kind).itemsize)).astype(kind.replace("i", "u")).view(kind)
+        lists = [pa.ListArray.from_arrays(pa.array(bounds.astype(np.int32)), pa.array(values[order])) for values in (
+            upper(digit, "i4"), span.view(np.int64), upper(left, "i2"), upper(right, "i2"), ids[row], first.astype(np.int32), size.astype(np.int32))]
+        return pa.RecordBatch.from_arrays([pa.array(bucket[bounds[:-1]]), *lists], names=["bucket", *_FIELDS])
+
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             ids = batch.column("doc_id").to_numpy(zero_copy_only=False)
-            parts = [(_runs(part, length), part.first) for part in text_slices(batch.column("text"))]
-            if not parts:
-                continue
-            digit, span, row, first, size = (np.concatenate(c) for c in zip(*(r for r, _ in parts)))
-            row = row + np.repeat([at for _, at in parts], [len(r[0]) for r, _ in parts])
-            bucket = (digit % np.uint64(buckets)).astype(np.int32)
-            order = np.argsort(bucket, kind="stable")
-            bucket = bucket[order]
-            bounds = np.flatnonzero(np.concatenate([[True], bucket[1:] != bucket[:-1], [True]])) if len(bucket) else np.zeros(1, np.int64)
-            lists = [pa.ListArray.from_arrays(pa.array(bounds.astype(np.int32)), pa.array(values[order])) for values in (
-                (digit >> np.uint64(32)).astype(np.uint32).view(np.int32), span.view(np.int64), ids[row], first.astype(np.int32), size.astype(np.int32))]
-            yield pa.RecordBatch.from_arrays([pa.array(bucket[bounds[:-1]]), *lists], names=["bucket", "digit", "span", "doc", "first", "size"])
+            parts, held = [], 0
+            for part in text_slices(batch.column("text"), SLICE_BYTES):
+                found = _runs(part, length)
+                found[4] = found[4] + part.first
+                parts.append(found)
+                held += len(part.data)
+                if held >= BUCKET_BYTES:
+                    yield pack(ids, parts)
+                    parts, held = [], 0
+            if parts:
+                yield pack(ids, parts)
 
     return run
 
 
-def _sort_bucket(table: pa.Table) -> pa.Table:
-    """Second pass over one bucket: runs that repeat as a whole, and runs to be sorted further (``open``)."""
-    digit, span, doc, first, size = (
-        np.concatenate([c.flatten().to_numpy(zero_copy_only=False) for c in table.column(name).chunks] or [np.zeros(0, np.int64)])
-        for name in ("digit", "span", "doc", "first", "size"))
-    order = np.lexsort((doc, span, digit))
-    digit, span, doc = digit[order], span[order], doc[order]
-    new_digit = np.concatenate([[True], digit[1:] != digit[:-1]])[:len(digit)]
-    new_span = new_digit | np.concatenate([[True], span[1:] != span[:-1]])[:len(digit)]
-    groups, spans = np.flatnonzero(new_digit), np.flatnonzero(new_span)
-    if len(groups) == 0:
-        return pa.table({"doc_id": pa.array([], pa.int64()), "first": pa.array([], pa.int32()), "size": pa.array([], pa.int32()), "open": pa.array([], pa.bool_())})
-    group = np.cumsum(new_digit) - 1
-    repeats = doc > doc[spans][np.cumsum(new_span) - 1]
-    several = (np.minimum.reduceat(doc, groups) < np.maximum.reduceat(doc, groups)) & (np.add.reduceat(new_span.astype(np.int64), groups) > 1)
-    unsettled = ~repeats & several[group]
+def _mixed_groups(key: np.ndarray, span: np.ndarray, doc: np.ndarray) -> np.ndarray:
+    """Whether a row's key occurs in several documents and in runs that differ."""
+    order = np.lexsort((span, key))
+    key, span, doc = key[order], span[order], doc[order]
+    new_key = np.concatenate([[True], key[1:] != key[:-1]])
+    new_span = new_key | np.concatenate([[True], span[1:] != span[:-1]])
+    groups = np.flatnonzero(new_key)
+    mixed = (np.minimum.reduceat(doc, groups) < np.maximum.reduceat(doc, groups)) & (np.add.reduceat(new_span.astype(np.int64), groups) > 1)
+    out = np.zeros(len(key), bool)
+    out[order] = mixed[np.cumsum(new_key) - 1]
+    return out
+
+
+def _sort_bucket(table: pa.Table, length: int) -> pa.Table:
+    """Second pass over one bucket: runs that repeat as a whole, and runs to be sorted further (``open``).
+
+    A string of full length reaches far to the left or to the right of its first digit. So two runs
+    can only share one if they agree on one of these sides, and only strings that reach far to
+    this side are sorted further.
+    """
+    digit, span, left, right, doc, first, size = (
+        np.concatenate([c.flatten().to_numpy(zero_copy_only=False) for c in table.column(name).chunks]) for name in _FIELDS)
+    order = np.lexsort((doc, span))
+    new_span = np.concatenate([[True], span[order][1:] != span[order][:-1]])
+    repeats = np.zeros(len(doc), bool)
+    repeats[order] = doc[order] > doc[order][np.flatnonzero(new_span)][np.cumsum(new_span) - 1]
+    side = lambda values: (digit.astype(np.int64) << 16) | values.view(np.uint16)
+    on_left, on_right = (~repeats & _mixed_groups(side(v), span, doc) for v in (left, right))
+    reach = length - FIRST_DIGIT
+    at, size = size >> 16, size & 0xFFFF
+    begin = np.where(on_right & ~on_left, np.maximum(at - reach // 2, 0), 0)
+    size = np.where(on_left & ~on_right, np.minimum(size, at - -(-reach // 2) + 1), size) - begin
+    unsettled = (on_left | on_right) & (size > 0)
     chosen = repeats | unsettled
-    at = order[chosen]
-    return pa.table({"doc_id": pa.array(doc[chosen]), "first": pa.array(first[at]), "size": pa.array(size[at]), "open": pa.array(unsettled[chosen])})
+    return pa.table({
+        "doc_id": doc[chosen], "first": (first + begin)[chosen].astype(np.int32), "size": size[chosen].astype(np.int32), "open": unsettled[chosen]})
 
 
 def _single_suffixes(length: int):
@@ -153,13 +192,13 @@ def remove_repeated_substrings(docs: DataFrame, length: int = 50) -> DataFrame:
 
     ``docs`` has ``doc_id`` and ``text``; other columns are ignored. Texts are UTF-8 bytes. A byte goes if
     it is covered by a string of ``length`` bytes that also starts in a document with a smaller id.
-    ``n_spans`` counts the stretches removed. ``length`` must be over 24. Null texts are empty.
+    ``n_spans`` counts the stretches removed. ``length`` must be over 20. Null texts are empty.
     Rows without an id keep everything, and rows with the same id remove nothing from each other.
     """
     docs = docs.select(F.col("doc_id").cast("long").alias("doc_id"), F.col("text").cast("string").alias("text"))
     total = docs.agg(F.coalesce(F.sum(F.octet_length("text")), F.lit(0))).first()[0]
     dealt = docs.where("doc_id is not null").mapInArrow(_deal_runs(length, total // BUCKET_BYTES + 1), _RUNS)
-    runs = reliable(dealt.groupBy("bucket").applyInArrow(_sort_bucket, "doc_id long, first int, size int, open boolean"))
+    runs = reliable(dealt.groupBy("bucket").applyInArrow(lambda t: _sort_bucket(t, length), "doc_id long, first int, size int, open boolean"))
 
     listed = lambda rows: rows.groupBy("doc_id").agg(F.collect_list(F.struct("first", "size")).alias("runs"))
     unsettled = reliable(listed(runs.where("open")))
