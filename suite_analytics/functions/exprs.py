@@ -65,3 +65,8 @@ def round_half_up(col: Column, places: int) -> Column:
 def fmt_num(col: Column, places: int = 2) -> Column:
     """Fixed-decimal text of a number, e.g. for report messages."""
     return F.format_number(col.cast("decimal(38,9)"), places)
+
+
+def above_mean(rate: Column, mean: Column) -> Column:
+    """Whether a rate is strictly above a mean of rates, beyond the rounding of that mean."""
+    return rate - mean > 1e-9

@@ -12,7 +12,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from suite_analytics.functions.exprs import is_failed, is_passed, pass_rate
+from suite_analytics.functions.exprs import above_mean, is_failed, is_passed, pass_rate
 from suite_analytics.sources.executions import EXECUTIONS_SQL
 
 
@@ -123,7 +123,7 @@ def change_advice(runs: DataFrame, large_change: int = 500) -> DataFrame:
         "avg_lines_removed",
         "executions",
         F.when(
-            non_empty & (F.col("pass_rate_pct") > F.avg(F.when(non_empty, F.col("pass_rate_pct"))).over(everything)),
+            non_empty & above_mean(F.col("pass_rate_pct"), F.avg(F.when(non_empty, F.col("pass_rate_pct"))).over(everything)),
             "high",
         )
         .otherwise("low")
@@ -188,7 +188,7 @@ SELECT bucket_index, bucket, pass_rate_pct, avg_lines_added, avg_lines_removed,
 CHANGE_ADVICE_SQL = _BUCKETS + """, g AS (SELECT avg(lines_changed) AS mean_changed FROM runs),
 m AS (SELECT avg(pass_rate_pct) FILTER (WHERE n_rows > 0) AS mean_rate FROM t)
 SELECT bucket_index, bucket, pass_rate_pct, avg_lines_added, avg_lines_removed, executions,
-       CASE WHEN n_rows > 0 AND pass_rate_pct > mean_rate THEN 'high' ELSE 'low' END AS level,
+       CASE WHEN n_rows > 0 AND pass_rate_pct - mean_rate > 1e-9 THEN 'high' ELSE 'low' END AS level,
        coalesce(n_rows > 0 AND avg_lines_added + avg_lines_removed > mean_changed, false) AS should_split
 FROM t, g, m"""
 

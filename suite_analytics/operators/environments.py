@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from suite_analytics.functions.exprs import pass_rate, passed_count, pct
+from suite_analytics.functions.exprs import above_mean, pass_rate, passed_count, pct
 from suite_analytics.sources.executions import EXECUTIONS_SQL
 
 
@@ -42,7 +42,7 @@ def environment_ranking(runs: DataFrame) -> DataFrame:
         "avg_duration",
         "executions",
         F.row_number().over(order).cast("int").alias("rank"),
-        F.when(F.col("pass_rate_pct") > F.avg("pass_rate_pct").over(everything), "high")
+        F.when(above_mean(F.col("pass_rate_pct"), F.avg("pass_rate_pct").over(everything)), "high")
         .otherwise("low")
         .alias("level"),
     )
@@ -62,7 +62,7 @@ def environment_summary(runs: DataFrame) -> DataFrame:
             F.min_by("environment", worst_key).alias("worst_environment"),
             F.min("pass_rate_pct").alias("worst_pct"),
             F.first("mean_pct").alias("mean_pct"),
-            F.count_if(F.col("pass_rate_pct") > F.col("mean_pct")).alias("above_mean"),
+            F.count_if(above_mean(F.col("pass_rate_pct"), F.col("mean_pct"))).alias("above_mean"),
             F.count(F.lit(1)).alias("environments"),
         )
         .select(
@@ -88,12 +88,12 @@ def daily_environment_pass_rate(runs: DataFrame) -> DataFrame:
     )
 
 
-def approx_distinct_tests(runs: DataFrame, rsd: float = 0.01, exact_below: int = 2000) -> DataFrame:
+def approx_distinct_tests(runs: DataFrame, rsd: float = 0.005, exact_below: int = 2000) -> DataFrame:
     """Estimated distinct test ids per environment with HyperLogLog++, exact for small counts.
 
     ``approx_count_distinct`` keeps a fixed-size sketch per group and merges
     sketches across partitions, so its cost does not grow with the number of
-    distinct ids; with ``rsd`` = 1% the estimate is within 2% with high
+    distinct ids; with ``rsd`` = 0.5% the estimate is within 2% with high
     probability. Environments whose estimate is below ``exact_below`` (well
     above 1,000 plus the sketch error) are counted exactly instead, over their
     rows only: distinct (environment, test) pairs of those environments, a
@@ -130,7 +130,7 @@ ENVIRONMENT_STATS_SQL = _ENV + "\nSELECT * FROM e"
 ENVIRONMENT_RANKING_SQL = _ENV + """
 SELECT environment, pass_rate_pct, avg_duration, executions,
        CAST(row_number() OVER (ORDER BY pass_rate_pct DESC, environment) AS INTEGER) AS rank,
-       CASE WHEN pass_rate_pct > avg(pass_rate_pct) OVER () THEN 'high' ELSE 'low' END AS level
+       CASE WHEN pass_rate_pct - avg(pass_rate_pct) OVER () > 1e-9 THEN 'high' ELSE 'low' END AS level
 FROM e"""
 
 ENVIRONMENT_SUMMARY_SQL = _ENV + """, m AS (SELECT avg(pass_rate_pct) AS mean_pct FROM e)
@@ -138,7 +138,7 @@ SELECT (SELECT environment FROM e ORDER BY pass_rate_pct DESC, environment LIMIT
        max(pass_rate_pct) AS best_pct,
        (SELECT environment FROM e ORDER BY pass_rate_pct ASC, environment LIMIT 1) AS worst_environment,
        min(pass_rate_pct) AS worst_pct, max(pass_rate_pct) - min(pass_rate_pct) AS spread,
-       any_value(mean_pct) AS mean_pct, count(*) FILTER (WHERE pass_rate_pct > mean_pct) AS above_mean,
+       any_value(mean_pct) AS mean_pct, count(*) FILTER (WHERE pass_rate_pct - mean_pct > 1e-9) AS above_mean,
        count(*) AS environments
 FROM e, m"""
 

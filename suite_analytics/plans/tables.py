@@ -29,6 +29,11 @@ def exists(spark: SparkSession, path: str) -> bool:
     return bool(fs.exists(jpath))
 
 
+def is_file(spark: SparkSession, path: str) -> bool:
+    fs, jpath = _fs(spark, path)
+    return bool(fs.exists(jpath)) and fs.getFileStatus(jpath).isFile()
+
+
 def new_attempt() -> str:
     """A fresh attempt id (starts with a letter, so it is read as text)."""
     return "a" + uuid.uuid4().hex

@@ -4,12 +4,10 @@ Rows arrive in ``ingested_at`` order, some runs 20 days after they happened, and
 a redelivered execution repeats its row exactly (same ``ingested_at``). The
 streams therefore:
 
-* read new Parquet files of the store with a file source (``maxFilesPerTrigger``
+* read new Parquet files of the store with a file source (``maxBytesPerTrigger``
   bounds a micro-batch);
-* drop redeliveries with a watermark on ``ingested_at`` and ``dropDuplicates`` on
-  (execution_id, ingested_at), so the dedup state only holds the ids of the
-  last ``dedup_delay`` (default 7 days) of arrivals and a copy counts once even
-  in another batch;
+* drop redeliveries by execution id without a watermark, so a copy counts once and
+  no late row is lost;
 * aggregate by run date, test or environment *without* a watermark on the run
   time, so a run arriving 20 days late still lands in its own day; this state
   has one row per key (days, tests, environments), the size of the result;
@@ -38,37 +36,35 @@ STORE_SCHEMA = (
 )
 
 
-def split_source(source: str) -> tuple[str, str | None]:
+def split_source(spark: SparkSession, source: str) -> tuple[str, str | None]:
     """A stream source is a folder; a single file becomes its folder plus a name filter."""
-    if source.endswith(".parquet"):
+    if tables.is_file(spark, source):
         folder, _, name = source.rstrip("/").rpartition("/")
         return folder, name
     return source, None
 
 
-def parquet_stream(spark: SparkSession, source: str, schema: str, files_per_batch: int = 1) -> DataFrame:
-    """Streaming read of the Parquet files under ``source`` (a folder, or one file of a folder)."""
-    folder, name = split_source(source)
-    reader = spark.readStream.schema(schema).option("maxFilesPerTrigger", files_per_batch)
+def parquet_stream(spark: SparkSession, source: str, schema: str, bytes_per_batch: int = 16 << 30) -> DataFrame:
+    """Streaming read of the Parquet files under ``source`` (a table's folder, or one file of a folder)."""
+    folder, name = split_source(spark, source)
+    reader = spark.readStream.schema(schema).option("maxBytesPerTrigger", bytes_per_batch)
     if name is not None:
         reader = reader.option("pathGlobFilter", name)
     return reader.parquet(folder)
 
 
-def execution_stream(spark: SparkSession, source: str, files_per_batch: int = 1) -> DataFrame:
+def execution_stream(spark: SparkSession, source: str, bytes_per_batch: int = 16 << 30) -> DataFrame:
     """Streaming read of the Parquet files of the execution store under ``source``."""
-    return parquet_stream(spark, source, STORE_SCHEMA, files_per_batch)
+    return parquet_stream(spark, source, STORE_SCHEMA, bytes_per_batch)
 
 
-def unique_executions(stream: DataFrame, dedup_delay: str = "7 days") -> DataFrame:
-    """Drop redelivered rows; state is bounded by the watermark on arrival time.
+def unique_executions(stream: DataFrame) -> DataFrame:
+    """Drop redelivered rows, however late they or their originals arrive.
 
-    A copy carries the same ``ingested_at`` as its original, so it is recognised
-    however far apart the two are delivered, as long as files reach the stream no
-    more than ``dedup_delay`` behind the newest arrival (the watermark). Run
-    lateness (``timestamp`` vs ``ingested_at``) is unlimited.
+    There is no watermark, so no row is ever too late. The state is the set of all execution ids,
+    spread over the shuffle partitions; on a large store keep it on disk with the RocksDB state store.
     """
-    return stream.withWatermark("ingested_at", dedup_delay).dropDuplicates(["execution_id", "ingested_at"])
+    return stream.dropDuplicates(["execution_id"])
 
 
 def keyed_upsert(spark: SparkSession, root: str, keys: list[str], schema: str) -> Callable[[DataFrame, int], None]:

@@ -26,11 +26,11 @@ def stream_uploads(
     upload_lines: DataFrame,
     target: str,
     checkpoint: str,
-    files_per_batch: int = 1,
+    bytes_per_batch: int = 16 << 30,
     available_now: bool = True,
 ) -> StreamingQuery:
     """Start the ingest stream; ``plans.upserts.read_merged(spark, target)`` reads the table."""
-    arriving = parquet_stream(spark, uploads_source, UPLOADS_SCHEMA, files_per_batch)
+    arriving = parquet_stream(spark, uploads_source, UPLOADS_SCHEMA, bytes_per_batch)
 
     def merge(batch: DataFrame, epoch: int) -> None:
         upserts.merge_uploads(spark, upload_lines, batch, target, epoch)
