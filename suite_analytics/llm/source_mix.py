@@ -103,7 +103,8 @@ def mix_sources(
         .select("source_no", "source", "block", "doc_id", "place", "size", F.col("from").alias("at"),
                 (F.col("from") - F.col("begin")).alias("first_word"),
                 (F.least("end", (F.col("block") + 1) * block_words) - F.col("from")).alias("n_words")))
-    mixed = pieces.join(_ranked_slots(sources), ["source_no", "block"])
+    # Slots grow with the corpus, but Spark estimates them by the few sources they are made from.
+    mixed = pieces.join(_ranked_slots(sources).hint("merge"), ["source_no", "block"])
 
     taken = mixed.groupBy("source_no", "place", "size").agg(F.sum("n_words").alias("taken"))
     documents = placed.join(taken, ["source_no", "place", "size"], "left").select(
@@ -128,4 +129,4 @@ def _ranked_slots(sources: DataFrame) -> DataFrame:
     counts = slots.groupBy("source_no", "stretch").agg(F.count("*").alias("n")).select(
         "source_no", "stretch", (F.sum("n").over(earlier) - F.col("n")).alias("before"))
     rank = F.row_number().over(Window.partitionBy("source_no", "stretch").orderBy("slot")) - 1
-    return slots.join(counts, ["source_no", "stretch"]).select("source_no", "slot", (F.col("before") + rank).alias("block"))
+    return slots.hint("merge").join(counts, ["source_no", "stretch"]).select("source_no", "slot", (F.col("before") + rank).alias("block"))
