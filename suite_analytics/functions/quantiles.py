@@ -4,8 +4,10 @@ Spark's ``percentile`` is exact but gathers every distinct value of the column
 into a single task, which does not survive a table of billions of rows. Here we
 narrow a value range around the wanted ranks with ``percentile_approx`` (a
 distributed, mergeable sketch) and exact counts, a few full scans in all, until
-the range holds few enough rows to read them directly. Only counts, a handful
-of bracket values and the final small range ever reach the driver.
+the range holds few enough rows to read them directly. Each pass settles the ranks
+that fall on the two ends of the range by their counts, so any number of ties is
+passed in one step. Only counts, a handful of bracket values and the final small
+range ever reach the driver.
 """
 
 from __future__ import annotations
@@ -28,38 +30,37 @@ def order_statistics(df: DataFrame, col: str, ranks: list[int], count: int | Non
     it, which saves a full pass.
     """
     c = F.col(col)
-    lo = hi = None
+    inside = c.isNotNull()
     below = 0
-    in_range = c.isNotNull()
-    m = df.where(in_range).count() if count is None else count
-    kmin, kmax = min(ranks), max(ranks)
-    if kmin < 0 or kmax >= m:
+    m = df.where(inside).count() if count is None else count
+    if min(ranks) < 0 or max(ranks) >= m:
         raise ValueError(f"ranks {ranks} outside 0..{m - 1}")
+    found: dict[int, float] = {}
+    wanted = set(ranks)
     slack_factor = 4
-    for _ in range(64):
+    while wanted:
         if m <= FINAL_ROWS:
-            values = sorted(r[0] for r in df.where(in_range).select(col).collect())
-            return [values[k - below] for k in ranks]
+            values = sorted(r[0] for r in df.where(inside).select(col).collect())
+            found |= {k: values[k - below] for k in wanted}
+            break
         slack = slack_factor * (m // ACCURACY + 1)
-        r1 = max(0, kmin - below - slack) / (m - 1)
-        r2 = min(m - 1, kmax - below + slack) / (m - 1)
-        a, b = df.where(in_range).agg(F.percentile_approx(col, [r1, r2], ACCURACY)).first()[0]
-        n_below, n_in = df.where(in_range).agg(
-            F.count_if(c < a), F.count_if((c >= a) & (c <= b))
+        r1 = max(0, min(wanted) - below - slack) / (m - 1)
+        r2 = min(m - 1, max(wanted) - below + slack) / (m - 1)
+        a, b = df.where(inside).agg(F.percentile_approx(col, [r1, r2], ACCURACY)).first()[0]
+        n_below, n_a, n_in, n_b = df.where(inside).agg(
+            F.count_if(c < a), F.count_if(c == a), F.count_if((c >= a) & (c <= b)), F.count_if(c == b)
         ).first()
-        covers = below + n_below <= kmin and below + n_below + n_in > kmax
-        if covers and a == b:
-            return [float(a)] * len(ranks)
-        if covers and n_in < m:
-            below += n_below
-            lo, hi = a, b
-            in_range = c.isNotNull() & (c >= lo) & (c <= hi)
-            m = n_in
-        else:
+        first, end = below + n_below, below + n_below + n_in
+        if first > min(wanted) or end <= max(wanted):
+            if slack > m:
+                raise RuntimeError(f"{col} changed while it was read")
             slack_factor *= 8
-    # Many ties defeat narrowing; fall back to Spark's exact percentile on the range.
-    pcts = [(k - below) / (m - 1) if m > 1 else 0.0 for k in ranks]
-    return list(df.where(in_range).agg(F.percentile(col, pcts)).first()[0])
+            continue
+        found |= {k: a for k in wanted if k < first + n_a} | {k: b for k in wanted if k >= end - n_b}
+        wanted -= found.keys()
+        inside = c.isNotNull() & (c > a) & (c < b)
+        below, m = first + n_a, n_in - n_a - n_b
+    return [float(found[k]) for k in ranks]
 
 
 def exact_quantile(df: DataFrame, col: str, q: float) -> float | None:

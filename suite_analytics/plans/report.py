@@ -34,6 +34,34 @@ SECTIONS = (
 )
 
 
+# How to read each written table.
+TABLE_NOTES = {
+    "status_distribution": "Executions per status.",
+    "duration_extremes": "The tests with the longest and the shortest mean duration.",
+    "trend_line": "Pass rate per day beside the fitted straight line.",
+    "extreme_days": "The days with the highest and the lowest pass rate.",
+    "anomaly_points": "Every execution with its anomaly score; a higher score is more unusual.",
+    "top_anomalous_tests": "The tests with the most anomalous executions and their mean measures.",
+    "top_flaky_tests": "The tests whose outcome changes most; 0 is stable.",
+    "environment_stats": "Pass rate and duration per environment.",
+    "environment_ranking": "Environments by pass rate; high is above their mean.",
+    "change_impact": "Pass rate and mean lines added and removed per range of changed lines.",
+    "change_advice": "Each range of changed lines against the mean pass rate of all ranges.",
+    "forecast_intervals": "Forecast pass rate per coming day with its 95% interval.",
+    "forecast_outlook": "The forecast against the last observed day.",
+    "insights": "Key findings of all sections in reading order.",
+    "recommendations": "Actions whose figure crossed its threshold, in reading order.",
+}
+
+
+@dataclass(frozen=True)
+class ActionLimits:
+    """Limits of actions that no report profile sets."""
+
+    spread_pct: float = 5.0
+    environment_share_pct: float = 50.0
+
+
 @dataclass
 class ReportInputs:
     """Shared inputs of all sections: prepared runs, daily series and flagged runs."""
@@ -43,6 +71,7 @@ class ReportInputs:
     flagged: DataFrame
     params: ReportParams
     summaries: dict[str, DataFrame] = field(default_factory=dict)
+    limits: ActionLimits = ActionLimits()
 
 
 def prepare_inputs(runs: DataFrame, params: ReportParams = ReportParams()) -> ReportInputs:
@@ -216,27 +245,30 @@ def report_insights(inp: ReportInputs) -> DataFrame:
 def report_recommendations(inp: ReportInputs) -> DataFrame:
     """Actions per section, each triggered by a figure crossing its threshold."""
     s = _summaries(inp)
-    p = inp.params
+    p, limits = inp.params, inp.limits
     c = F.col
+    below_target = lambda figure: c(figure) < F.lit(float(p.min_pass_rate_pct))
     parts = [
         _section(s["overall"], 1, [
             _msg("Raise the pass rate from %s%% to the %s%% target.", _num(c("pass_rate_pct")), _num(c("target_pct")),
                  when=~c("meets_target")),
-            _msg("Investigate runs slower than %s s.", _num(c("slow_duration"))),
-            _msg("Alert when the pass rate drops below %s%%.", _num(c("alert_below_pct"))),
+            _msg("Investigate runs slower than %s s.", _num(c("slow_duration")), when=c("max_duration") > c("slow_duration")),
+            _msg("Alert when the pass rate drops below %s%%.", _num(c("alert_below_pct")), when=~c("meets_target")),
         ]),
         _section(s["trend"], 2, [
             _msg("Find the cause of the declining pass rate (%s points per year).", _num(c("annual_change")),
-                 when=c("direction") == "declining"),
-            _msg("Aim for a daily pass rate of %s%%.", _num(c("target_pct"))),
-            _msg("Review days below %s%%.", _num(c("review_below_pct"))),
-            _msg("Alert on days below %s%%.", _num(c("alert_below_pct"))),
+                 when=F.round("annual_change", 2) < 0),
+            _msg("Aim for a daily pass rate of %s%%.", _num(c("target_pct")), when=below_target("mean_pct")),
+            _msg("Review days below %s%%.", _num(c("review_below_pct")), when=below_target("worst_pct")),
+            _msg("Alert on days below %s%%.", _num(c("alert_below_pct")), when=c("worst_pct") < c("alert_below_pct")),
         ]),
         _section(s["anomalies"], 3, [
             _msg("Review the %s anomalous executions.", c("anomalies"), when=c("anomalies") > 0),
-            _msg("Check resources in %s, where %s%% of anomalies ran.", c("environment"), _num(c("share_pct"))),
-            _msg("Alert on runs longer than %s s.", _num(c("duration_limit"))),
-            _msg("Alert on CPU above %s%%.", _num(c("cpu_limit"))),
+            _msg("Check resources in %s, where %s%% of anomalies ran.", c("environment"), _num(c("share_pct")),
+                 when=c("share_pct") > limits.environment_share_pct),
+            _msg("Alert on runs longer than %s s.", _num(c("duration_limit")),
+                 when=c("anomaly_max_duration") > c("duration_limit")),
+            _msg("Alert on CPU above %s%%.", _num(c("cpu_limit")), when=c("anomaly_max_cpu") > c("cpu_limit")),
         ]),
         _section(s["flakiness"], 4, [
             _msg("Quarantine %s, the flakiest test (score %s).", c("flakiest_test"), _num(c("max_flakiness"), 3),
@@ -246,21 +278,25 @@ def report_recommendations(inp: ReportInputs) -> DataFrame:
                  _num(c("share_pct")), when=c("top_tests") > 0),
         ]),
         _section(s["environments"], 5, [
-            _msg("Investigate %s, the weakest environment at %s%%.", c("worst_environment"), _num(c("worst_pct"))),
+            _msg("Investigate %s, the weakest environment at %s%%.", c("worst_environment"), _num(c("worst_pct")),
+                 when=below_target("worst_pct")),
             _msg("Align environments: the pass rate spread is %s points.", _num(c("spread")),
-                 when=c("spread") > 5),
-            _msg("Alert when an environment falls below %s%%.", _num(c("mean_pct"))),
+                 when=c("spread") > limits.spread_pct),
+            _msg("Alert when an environment falls below %s%%.", _num(c("mean_pct")), when=c("spread") > limits.spread_pct),
         ]),
         _section(s["changes"], 6, [
             _msg("Split large changes: they pass %s%% against %s%% for small ones.", _num(c("large_pct")),
                  _num(c("small_pct")), when=c("large_is_worse")),
-            _msg("Review changes in bucket %s, the weakest at %s%%.", c("worst_bucket"), _num(c("worst_pct"))),
-            _msg("Add review for changes above %s lines.", F.lit(p.large_change)),
+            _msg("Review changes in bucket %s, the weakest at %s%%.", c("worst_bucket"), _num(c("worst_pct")),
+                 when=below_target("worst_pct")),
+            _msg("Add review for changes above %s lines.", F.lit(p.large_change), when=c("large_is_worse")),
         ]),
         _section(s["forecast"], 7, [
-            _msg("Set a pass-rate goal of %s%%.", _num(c("goal_pct"))),
-            _msg("Prepare a contingency plan for a pass rate of %s%%.", _num(c("contingency_pct"))),
-            _msg("Act now: the forecast trend is negative.", F.lit(1), when=c("direction") == "negative"),
+            _msg("Set a pass-rate goal of %s%%.", _num(c("goal_pct")), when=below_target("final_pct")),
+            _msg("Prepare a contingency plan for a pass rate of %s%%.", _num(c("contingency_pct")),
+                 when=below_target("worst_case_pct")),
+            _msg("Act now: the forecast trend is negative.", F.lit(1),
+                 when=(c("direction") == "negative") & below_target("worst_case_pct")),
         ]),
     ]
     out = parts[0]
@@ -341,7 +377,7 @@ def write_report(spark: SparkSession, inp: ReportInputs, folder: str) -> DataFra
     ``folder`` must be new: each table goes to its own subfolder and nothing is
     overwritten. Returns the manifest,
     also written, with one row per table: section_index, section, table_name,
-    row_count.
+    row_count and note, which says how to read the table.
     """
     written = dict(section_tables(inp))
     written["insights"] = (0, report_insights(inp))
@@ -354,9 +390,9 @@ def write_report(spark: SparkSession, inp: ReportInputs, folder: str) -> DataFra
 
     counts = _concurrently({name: (lambda n=name, d=df: write(n, d)) for name, (_, df) in written.items()})
     rows = [
-        (index, SECTIONS[index - 1] if index else "all sections", name, counts[name])
+        (index, SECTIONS[index - 1] if index else "all sections", name, counts[name], TABLE_NOTES[name])
         for name, (index, _) in written.items()
     ]
-    manifest = spark.createDataFrame(rows, "section_index int, section string, table_name string, row_count bigint")
+    manifest = spark.createDataFrame(rows, "section_index int, section string, table_name string, row_count bigint, note string")
     manifest.write.mode("errorifexists").parquet(f"{folder.rstrip('/')}/_manifest")
     return spark.read.parquet(f"{folder.rstrip('/')}/_manifest")

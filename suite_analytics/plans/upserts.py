@@ -50,28 +50,47 @@ def merge_uploads(
 
     The table is append-only: batch N adds one part holding the rows of files
     not yet in the table, each from its first accepted upload in the batch (by
-    received_at, then upload_id). A file already present keeps its rows, so
-    resent files and later uploads of it change nothing, and the existing table
-    is read only for its file names, never rewritten. Parts are written as
-    attempts; a rerun of a committed batch returns the table unchanged.
+    received_at, then upload_id). The verdict on every upload is recorded beside
+    the table, so an upload is applied once, whatever batch it comes in, and a file
+    whose first accepted upload had no data lines stays empty. The rows already in
+    the table are never read or rewritten. Parts are written as attempts; a rerun of
+    a committed batch returns the table unchanged.
     """
-    if batch in tables.committed_attempts(spark, target):
+    committed = tables.committed_attempts(spark, target)
+    if batch in committed:
         return read_merged(spark, target)
-    present = read_merged(spark, target).select("file_name").distinct()
-    lines = upload_lines.join(uploads.select("upload_id"), "upload_id", "left_semi")
-    rows = up.accepted_executions(lines)
-    accepted = rows.select("upload_id").distinct()
+    applied = _applied_uploads(spark, target, committed)
+    fresh = uploads.join(applied, "upload_id", "left_anti")
+    typed, verdict = up.parsed_uploads(upload_lines.join(fresh, "upload_id", "left_semi"))
+    attempt = tables.new_attempt()
+    record = f"{_record_root(target)}/batch={batch}/attempt={attempt}"
+    fresh.join(verdict.select("upload_id", "accepted"), "upload_id", "left").select(
+        "upload_id", "file_name", "received_at", F.coalesce("accepted", F.lit(False)).alias("accepted")
+    ).write.mode("errorifexists").parquet(record)
     first = (
-        uploads.join(accepted, "upload_id", "left_semi")
+        spark.read.parquet(record)
+        .where("accepted")
         .groupBy("file_name")
         .agg(F.min_by("upload_id", F.struct("received_at", "upload_id")).alias("upload_id"))
-        .join(present, "file_name", "left_anti")
+        .join(applied.where("accepted").select("file_name").distinct(), "file_name", "left_anti")
     )
-    incoming = rows.join(first, "upload_id", "inner")
-    tables.write_version(incoming.select(*[c.split()[0] for c in MERGED_SCHEMA.split(", ")]), target, batch)
+    incoming = up.executions_of(typed).join(first, "upload_id")
+    tables.write_version(incoming.select(*[c.split()[0] for c in MERGED_SCHEMA.split(", ")]), target, batch, attempt)
     return read_merged(spark, target)
 
 
+def _record_root(target: str) -> str:
+    return f"{target.rstrip('/')}/uploads"
+
+
+def _applied_uploads(spark: SparkSession, target: str, committed: dict[int, str]) -> DataFrame:
+    """upload_id, file_name and accepted of every upload in a committed batch."""
+    schema = "upload_id bigint, file_name string, accepted boolean"
+    if not committed:
+        return spark.createDataFrame([], schema)
+    return spark.read.schema(schema).parquet(*[f"{_record_root(target)}/batch={n}/attempt={a}" for n, a in committed.items()])
+
+
 def read_merged(spark: SparkSession, target: str) -> DataFrame:
     """The merged executions table: every committed part."""
     return tables.read_parts(spark, target, MERGED_SCHEMA)
@@ -80,13 +99,14 @@ def read_merged(spark: SparkSession, target: str) -> DataFrame:
 def merge_uploads_in_order(
     spark: SparkSession, upload_lines: DataFrame, uploads: DataFrame, target: str, batch_days: int = 7
 ) -> DataFrame:
-    """Apply all uploads in received_at order, in windows of ``batch_days`` days.
+    """Apply the uploads not yet applied in received_at order, in windows of ``batch_days`` days.
 
     Only the window boundaries (one row per window) reach the driver.
     """
-    windows = _windows(uploads, "received_at", batch_days)
+    committed = tables.committed_attempts(spark, target)
+    waiting = uploads.join(_applied_uploads(spark, target, committed), "upload_id", "left_anti")
     result = read_merged(spark, target)
-    for number, (start, end) in enumerate(windows, start=1):
+    for number, (start, end) in enumerate(_windows(waiting, "received_at", batch_days), start=max(committed, default=0) + 1):
         part = uploads.where((F.col("received_at") >= F.lit(start)) & (F.col("received_at") < F.lit(end)))
         result = merge_uploads(spark, upload_lines, part, target, number)
     return result
@@ -131,13 +151,8 @@ def _apply_counts(
         # A copy repeats ingested_at, so only ids of the days this batch covers can
         # match; partition pruning reads just those folders of committed batches.
         days = batch_rows.agg(F.min(ingest_date).alias("lo"), F.max(ingest_date).alias("hi")).first()
-        done = [f"{n}:{a}" for n, a in committed.items()]
-        seen = (
-            spark.read.schema("execution_id bigint, batch int, attempt string, ingest_date date")
-            .parquet(ids_root)
-            .where(F.concat_ws(":", F.col("batch").cast("string"), F.col("attempt")).isin(done))
-            .where(F.col("ingest_date").between(F.lit(days["lo"]), F.lit(days["hi"])))
-            .select("execution_id", "ingest_date")
+        seen = _counted_ids(spark, ids_root, committed).where(
+            F.col("ingest_date").between(F.lit(days["lo"]), F.lit(days["hi"]))
         )
         new_ids = batch_ids.join(seen, ["execution_id", "ingest_date"], "left_anti")
     else:
@@ -166,6 +181,17 @@ def _apply_counts(
     return tables.read_version(spark, target, batch, schema)
 
 
+def _counted_ids(spark: SparkSession, ids_root: str, committed: dict[int, str]) -> DataFrame:
+    """execution_id and ingest_date of every execution counted by a committed batch."""
+    done = [f"{n}:{a}" for n, a in committed.items()]
+    return (
+        spark.read.schema("execution_id bigint, batch int, attempt string, ingest_date date")
+        .parquet(ids_root)
+        .where(F.concat_ws(":", F.col("batch").cast("string"), F.col("attempt")).isin(done))
+        .select("execution_id", "ingest_date")
+    )
+
+
 def upsert_daily_counts(spark: SparkSession, batch_rows: DataFrame, root: str, batch: int) -> DataFrame:
     """Merge one batch of store rows (timestamp, status, execution_id) into the per-day table."""
     rows = batch_rows.select(
@@ -207,9 +233,20 @@ def replay_store(
     apply: Callable[[SparkSession, DataFrame, str, int], DataFrame],
     batch_days: int = 7,
 ) -> DataFrame:
-    """Feed the store to ``apply`` in ingested_at windows of ``batch_days`` days, in order."""
-    result = None
-    for number, (start, end) in enumerate(_windows(store, "ingested_at", batch_days), start=1):
+    """Feed the executions not yet counted to ``apply`` in ingested_at windows of ``batch_days`` days, in order.
+
+    What is new is decided by execution id, so rows that arrive late in a window already
+    applied are counted by the next call.
+    """
+    committed = tables.committed_attempts(spark, f"{root.rstrip('/')}/table")
+    last = max(committed, default=0)
+    waiting = store.select("execution_id", "ingested_at", F.to_date("ingested_at").alias("ingest_date"))
+    if committed:
+        waiting = waiting.join(_counted_ids(spark, f"{root.rstrip('/')}/ids", committed), ["execution_id", "ingest_date"], "left_anti")
+    windows = _windows(waiting, "ingested_at", batch_days)
+    if not windows:
+        return apply(spark, store.limit(0), root, max(last, 1))
+    for number, (start, end) in enumerate(windows, start=last + 1):
         part = store.where((F.col("ingested_at") >= F.lit(start)) & (F.col("ingested_at") < F.lit(end)))
         result = apply(spark, part, root, number)
     return result

@@ -10,6 +10,7 @@ from suite_analytics.operators import flakiness, trend
 from suite_analytics.plans import upserts
 from suite_analytics.sources.executions import prepare_executions
 from suite_analytics.streaming import executions as streams
+from suite_analytics.sources.uploads import REQUIRED
 from tests.helpers import STORE_DDL
 
 BASE = dt.datetime(2024, 3, 1, 9)
@@ -65,3 +66,29 @@ def test_stream_restart_counts_once(spark, scratch):
     assert got.agg(F.sum("executions")).first()[0] == 30
     want = trend.daily_counts(prepare_executions(spark.createDataFrame(rows, STORE_DDL)))
     assert sorted(got.select("run_date", "executions", "passed").collect()) == sorted(want.collect())
+
+
+def test_rows_added_to_an_applied_window_are_counted(spark, scratch):
+    rows = store_rows()
+    root = f"{scratch}/daily"
+    some = spark.createDataFrame([r for r in rows if r[0] % 4], STORE_DDL)
+    upserts.replay_store(spark, some, root, upserts.upsert_daily_counts, batch_days=3)
+    store = spark.createDataFrame(rows, STORE_DDL)
+    counts = upserts.replay_store(spark, store, root, upserts.upsert_daily_counts, batch_days=3)
+    assert sorted(counts.collect()) == sorted(trend.daily_counts(prepare_executions(store)).collect())
+
+
+def test_uploads_added_to_an_applied_window_are_merged(spark, scratch):
+    """Made-up uploads: file b is accepted first without data lines, so its later upload adds nothing."""
+    header = ",".join(REQUIRED)
+    line = "2024-03-01 09:00:00,Passed,1,2,3,4,t,dev,5,6"
+    lines = spark.createDataFrame(
+        [(i, 0, header) for i in (1, 2, 3, 4)] + [(i, 1, line) for i in (1, 3, 4)], "upload_id long, line_no int, line string")
+    uploads = spark.createDataFrame(
+        [(1, "a", BASE), (2, "b", BASE), (3, "b", BASE + dt.timedelta(hours=1)), (4, "c", BASE + dt.timedelta(minutes=1))],
+        "upload_id long, file_name string, received_at timestamp")
+    target = f"{scratch}/merged"
+    upserts.merge_uploads_in_order(spark, lines, uploads.where("upload_id < 3"), target)
+    for _ in range(2):
+        merged = upserts.merge_uploads_in_order(spark, lines, uploads, target)
+        assert sorted((r.file_name, r.upload_id) for r in merged.collect()) == [("a", 1), ("c", 4)]

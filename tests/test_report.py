@@ -5,6 +5,7 @@ from __future__ import annotations
 import os
 
 import pytest
+from pyspark.sql import functions as F
 
 from suite_analytics.plans import jobs, report
 from suite_analytics.sources import settings
@@ -68,3 +69,22 @@ def test_report_by_profile_equals_each_profile_alone(spark, data_dir):
     )
     assert got == expected
     assert {row[0] for row in got} == {name for name, _ in settings.valid_profiles(table)}
+
+
+def test_actions_need_a_crossed_threshold(spark):
+    """Made-up suites: one passes every run with equal measures, one fails large changes in one environment."""
+    def actions(bad: bool) -> list[str]:
+        rows = spark.range(400).select(
+            F.col("id").alias("execution_id"), F.expr("date_add(date'2024-03-01', cast(id div 20 as int))").alias("run_date"),
+            F.expr(f"if({bad} and id % 4 = 0, 'Failed', 'Passed')").alias("status"),
+            F.expr("concat('t', id % 5)").alias("test_case_id"), F.expr("if(id % 4 = 0, 'dev', 'prod')").alias("environment"),
+            F.expr(f"if({bad} and id = 8, 900D, 10D)").alias("duration"),
+            *[F.lit(5.0).alias(c) for c in ("cpu_usage", "memory_usage", "response_time")],
+            F.expr("if(id % 4 = 0, 900L, 2L)").alias("lines_added"), F.lit(0).cast("long").alias("lines_removed"),
+            F.expr("if(id % 4 = 0, 900L, 2L)").alias("lines_changed"))
+        return [r.message for r in report.report_recommendations(report.prepare_inputs(rows)).collect()]
+
+    assert actions(False) == []
+    found = " ".join(actions(True))
+    for start in ("Raise the pass rate", "Investigate runs slower", "Aim for", "Fix the", "Align environments", "Split large", "Set a pass-rate goal"):
+        assert start in found, start
