@@ -64,8 +64,8 @@ def benchmark_leaks(docs: DataFrame, benchmark: DataFrame, shingle_words: int =
         .select("item_id", "words", F.size("words").alias("n_words"), F.explode(F.array(_shingles("words", shingle_words))).alias("shingles"))
         .withColumn("print", _simhash("shingles")))
     anchors = _anchors(items, shingle_words, similarity)
-    if anchors.count() <= MAX_BROADCAST_ANCHORS:
-        anchors = F.broadcast(anchors)
+    few = anchors.count() <= MAX_BROADCAST_ANCHORS
+    anchors = F.broadcast(anchors) if few else anchors.hint("merge")
 
     begin = F.expr("greatest(least(position - offset, size(split(normal, ' ')) - n_words), 0)")
     windows = (
@@ -78,11 +78,14 @@ def benchmark_leaks(docs: DataFrame, benchmark: DataFrame, shingle_words: int =
 
     block = lambda value: F.expr(f"cast(shiftrightunsigned({value}, 8 * block) & 255 as int)")
     blocks = F.explode(F.sequence(F.lit(0), F.lit(7)))
-    index = items.withColumn("block", blocks).withColumn("near", F.explode(_near_block_values())) \
-        .select("n_words", "block", block("print").bitwiseXOR(F.col("near")).alias("value"), "item_id", F.col("print").alias("item_print"), F.col("shingles").alias("item_shingles"))
+    index = items.select("n_words", F.col("print").alias("item_print")).distinct() \
+        .withColumn("block", blocks).withColumn("near", F.explode(_near_block_values())) \
+        .select("n_words", "block", block("item_print").bitwiseXOR(F.col("near")).alias("value"), "item_print")
+    prints = items.select("n_words", F.col("print").alias("item_print"), "item_id", F.col("shingles").alias("item_shingles"))
     found = (
-        windows.withColumn("block", blocks).withColumn("value", block("print")).join(index, ["n_words", "block", "value"])
+        windows.withColumn("block", blocks).withColumn("value", block("print")).join(index if few else index.hint("merge"), ["n_words", "block", "value"])
         .where(F.bit_count(F.col("print").bitwiseXOR(F.col("item_print"))) <= RADIUS)
+        .drop("block", "value").distinct().join(prints, ["n_words", "item_print"])
         .withColumn("common", F.array_intersect("shingles", "item_shingles")))
     common = _weight("common")
     exact = common / (_weight("shingles") + _weight("item_shingles") - common)
