@@ -11,6 +11,9 @@ significant digit can drop every group that holds one document only. Three passe
    of a repeated passage, are ordered suffix by suffix through all 50 bytes.
 
 After the last pass, equal groups are exactly the repeated 50-byte strings.
+
+A passage that very many documents share makes a few first digits very frequent. These are counted
+beforehand, and their runs are compared by grouping and joining instead of in one task.
 """
 
 from __future__ import annotations
@@ -27,6 +30,11 @@ from suite_analytics.session import reliable
 FIRST_DIGIT = 20
 #: Text bytes whose runs are sorted together in one task.
 BUCKET_BYTES = 8 << 20
+#: First digits with more runs than this are frequent. In over 800 GB of text, it is one run in 2 MB instead,
+#: so there are never more than two million frequent digits.
+FREQUENT_RUNS = 400_000
+#: A digit is not counted where it has at most this many runs in ``BUCKET_BYTES`` of text.
+RARE_RUNS = 4
 #: Ids of affected documents up to this number are sent to every task; more are joined by a shuffle.
 MAX_BROADCAST_IDS = 1_000_000
 SLICE_BYTES = 1 << 19
@@ -44,17 +52,15 @@ def _sliding_minimum(values: np.ndarray, width: int) -> np.ndarray:
     return np.minimum(out[:len(values) - width + 1], out[width - reach:]) if reach < width else out
 
 
-def _runs(part, length: int) -> list[np.ndarray]:
-    """Runs of suffixes with the same first digit: digit, hash of all bytes, hashes of the digit with what
-    is left and right of it, row, first position, and in one integer the number of suffixes and, from
-    bit 16 on, where the digit lies."""
+def _places(part, length: int) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
+    """Runs of suffixes with the same first digit: digit, its position, row, first and one past the last suffix."""
     valid = np.zeros(len(part.data) + 1, np.int32)
     long_enough = np.diff(part.offsets) >= length
     np.add.at(valid, part.offsets[:-1][long_enough], 1)
     np.add.at(valid, part.offsets[1:][long_enough] - length + 1, -1)
     valid = np.cumsum(valid)[:max(len(part.data) - length + 1, 0)] > 0
     if not valid.any():
-        return [np.zeros(0, np.uint64)] * 4 + [np.zeros(0, np.int64)] * 3
+        return np.zeros(0, np.uint64), *[np.zeros(0, np.int64)] * 4
     # The position in the low half makes the leftmost of equal strings the smallest.
     digits = window_hashes(part.data, FIRST_DIGIT)
     at = (digits & _HIGH) | np.arange(len(digits), dtype=np.uint64)
@@ -66,15 +72,80 @@ def _runs(part, length: int) -> list[np.ndarray]:
     # A run ends where the next begins or where its text has no more suffix of this length.
     rows = np.searchsorted(part.offsets, first, "right") - 1
     end = np.minimum(np.append(first[1:], len(valid)), part.offsets[rows + 1] - length + 1)
-    at, side = at[first], -(-(length - FIRST_DIGIT) // 2)
+    return digits[at[first]], at[first], rows, first, end
+
+
+def _runs(part, length: int, frequent: np.ndarray, wanted: bool) -> list[np.ndarray]:
+    """Runs whose first digit is (``wanted``) or is not among the ``frequent`` ones: digit, hash of all bytes,
+    hashes of the digit with what is left and right of it, row, first position, and in one integer the
+    number of suffixes and, from bit 16 on, where the digit lies."""
+    places = _places(part, length)
+    if len(frequent) or wanted:
+        chosen = np.isin(places[0], frequent) == wanted
+        places = tuple(p[chosen] for p in places)
+    digit, at, rows, first, end = places
+    side = -(-(length - FIRST_DIGIT) // 2)
     return [
-        digits[at], segment_hashes(part.data, first, end + length - 1),
+        digit, segment_hashes(part.data, first, end + length - 1),
         segment_hashes(part.data, np.maximum(at - side, part.offsets[rows]), at + FIRST_DIGIT),
         segment_hashes(part.data, at, np.minimum(at + FIRST_DIGIT + side, part.offsets[rows + 1])),
         rows, first - part.offsets[rows], (end - first) | (at - first) << 16]
 
 
-def _deal_runs(length: int, buckets: int):
+def _count_digits(length: int):
+    def counted(parts: list) -> pa.RecordBatch:
+        digits, counts = np.unique(np.concatenate(parts), return_counts=True)
+        often = counts > RARE_RUNS
+        return pa.RecordBatch.from_arrays([pa.array(digits[often].view(np.int64)), pa.array(counts[often])], names=["digit", "runs"])
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        parts, held = [], 0
+        for batch in batches:
+            for part in text_slices(batch.column("text"), SLICE_BYTES):
+                parts.append(_places(part, length)[0])
+                held += len(part.data)
+                if held >= BUCKET_BYTES:
+                    yield counted(parts)
+                    parts, held = [], 0
+        if parts:
+            yield counted(parts)
+
+    return run
+
+
+def _frequent_runs(length: int, frequent: np.ndarray):
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for part in text_slices(batch.column("text"), SLICE_BYTES):
+                _, span, left, right, row, first, size = _runs(part, length, frequent, True)
+                yield pa.RecordBatch.from_arrays(
+                    [*(pa.array(h.view(np.int64)) for h in (span, left, right)), batch.column("doc_id").take(pa.array(row + part.first)),
+                     pa.array(first.astype(np.int32)), pa.array((size >> 16).astype(np.int32)), pa.array((size & 0xFFFF).astype(np.int32))],
+                    names=["span", "left", "right", "doc_id", "first", "at", "size"])
+
+    return run
+
+
+def _compare_frequent(runs: DataFrame, length: int) -> DataFrame:
+    """Second pass over runs with frequent first digits; decides as ``_sort_bucket`` does.
+
+    Groups are summed up before they are shuffled, and a group joins its runs as one row, so
+    Spark can split the runs of a large group over many tasks.
+    """
+    several = F.min("doc_id") < F.max("doc_id")
+    origins = runs.groupBy("span").agg(F.min("doc_id").alias("origin"), several.alias("several")).where("several").drop("several")
+    runs = runs.join(origins, "span", "left").withColumn("repeats", F.coalesce(F.col("doc_id") > F.col("origin"), F.lit(False)))
+    for side in ("left", "right"):
+        mixed = runs.groupBy(side).agg((several & (F.min("span") < F.max("span"))).alias("mixed")).where("mixed")
+        runs = runs.join(mixed, side, "left").withColumn(f"on_{side}", F.col("mixed").isNotNull() & ~F.col("repeats")).drop("mixed")
+    reach = length - FIRST_DIGIT
+    begin = F.when(F.expr("on_right and not on_left"), F.greatest(F.col("at") - reach // 2, F.lit(0))).otherwise(0)
+    end = F.when(F.expr("on_left and not on_right"), F.least("size", F.col("at") - -(-reach // 2) + 1)).otherwise(F.col("size"))
+    return runs.where("repeats or on_left or on_right").select(
+        "doc_id", (F.col("first") + begin).alias("first"), (end - begin).alias("size"), (~F.col("repeats")).alias("open")).where("size > 0")
+
+
+def _deal_runs(length: int, buckets: int, frequent: np.ndarray):
     def pack(ids: np.ndarray, parts: list) -> pa.RecordBatch:
         digit, span, left, right, row, first, size = (np.concatenate(c) for c in zip(*parts))
         bucket = (digit % np.uint64(buckets)).astype(np.int32)
@@ -91,7 +162,7 @@ def _deal_runs(length: int, buckets: int):
             ids = batch.column("doc_id").to_numpy(zero_copy_only=False)
             parts, held = [], 0
             for part in text_slices(batch.column("text"), SLICE_BYTES):
-                found = _runs(part, length)
+                found = _runs(part, length, frequent, False)
                 found[4] = found[4] + part.first
                 parts.append(found)
                 held += len(part.data)
@@ -197,8 +268,16 @@ def remove_repeated_substrings(docs: DataFrame, length: int = 50) -> DataFrame:
     """
     docs = docs.select(F.col("doc_id").cast("long").alias("doc_id"), F.col("text").cast("string").alias("text"))
     total = docs.agg(F.coalesce(F.sum(F.octet_length("text")), F.lit(0))).first()[0]
-    dealt = docs.where("doc_id is not null").mapInArrow(_deal_runs(length, total // BUCKET_BYTES + 1), _RUNS)
-    runs = reliable(dealt.groupBy("bucket").applyInArrow(lambda t: _sort_bucket(t, length), "doc_id long, first int, size int, open boolean"))
+    known = docs.where("doc_id is not null")
+    counts = known.mapInArrow(_count_digits(length), "digit long, runs long").groupBy("digit").agg(F.sum("runs").alias("runs"))
+    frequent = counts.where(F.col("runs") > max(FREQUENT_RUNS, total // 2_000_000)).toPandas()["digit"].to_numpy(np.int64).view(np.uint64)
+    dealt = known.mapInArrow(_deal_runs(length, total // BUCKET_BYTES + 1, frequent), _RUNS)
+    runs = dealt.groupBy("bucket").applyInArrow(lambda t: _sort_bucket(t, length), "doc_id long, first int, size int, open boolean")
+    if len(frequent):
+        shared = reliable(known.mapInArrow(
+            _frequent_runs(length, frequent), "span long, left long, right long, doc_id long, first int, at int, size int"))
+        runs = runs.union(_compare_frequent(shared, length))
+    runs = reliable(runs)
 
     listed = lambda rows: rows.groupBy("doc_id").agg(F.collect_list(F.struct("first", "size")).alias("runs"))
     unsettled = reliable(listed(runs.where("open")))
