@@ -13,10 +13,14 @@ Everything is DataFrame functions; no Python runs on the executors.
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import Column, DataFrame, Window, functions as F
 
+from suite_analytics.session import reliable
+
 RADIUS = 23
-#: Benchmark anchors up to this number are sent to every task; more are joined by a shuffle.
+#: Benchmark anchors that are sent to every task at a time. For each further block of anchors the documents are read again.
 MAX_BROADCAST_ANCHORS = 200_000
 _SPACE = " \t\n\x0b\f\r"
 
@@ -63,16 +67,22 @@ def benchmark_leaks(docs: DataFrame, benchmark: DataFrame, shingle_words: int =
         benchmark.select("item_id", F.split(_normal(F.col("text")), " ").alias("words")).where("words[0] <> ''")
         .select("item_id", "words", F.size("words").alias("n_words"), F.explode(F.array(_shingles("words", shingle_words))).alias("shingles"))
         .withColumn("print", _simhash("shingles")))
-    anchors = _anchors(items, shingle_words, similarity)
-    few = anchors.count() <= MAX_BROADCAST_ANCHORS
-    anchors = F.broadcast(anchors) if few else anchors.hint("merge")
+    anchors = reliable(_anchors(items, shingle_words, similarity))
+    blocks_of_anchors = anchors.count() // MAX_BROADCAST_ANCHORS + 1
+    few = blocks_of_anchors == 1
 
     begin = F.expr("greatest(least(position - offset, size(split(normal, ' ')) - n_words), 0)")
-    windows = (
-        docs.select("doc_id", _normal(F.col("text")).alias("normal"))
-        .select("doc_id", "normal", F.posexplode(F.split("normal", " ")).alias("position", "word")).join(anchors, "word")
-        .where(F.contains("normal", "shingle")).select("doc_id", "normal", "n_words", begin.alias("first_word"))
-        .select("doc_id", "n_words", "first_word", F.expr("slice(split(normal, ' '), first_word + 1, n_words)").alias("window")).distinct())
+
+    def windows_at(anchors: DataFrame) -> DataFrame:
+        return (
+            docs.select("doc_id", _normal(F.col("text")).alias("normal"))
+            .select("doc_id", "normal", F.posexplode(F.split("normal", " ")).alias("position", "word")).join(F.broadcast(anchors), "word")
+            .where(F.contains("normal", "shingle")).select("doc_id", "normal", "n_words", begin.alias("first_word"))
+            .select("doc_id", "n_words", "first_word", F.expr("slice(split(normal, ' '), first_word + 1, n_words)").alias("window")))
+
+    # A shuffle by word would copy a whole text for each of its words, so anchors come to the texts, block by block.
+    block_of = F.pmod(F.xxhash64("shingle"), F.lit(blocks_of_anchors))
+    windows = reduce(DataFrame.union, [windows_at(anchors.where(block_of == i)) for i in range(blocks_of_anchors)]).distinct()
     windows = windows.select("doc_id", "n_words", "first_word", F.explode(F.array(_shingles("window", shingle_words))).alias("shingles")) \
         .withColumn("print", _simhash("shingles"))
 

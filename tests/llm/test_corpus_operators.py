@@ -11,6 +11,7 @@ import re
 import pytest
 
 import corpus_pipeline
+from suite_analytics.llm import decontamination, repeated_substrings
 from suite_analytics.llm.decontamination import benchmark_leaks
 from suite_analytics.llm.near_duplicates import near_duplicates
 from suite_analytics.llm.page_text import extract_main_text, page_lines, unshared
@@ -71,7 +72,10 @@ def test_near_duplicates_equal_brute_force(docs, texts):
     assert {r.doc_id: (r.n_shingles, r.component_id, r.kept) for r in got} == {i: (len(sets[i]), c, i == c) for i, c in lowest.items()}
 
 
-def test_repeated_substrings_equal_brute_force(docs, texts):
+@pytest.mark.parametrize("frequent_runs", [400_000, 10, 0])
+def test_repeated_substrings_equal_brute_force(docs, texts, monkeypatch, frequent_runs):
+    """Whether none, some or all of the first digits that repeat count as frequent."""
+    monkeypatch.setattr(repeated_substrings, "FREQUENT_RUNS", frequent_runs)
     first: dict[bytes, int] = {}
     got = {r.doc_id: (bytes(r.kept), r.n_removed) for r in remove_repeated_substrings(docs).collect()}
     for i, text in sorted(texts.items()):
@@ -109,7 +113,9 @@ def test_mix_meets_targets_and_limits(docs, texts):
     assert sorted(rows, key=str) == sorted(mix_sources(docs, block_words=16)[0].collect(), key=str)
 
 
-def test_leaks_are_found_and_clean_documents_are_not(spark):
+@pytest.mark.parametrize("anchors_at_a_time", [200_000, 5])
+def test_leaks_are_found_and_clean_documents_are_not(spark, monkeypatch, anchors_at_a_time):
+    monkeypatch.setattr(decontamination, "MAX_BROADCAST_ANCHORS", anchors_at_a_time)
     rng = random.Random(2)
     make = lambda n: [rng.choice(WORDS) + rng.choice(WORDS) for _ in range(n)]
     items = {1: make(40), 2: make(25), 3: make(3), 4: []}
