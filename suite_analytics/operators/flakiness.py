@@ -20,9 +20,14 @@ from suite_analytics.sources.executions import EXECUTIONS_SQL
 
 def outcome_counts(runs: DataFrame) -> DataFrame:
     """Per non-null test id: executions, passed, failed and the flaky flag."""
+    return outcome_counts_by(runs)
+
+
+def outcome_counts_by(runs: DataFrame, *keys: str) -> DataFrame:
+    """``outcome_counts`` per test id and further columns, none of them null."""
     return (
-        runs.where(F.col("test_case_id").isNotNull())
-        .groupBy("test_case_id")
+        runs.dropna(subset=["test_case_id", *keys])
+        .groupBy(*keys, "test_case_id")
         .agg(
             F.count(F.lit(1)).alias("executions"),
             passed_count().alias("passed"),
@@ -224,6 +229,50 @@ f AS (
          100.0 * passed / executions AS pass_rate_pct
   FROM c)"""
 
+
+def weekly_flakiness(runs: DataFrame) -> DataFrame:
+    """Per week from Monday on: tests run, flaky ones, those flaky for the first time and those that recovered.
+
+    A test recovers in a week with passes and no failure when it was flaky in the last
+    week it ran before. The runs are aggregated to a row per test and week first, so a
+    test's history is at most one row per week.
+    """
+    weekly = outcome_counts_by(runs.withColumn("week_start", F.to_date(F.date_trunc("week", "run_date"))), "week_start")
+    history = Window.partitionBy("test_case_id").orderBy("week_start")
+    before = F.max("is_flaky").over(history.rowsBetween(Window.unboundedPreceding, -1))
+    marked = weekly.select(
+        "week_start",
+        "is_flaky",
+        (F.col("is_flaky") & ~F.coalesce(before, F.lit(False))).alias("new"),
+        ((F.col("passed") > 0) & (F.col("failed") == 0) & F.coalesce(F.lag("is_flaky").over(history), F.lit(False))).alias("recovered"),
+    )
+    counts = marked.groupBy("week_start").agg(
+        F.count(F.lit(1)).alias("tests"),
+        F.count_if("is_flaky").alias("flaky_tests"),
+        F.count_if("new").alias("newly_flaky"),
+        F.count_if("recovered").alias("recovered"),
+    )
+    return counts.select(
+        "week_start", "tests", "flaky_tests", pct(F.col("flaky_tests"), F.col("tests")).alias("flaky_pct"), "newly_flaky", "recovered")
+
+
+WEEKLY_FLAKINESS_SQL = "WITH " + EXECUTIONS_SQL + """,
+weekly AS (
+  SELECT CAST(date_trunc('week', run_date) AS DATE) AS week_start, test_case_id,
+         count(*) FILTER (status = 'Passed') AS passed, count(*) FILTER (status = 'Failed') AS failed
+  FROM runs WHERE run_date IS NOT NULL AND test_case_id IS NOT NULL GROUP BY ALL),
+marked AS (
+  SELECT *, passed > 0 AND failed > 0 AS flaky,
+         EXISTS (SELECT 1 FROM weekly b WHERE b.test_case_id = a.test_case_id AND b.week_start < a.week_start AND b.passed > 0 AND b.failed > 0) AS before,
+         (SELECT arg_max(b.passed > 0 AND b.failed > 0, b.week_start) FROM weekly b
+          WHERE b.test_case_id = a.test_case_id AND b.week_start < a.week_start) AS last
+  FROM weekly a)
+SELECT week_start, count(*) AS tests, count(*) FILTER (flaky) AS flaky_tests, 100.0 * count(*) FILTER (flaky) / count(*) AS flaky_pct,
+       count(*) FILTER (flaky AND NOT before) AS newly_flaky,
+       count(*) FILTER (passed > 0 AND failed = 0 AND last) AS recovered
+FROM marked GROUP BY week_start"""
+
+
 OUTCOME_COUNTS_SQL = _COUNTS + """
 SELECT test_case_id, executions, passed, failed, is_flaky FROM f"""
 

@@ -14,7 +14,8 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 
 from suite_analytics.operators import (
-    anomalies, arrivals, builds, changes, durations, environments, failures, flakiness, forecast, health, trend,
+    alerts, anomalies, arrivals, builds, changes, durations, environments, failures, flakiness, forecast, health, retries,
+    trend,
 )
 from suite_analytics.sources.executions import dedup_executions as _dedup
 from suite_analytics.sources import uploads
@@ -118,6 +119,25 @@ def flaky_tests_by_environment(spark: SparkSession, tables_dir: str) -> DataFram
     return flakiness.flaky_tests_by_environment(runs(spark, tables_dir, ("status", "test_case_id", "environment")))
 
 
+def weekly_flakiness(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return flakiness.weekly_flakiness(runs(spark, tables_dir, ("status", "test_case_id", "run_date")))
+
+
+def retry_savings(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return retries.retry_savings(runs(spark, tables_dir, ("status", "ts", *retries.GROUP)))
+
+
+# Alerts
+
+
+def pass_rate_alerts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return alerts.pass_rate_alerts(runs(spark, tables_dir, ("status", "run_date", "environment")))
+
+
+def check_forecast(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return alerts.check_forecast(daily(spark, tables_dir))
+
+
 # Builds
 
 

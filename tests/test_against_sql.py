@@ -8,7 +8,8 @@ import duckdb
 import pytest
 
 from suite_analytics.operators import (
-    arrivals, builds, changes, durations, environments, failures, flakiness, forecast, health, trend,
+    alerts, arrivals, builds, changes, durations, environments, failures, flakiness, forecast, health, retries,
+    trend,
 )
 from suite_analytics.plans import jobs
 from suite_analytics.sources import executions
@@ -28,6 +29,10 @@ CASES = {
     "flakiness_concentration": flakiness.FLAKINESS_CONCENTRATION_SQL,
     "test_scorecard": flakiness.TEST_SCORECARD_SQL,
     "flaky_tests_by_environment": flakiness.FLAKY_TESTS_BY_ENVIRONMENT_SQL,
+    "weekly_flakiness": flakiness.WEEKLY_FLAKINESS_SQL,
+    "retry_savings": retries.RETRY_SAVINGS_SQL,
+    "pass_rate_alerts": alerts.PASS_RATE_ALERTS_SQL,
+    "check_forecast": alerts.CHECK_FORECAST_SQL,
     "build_pass_rate": builds.BUILD_PASS_RATE_SQL,
     "late_arrival_profile": arrivals.LATE_ARRIVAL_PROFILE_SQL,
     "duration_trend": durations.DURATION_TREND_SQL,
