@@ -450,7 +450,7 @@ def stream_uploads(spark: SparkSession, tables_dir: str) -> DataFrame:
     query = stream_up.stream_uploads(
         spark,
         table_path(tables_dir, "uploads"),
-        _lines(spark, tables_dir),
+        table_path(tables_dir, "upload_lines"),
         target,
         fresh_folder(spark, "stream-checkpoint"),
     )

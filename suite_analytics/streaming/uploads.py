@@ -1,40 +1,53 @@
 """Ingest uploaded result files continuously.
 
-The stream follows the ``uploads`` metadata table (one row per received file,
-in received_at order); each micro-batch parses and validates its files' lines
-from ``upload_lines`` and merges the accepted ones into the executions table
-keyed by (file_name, line_no) with ``plans.upserts.merge_uploads``, one
-appended part per epoch. A replayed epoch finds its part committed or writes a
-new attempt of it, and a file already merged is never merged again, so
-restarts neither lose nor duplicate rows.
+Two tables grow as files arrive: ``uploads`` has one row per file and
+``upload_lines`` its lines, in any order. The stream follows both. Each
+micro-batch looks at the uploads that something arrived for, and those whose
+lines are all there are parsed, validated and merged into the executions table
+with ``plans.upserts.merge_uploads``. An upload that still lacks lines is looked
+at again when they arrive. A replayed batch finds its part committed or writes a
+new attempt of it, and a file already merged is never merged again, so restarts
+neither lose nor duplicate rows.
 """
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from suite_analytics.plans import upserts
 from suite_analytics.streaming.executions import parquet_stream
 
 UPLOADS_SCHEMA = "upload_id bigint, file_name string, received_at timestamp, source string, line_count int"
+LINES_SCHEMA = "upload_id bigint, line_no int, line string"
+
+
+def complete_uploads(uploads: DataFrame, upload_lines: DataFrame) -> DataFrame:
+    """The uploads of which at least ``line_count`` lines are there."""
+    present = upload_lines.groupBy("upload_id").agg(F.count(F.lit(1)).alias("_present"))
+    return uploads.join(present, "upload_id", "left").where(F.coalesce("_present", F.lit(0)) >= F.col("line_count")).drop("_present")
 
 
 def stream_uploads(
     spark: SparkSession,
     uploads_source: str,
-    upload_lines: DataFrame,
+    lines_source: str,
     target: str,
     checkpoint: str,
     bytes_per_batch: int = 16 << 30,
     available_now: bool = True,
 ) -> StreamingQuery:
     """Start the ingest stream; ``plans.upserts.read_merged(spark, target)`` reads the table."""
-    arriving = parquet_stream(spark, uploads_source, UPLOADS_SCHEMA, bytes_per_batch)
+    sources = ((uploads_source, UPLOADS_SCHEMA), (lines_source, LINES_SCHEMA))
+    changed, changed_lines = (parquet_stream(spark, s, schema, bytes_per_batch).select("upload_id") for s, schema in sources)
 
     def merge(batch: DataFrame, epoch: int) -> None:
-        upserts.merge_uploads(spark, upload_lines, batch, target, epoch)
+        # Both tables are listed anew, since a batch holds only what arrived last.
+        touched = batch.distinct()
+        uploads, lines = (spark.read.schema(schema).parquet(s).join(touched, "upload_id", "left_semi") for s, schema in sources)
+        upserts.merge_uploads(spark, lines, complete_uploads(uploads, lines), target, epoch)
 
-    writer = arriving.writeStream.option("checkpointLocation", checkpoint).foreachBatch(merge)
+    writer = changed.union(changed_lines).writeStream.option("checkpointLocation", checkpoint).foreachBatch(merge)
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="1 minute")
     return writer.start()

@@ -4,13 +4,16 @@ from __future__ import annotations
 
 import datetime as dt
 
+from pyspark.sql import functions as F
+
 from suite_analytics.plans import upserts
 from suite_analytics.streaming import uploads as stream_up
 from tests.test_uploads import FILES, lines_df, uploads_df
 
 
 def test_stream_merges_once_across_restarts(spark, scratch):
-    lines = lines_df(spark, FILES)
+    lines = f"{scratch}/lines"
+    lines_df(spark, FILES).coalesce(1).write.parquet(lines)
     day = dt.datetime(2024, 3, 5)
     first = uploads_df(spark, [(1, "a.csv", day), (3, "c.csv", day), (6, "b.csv", day)])
     second = uploads_df(spark, [(7, "a.csv", day + dt.timedelta(days=1)), (4, "d.csv", day + dt.timedelta(days=1))])
@@ -27,3 +30,18 @@ def test_stream_merges_once_across_restarts(spark, scratch):
     assert sorted((r["file_name"], r["line_no"]) for r in final) == [("a.csv", 1), ("a.csv", 2)]
     assert {r["upload_id"] for r in final} == {1}
     assert sorted(after_first) == sorted(final)
+
+
+def test_upload_waits_for_its_last_lines(spark, scratch):
+    """The upload's row and first line arrive, then an unrelated line, then the rest of its lines."""
+    every = lines_df(spark, FILES)
+    count = every.where("upload_id = 1").count()
+    upload = uploads_df(spark, [(1, "a.csv", dt.datetime(2024, 3, 5))]).withColumn("line_count", F.lit(count))
+    source, lines, target, checkpoint = (f"{scratch}/{name}" for name in ("uploads", "lines", "merged", "checkpoint"))
+    upload.write.parquet(f"{source}/round=1")
+    found = []
+    for n, part in enumerate(("upload_id = 1 and line_no = 0", "upload_id = 3", "upload_id = 1 and line_no > 0"), start=1):
+        every.where(part).coalesce(1).write.parquet(f"{lines}/round={n}")
+        stream_up.stream_uploads(spark, source, lines, target, checkpoint).awaitTermination()
+        found.append(upserts.read_merged(spark, target).count())
+    assert found == [0, 0, 2]
