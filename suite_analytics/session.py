@@ -22,13 +22,15 @@ def checkpoint_root(spark: SparkSession) -> str:
     """The shared checkpoint folder of this session.
 
     Taken from ``spark.checkpoint.dir`` (or a folder already given to the
-    SparkContext). When neither is set we fall back to a ``_checkpoints`` folder
-    inside the session's warehouse (``spark.sql.warehouse.dir``), which on a
-    cluster is shared storage.
+    SparkContext). When neither is set, a local session uses a ``_checkpoints`` folder
+    inside its warehouse (``spark.sql.warehouse.dir``). On a cluster that folder may
+    be local to one machine, so the setting is required there.
     """
     sc = spark.sparkContext
     root = spark.conf.get(CHECKPOINT_SETTING, None) or sc.getCheckpointDir()
     if not root:
+        if not sc.master.startswith("local"):
+            raise ValueError(f"set {CHECKPOINT_SETTING} to a folder that all machines of the cluster share")
         root = spark.conf.get("spark.sql.warehouse.dir").rstrip("/") + "/_checkpoints"
     if sc.getCheckpointDir() is None:
         sc.setCheckpointDir(root)

@@ -81,3 +81,20 @@ def test_model_applies_to_new_rows(planted):
     model = anomalies.fit_anomaly_model(planted, contamination=0.05)
     out = model.transform(planted)
     assert out.where("execution_id >= 5000 AND execution_id < 5010 AND is_anomaly").count() == 10
+
+
+def test_summaries_of_flags_set_by_hand(spark):
+    """Made-up runs: three anomalies, four normal ones and one without a score."""
+    rows = [
+        ("a", "qa", "Failed", 90.0, 95.0, True), ("a", "qa", "Passed", 60.0, 99.0, True), ("b", None, "Passed", None, 50.0, True),
+        ("a", "dev", "Passed", 2.0, 10.0, False), ("b", "qa", "Failed", 4.0, 20.0, False), ("b", "dev", "Passed", 6.0, 30.0, False),
+        ("c", "dev", "Passed", 8.0, 40.0, False), ("c", "dev", "Failed", 500.0, None, None),
+    ]
+    flagged = spark.createDataFrame(
+        rows, "test_case_id string, environment string, status string, duration double, cpu_usage double, is_anomaly boolean"
+    ).withColumns({"memory_usage": F.lit(1.0), "response_time": F.lit(2.0)})
+    assert tuple(anomalies.anomaly_summary(flagged).first()) == pytest.approx((3, 37.5, 75.0, 5.0, 90.0, 99.0, 100 / 3, 25.0))
+    assert [tuple(r)[:4] for r in anomalies.top_anomalous_tests(flagged).collect()] == [("a", 2, 75.0, 97.0), ("b", 1, None, 50.0)]
+    assert tuple(anomalies.anomaly_environment(flagged).first()) == ("qa", 2, pytest.approx(200 / 3))
+    # Normal durations 2, 4, 6, 8; the CPU quantile lies between the two largest of 10, 20, 30, 40.
+    assert tuple(anomalies.anomaly_thresholds(flagged).first()) == pytest.approx((5 + 3 * (20 / 3) ** 0.5, 39.7))
