@@ -96,6 +96,21 @@ def test_repeated_sentences_go_and_the_rest_stays(spark):
     assert got[3].text is None and got[4].text == ""
 
 
+def test_passages_repeated_within_sentences_lose_most_words(spark):
+    rng = random.Random(11)
+    make = lambda n: [rng.choice(WORDS) + rng.choice(WORDS) for _ in range(n)]
+    shared = [make(50) for _ in range(200)]
+    rows = [(side * 1000 + i, " ".join(make(30) + passage + make(30))) for side in (0, 1) for i, passage in enumerate(shared)]
+    got = {r.doc_id: r for r in remove_repeated_sentences(spark.createDataFrame(rows, "doc_id long, text string")).collect()}
+    for i, text in rows:
+        left = got[i].text.split()
+        if i < 1000:
+            assert got[i].text == text
+        else:
+            assert 60 <= len(left) <= 110 - 24 and left[:30] + left[-30:] == text.split()[:30] + text.split()[-30:], i
+            assert (got[i].n_sentences, got[i].n_removed) == (1, 1)
+
+
 def test_mix_meets_targets_and_limits(docs, texts):
     documents, schedule = mix_sources(docs, block_words=16)
     rows = documents.collect()
