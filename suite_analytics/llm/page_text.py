@@ -14,6 +14,7 @@ import html
 import re
 from collections.abc import Iterator
 from difflib import SequenceMatcher
+from functools import lru_cache
 
 import pandas as pd
 from pyspark.sql import DataFrame, functions as F
@@ -23,32 +24,54 @@ from suite_analytics.session import reliable
 _TOKEN = re.compile(r"<!--.*?(?:-->|\Z)|<(script|style|noscript|template|svg|iframe|select|textarea|title|head)\b.*?(?:</\1\s*>|\Z)|<(/?)([a-zA-Z][\w:-]*)((?:[^<>\"']|\"[^\"]*\"|'[^']*')*)>|<[!?][^>]*>", re.S | re.I)
 _BLOCK = set("address article aside blockquote body center dd details dialog div dl dt fieldset figcaption figure footer form h1 h2 h3 h4 h5 h6 header hr html legend li main menu nav ol p pre search section summary table tbody td tfoot th thead tr ul".split())
 _DROPPED = set("nav header footer aside form button menu dialog search".split())
-_NAMED = re.compile(r"(?<![a-z0-9])(?:ads?|advert\w*|banner|breadcrumbs?|comments?|cookies?|disqus|footer|header|menu|nav(?:bar|igation)?|newsletter|notices?|popup|promo\w*|related|repl(?:y|ies)|share|sidebar|social|sponsor\w*|subscribe|widget)(?![a-z0-9])", re.I)
+#: A class or id names page furniture if all its parts are in these lists and one is in the first.
+_FURNITURE = set("ad ads advert adverts advertisement advertisements advertising banner breadcrumb breadcrumbs comment comments cookie cookies disqus footer header menu nav navbar navigation newsletter notice notices popup promo promos promotion promotions related reply replies share sidebar social sponsor sponsors sponsored subscribe widget widgets".split())
+_STORY = {"post", "entry", "article"}
+_PLAIN = _STORY | set("site page global main top bottom primary secondary box bar list area block section container wrapper inner links link posts articles stories buttons button icons slot unit form".split())
 _ATTRIBUTE = re.compile(r"(?:^|\s)(?:class|id|role)\s*=\s*(\"[^\"]*\"|'[^']*'|[^\s\"'>]+)", re.I)
 _VOID = set("area base br col embed hr img input link meta param source track wbr".split())
 _CONTENT = {"article", "main"}
+#: Elements that may stay unclosed, and which open ones each of them ends. Every block also ends an open p.
+_ENDS = {"li": {"li"}, "dt": {"dt", "dd"}, "dd": {"dt", "dd"}, "td": {"td", "th"}, "th": {"td", "th"}, "tr": {"td", "th", "tr"}}
 SPACE = re.compile(r"\s+")
 
 
+@lru_cache(1 << 14)
+def _is_furniture(attributes: str, in_content: bool) -> bool:
+    """Whether a class, id or role is a name of page furniture. A header of an article holds its headline and is none."""
+    for value in _ATTRIBUTE.findall(attributes):
+        for name in value.strip("\"'").lower().split():
+            parts = {part for part in re.split("[-_]+", name) if part and not part.isdigit()}
+            if parts & _FURNITURE and parts <= _FURNITURE | _PLAIN and not ("header" in parts and (in_content or parts & _STORY)):
+                return True
+    return False
+
+
 def page_lines(page: str) -> list[tuple[str, bool]]:
     """Every block of text that may be content, in page order, and whether it certainly is.
 
-    White space inside a block becomes one space. Unclosed elements end with their parent.
+    White space inside a block becomes one space. Unclosed elements end with their parent or
+    where the next element ends them. An element that holds the page's main element is never left out, and
+    one that holds an article only if the page has content elsewhere, as lists of other articles do.
     """
-    lines: list[tuple[str, bool]] = []
-    open_tags: list[tuple[str, bool, bool]] = []
+    lines: list[tuple[str, bool, tuple[int, ...]]] = []
+    # Name, and the state before it: the left out elements around, content, and whether text is passed over.
+    open_tags: list[tuple[str, tuple[int, ...], bool, bool]] = []
+    # Of every element to leave out: 2 if it holds the main element, 1 if it holds an article, else 0.
+    holds: list[int] = []
     text: list[str] = []
-    dropped = content = False
+    inside: tuple[int, ...] = ()
+    content = mute = False
 
     def flush() -> None:
         line = SPACE.sub(" ", html.unescape("".join(text))).strip()
         text.clear()
-        if line and not dropped:
-            lines.append((line, content))
+        if line:
+            lines.append((line, content, inside))
 
     at = 0
     for m in _TOKEN.finditer(page):
-        if m.start() > at and not dropped:
+        if m.start() > at and not mute:
             text.append(page[at:m.start()])
         at = m.end()
         name = (m[3] or "").lower()
@@ -58,22 +81,43 @@ def page_lines(page: str) -> list[tuple[str, bool]]:
             flush()
         elif name == "br":
             text.append(" ")
+        end = len(open_tags)
         if m[2]:
-            for i in range(len(open_tags) - 1, -1, -1):
-                if open_tags[i][0] == name:
-                    dropped, content = open_tags[i][1:]
-                    del open_tags[i:]
+            end = next((i for i in range(end - 1, -1, -1) if open_tags[i][0] == name), end)
+        elif name in _BLOCK:
+            if open_tags and open_tags[-1][0] == "p":
+                end -= 1
+            ended = _ENDS.get(name, ())
+            for i in range(end - 1, -1, -1) if ended else ():
+                if open_tags[i][0] in ended:
+                    end = i
+                elif open_tags[i][0] != "div":
                     break
-        elif name not in _VOID and not m[4].endswith("/") and (name in _BLOCK or name in _DROPPED):
-            open_tags.append((name, dropped, content))
-            # An article's own header holds its headline.
-            named = name not in ("html", "body") and any(_NAMED.search(a) for a in _ATTRIBUTE.findall(m[4]))
-            dropped = dropped or named or (name in _DROPPED and not (name == "header" and content))
+        if end < len(open_tags):
+            inside, content, mute = open_tags[end][1:]
+            del open_tags[end:]
+        if not m[2] and name not in _VOID and not m[4].endswith("/") and (name in _BLOCK or name in _DROPPED):
+            in_article = name == "article" and any(tag[0] == "article" for tag in open_tags)
+            open_tags.append((name, inside, content, mute))
+            if name in _CONTENT and not in_article:
+                for i in inside:
+                    holds[i] = max(holds[i], 2 if name == "main" else 1)
+            elif name == "button":
+                mute = True
+            elif name not in ("html", "body") and (
+                    (name in _DROPPED and not (name == "header" and content)) or _is_furniture(m[4], content)):
+                inside += (len(holds),)
+                holds.append(0)
             content = content or name in _CONTENT
-    if at < len(page) and not dropped:
+    if at < len(page) and not mute:
         text.append(page[at:])
     flush()
-    return lines
+    kept: list[tuple[str, bool]] = []
+    for least in (2, 1):
+        kept = [(line, sure) for line, sure, around in lines if all(holds[i] >= least for i in around)]
+        if any(sure for _, sure in kept):
+            return kept
+    return kept
 
 
 def _read_pages(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:

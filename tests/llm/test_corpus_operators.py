@@ -192,6 +192,20 @@ def test_page_text_by_structure_and_by_comparison(spark):
     assert got == {i: f"Story {i}" for i in range(9)} | {9: "", 10: ""}
 
 
+@pytest.mark.parametrize("page, expected", [
+    ("<main class='content no-sidebar'><p>Text</p></main>", ["Text"]),
+    ("<div class='layout has-sidebar'><div class='sidebar'>Links</div><article>Text</article></div>", ["Text"]),
+    ("<form class='sidebar'><main>Text</main></form><footer>F</footer>", ["Text"]),
+    ("<div class='related'><article>Text</article></div>", ["Text"]),
+    ("<article>Text</article><div class='related'><article>Other</article></div>", ["Text"]),
+    ("<article><header class='entry-header'><h1>Head</h1></header>Text<div class='share-buttons'>Post</div></article>", ["Head", "Text"]),
+    ("<article><p class='ad'>Buy<p>Text<ul><li class='share'>Post<li>Item</ul></article>", ["Text", "Item"]),
+    ("<article>One <button>Click</button>two</article>", ["One two"]),
+])
+def test_page_furniture_goes_without_the_article(page, expected):
+    assert page_lines(page) == [(line, True) for line in expected]
+
+
 def test_surrogates_hide_and_stay_consistent(spark):
     rows = [(1, "Write to ann.lee@mail.example.com or +1 (206) 555-0101."), (1, "ann.lee@mail.example.com; Mrs. Anna Lee, 10.20.30.40"), (None, None), (4, "nothing here")]
     got = [r.text for r in replace_private_data(spark.createDataFrame(rows, "doc_id long, text string"), "k").collect()]
