@@ -13,7 +13,6 @@ from __future__ import annotations
 import html
 import re
 from collections.abc import Iterator
-from difflib import SequenceMatcher
 from functools import lru_cache
 
 import pandas as pd
@@ -129,11 +128,33 @@ def _read_pages(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         yield batch
 
 
+def _aligned(a: list[str], b: list[str]) -> list[int]:
+    """Positions in ``a`` of a longest common subsequence with ``b``."""
+    places: dict[str, int] = {}
+    for j, line in enumerate(b):
+        places[line] = places.get(line, 0) | 1 << j
+    # Bit j of a row is 0 where b[j] makes the subsequence of b[:j + 1] with the lines of a so far longer.
+    every = (1 << len(b)) - 1
+    rows = [every]
+    for line in a:
+        match = rows[-1] & places.get(line, 0)
+        rows.append((rows[-1] + match | rows[-1] - match) & every)
+    found, i, j = [], len(a), len(b)
+    while i and j:
+        if rows[i] >> j - 1 & 1:
+            j -= 1
+        else:
+            i -= 1
+            if rows[i] >> j - 1 & 1:
+                found.append(i)
+                j -= 1
+    return found
+
+
 def unshared(lines: list[str], sure: list[bool], other: list[str]) -> str:
     """The page's lines without those undecided ones that align with the other page."""
     open_at = [i for i, s in enumerate(sure) if not s]
-    blocks = SequenceMatcher(None, [lines[i] for i in open_at], other, autojunk=False).get_matching_blocks()
-    shared = {open_at[i] for b in blocks for i in range(b.a, b.a + b.size)}
+    shared = {open_at[i] for i in _aligned([lines[i] for i in open_at], other)}
     return "\n".join(line for i, line in enumerate(lines) if i not in shared)
 
 

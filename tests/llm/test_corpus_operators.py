@@ -206,6 +206,20 @@ def test_page_furniture_goes_without_the_article(page, expected):
     assert page_lines(page) == [(line, True) for line in expected]
 
 
+def test_template_lines_align_as_far_as_possible():
+    assert unshared(list("abxyzcd"), [False] * 7, list("xyzabcd")) == "a\nb"
+    # The longest unbroken block, "xy", shares fewer lines than "a", "b" and "c" do.
+    assert unshared(list("xya1b2c"), [False] * 7, list("a3b4cxy")) == "x\ny\n1\n2"
+    rng = random.Random(3)
+    for _ in range(300):
+        a, b = ([rng.choice("abcd") for _ in range(rng.randint(0, 9))] for _ in range(2))
+        longest = [[0] * (len(b) + 1) for _ in range(len(a) + 1)]
+        for i, x in enumerate(a):
+            for j, y in enumerate(b):
+                longest[i + 1][j + 1] = longest[i][j] + 1 if x == y else max(longest[i][j + 1], longest[i + 1][j])
+        assert len(unshared(a, [False] * len(a), b).split()) == len(a) - longest[-1][-1]
+
+
 def test_surrogates_hide_and_stay_consistent(spark):
     rows = [(1, "Write to ann.lee@mail.example.com or +1 (206) 555-0101."), (1, "ann.lee@mail.example.com; Mrs. Anna Lee, 10.20.30.40"), (None, None), (4, "nothing here")]
     got = [r.text for r in replace_private_data(spark.createDataFrame(rows, "doc_id long, text string"), "k").collect()]
