@@ -41,7 +41,7 @@ def source_targets(sizes: DataFrame, weights: tuple[float, ...], share: float, m
     numbered = sizes.withColumn("source_no", F.row_number().over(in_order) - 1)
     turn = F.get(F.array(*map(F.lit, map(float, weights))), F.pmod("source_no", F.lit(len(weights))))
     # Sources reach their limit in the order of limit / weight. The common level is the
-    # first that the next source in this order can take.
+    # first that the next source in this order can take; of equal sources, the first one's.
     by_limit = Window.orderBy("ratio", "source_no")
     before, after = by_limit.rowsBetween(Window.unboundedPreceding, -1), by_limit.rowsBetween(0, Window.unboundedFollowing)
     leveled = (
@@ -50,7 +50,7 @@ def source_targets(sizes: DataFrame, weights: tuple[float, ...], share: float, m
         .withColumn("total", share * F.sum("source_size").over(Window.partitionBy()))
         .withColumn("level", (F.col("total") - F.coalesce(F.sum("limit").over(before), F.lit(0.0))) / F.sum("weight").over(after))
         .withColumn("level", F.min_by(F.when(F.col("level") <= F.col("ratio"), F.col("level")),
-                                      F.when(F.col("level") <= F.col("ratio"), F.col("ratio"))).over(Window.partitionBy()))
+                                      F.when(F.col("level") <= F.col("ratio"), F.struct("ratio", "source_no"))).over(Window.partitionBy()))
     )
     target = F.coalesce(F.least("limit", F.col("level") * F.col("weight")), "limit")
     return leveled.select("source", "source_no", "source_size", "weight", target.alias("target"))

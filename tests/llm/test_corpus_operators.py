@@ -20,7 +20,7 @@ from suite_analytics.llm.quality_rules import judge_documents
 from suite_analytics.llm.repeated_sentences import remove_repeated_sentences
 from suite_analytics.llm.repeated_substrings import remove_repeated_substrings
 from suite_analytics.llm.secrets import credential_spans, find_secrets, redact_secrets
-from suite_analytics.llm.source_mix import mix_sources
+from suite_analytics.llm.source_mix import mix_sources, source_targets
 from suite_analytics.llm.surrogates import replace_private_data
 
 SCHEMA = "doc_id long, text string, lang string, source string, n_chars long, size long, score string, band int"
@@ -128,6 +128,13 @@ def test_mix_meets_targets_and_limits(docs, texts):
     assert sorted(rows, key=str) == sorted(mix_sources(docs, block_words=16)[0].collect(), key=str)
 
 
+def test_equal_sources_share_the_whole_mix(spark):
+    sizes = spark.createDataFrame([(f"s{i}", 100) for i in range(6)], "source string, source_size long").repartition(3)
+    targets = {r.source: r.target for r in source_targets(sizes, (5, 2, 1), 1.5, 2.0).collect()}
+    assert sum(targets.values()) == pytest.approx(900)
+    assert targets["s0"] == targets["s3"] == 200 and targets["s1"] == targets["s4"] and targets["s2"] == targets["s5"]
+
+
 @pytest.mark.parametrize("anchors_at_a_time", [200_000, 5])
 def test_leaks_are_found_and_clean_documents_are_not(spark, monkeypatch, anchors_at_a_time):
     monkeypatch.setattr(decontamination, "MAX_BROADCAST_ANCHORS", anchors_at_a_time)
