@@ -98,10 +98,10 @@ class Words:
     counts: np.ndarray
 
 
-def words(part: TextSlice) -> Words:
-    """Words are runs of bytes other than space, tab, newline, vertical tab, form feed and return."""
+def words(part: TextSlice, between: np.ndarray = IS_SPACE) -> Words:
+    """Words are runs of bytes not in ``between``: by default space, tab, newline, vertical tab, form feed and return."""
     inside = np.zeros(len(part.data) + 2, bool)
-    inside[1:-1] = ~IS_SPACE[part.data]
+    inside[1:-1] = ~between[part.data]
     edge = np.zeros(len(part.data) + 1, bool)
     edge[part.offsets] = True
     starts = np.flatnonzero(inside[1:] & (edge | ~inside[:-1]))

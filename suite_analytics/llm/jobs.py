@@ -7,6 +7,8 @@ import secrets
 from pyspark.sql import Column, DataFrame, SparkSession, functions as F
 
 from suite_analytics.llm.decontamination import benchmark_leaks
+from suite_analytics.llm.exact_duplicates import exact_duplicates
+from suite_analytics.llm.lexical_search import best_documents
 from suite_analytics.llm.near_duplicates import near_duplicates
 from suite_analytics.llm.page_text import extract_main_text
 from suite_analytics.llm.quality_model import score_quality, train_quality_model
@@ -94,3 +96,13 @@ def documents_without_repeated_substrings(spark: SparkSession, tables_dir: str)
     return cut.select(
         "doc_id", (F.octet_length("kept") + F.col("n_removed")).cast("long").alias("n_bytes"), "n_removed", "n_spans",
         F.sha2("kept", 256).alias("kept_sha256"))
+
+
+def exact_duplicate_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Which document stands for each text that occurs more than once."""
+    return exact_duplicates(_table(spark, tables_dir, "documents"))
+
+
+def benchmark_searches(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The ten documents that match each benchmark item best."""
+    return best_documents(_table(spark, tables_dir, "documents"), _table(spark, tables_dir, "benchmark"))
