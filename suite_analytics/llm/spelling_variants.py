@@ -127,10 +127,11 @@ def _search(group: pd.DataFrame) -> pd.DataFrame:
     """Number of near words and the most frequent one, per word of a group.
 
     Two near words meet under several halves. Their link counts where the half is half as
-    long as the shorter word, and from the front only if the ends differ.
+    long as the shorter word, and from the front only if the ends differ. Several blocks of
+    a half may lie in the group; each row answers for its own block.
     """
     backwards = bool(group["backwards"].iat[0])
-    words, n, halves = group["word"].to_numpy(), group["n"].to_numpy(), group["half"].to_numpy()
+    words, n, halves, blocks = (group[c].to_numpy() for c in ("word", "n", "half", "block"))
     spelled = np.array([w[::-1] for w in words], object) if backwards else words
     lengths = np.fromiter(map(len, words), np.int64, len(words))
     other_half = pd.factorize(np.array([w[:h] for w, h in zip(spelled, halves)], object))[0]
@@ -144,7 +145,7 @@ def _search(group: pd.DataFrame) -> pd.DataFrame:
             query, near = index.one_error(spelled[part].tolist(), halves[part])
             found.append(np.stack([query + first, indexed[near]]))
     query, near = np.concatenate(found, axis=1)
-    counts = (halves[query] == halves[near]) & (halves[query] == np.minimum(lengths[query], lengths[near]) // 2)
+    counts = (blocks[query] == blocks[near]) & (halves[query] == halves[near]) & (halves[query] == np.minimum(lengths[query], lengths[near]) // 2)
     if backwards:
         counts &= other_half[query] != other_half[near]
     query, near = query[counts], near[counts]
@@ -172,7 +173,7 @@ def near_words(vocabulary: DataFrame, group_rows: int = GROUP_ROWS) -> DataFrame
         "word", "n", "half", "backwards", "shared", F.pmod(F.xxhash64("word"), F.col("blocks")).alias("own"),
         F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)).alias("block"))
     found = rows.select(
-        "word", "n", "half", "backwards", (F.col("own") == F.col("block")).alias("indexed"),
+        "word", "n", "half", "backwards", "block", (F.col("own") == F.col("block")).alias("indexed"),
         F.pmod(F.xxhash64("shared", "block"), F.lit(groups)).alias("group"),
     ).groupBy("backwards", "group").applyInPandas(_search, "word string, n_near long, near_n long, near string")
     best = F.min(F.struct((-F.col("near_n")).alias("less"), "near"))
