@@ -14,8 +14,8 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 
 from suite_analytics.operators import (
-    alerts, anomalies, arrivals, builds, changes, durations, environments, failures, flakiness, forecast, health, retries,
-    trend,
+    alerts, anomalies, arrivals, builds, changes, cofailures, durations, environments, failures, flakiness, forecast, health,
+    resources, retries, runners, trend,
 )
 from suite_analytics.sources.executions import dedup_executions as _dedup
 from suite_analytics.sources import uploads
@@ -88,6 +88,22 @@ def overall_thresholds(spark: SparkSession, tables_dir: str) -> DataFrame:
     return health.overall_thresholds(runs(spark, tables_dir, HEALTH))
 
 
+# Planning and root causes
+
+
+def tests_failing_together(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return cofailures.tests_failing_together(runs(spark, tables_dir, ("status", "test_case_id", "build_id")))
+
+
+def predict_resource_use(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return resources.predict_resource_use(runs(
+        spark, tables_dir, (*resources.METRICS, "test_case_id", "environment", "lines_changed", "run_date")))
+
+
+def plan_parallel_runs(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return runners.plan_parallel_runs(runs(spark, tables_dir, ("test_case_id", "duration")))
+
+
 # Flakiness
 
 

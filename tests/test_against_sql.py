@@ -8,7 +8,7 @@ import duckdb
 import pytest
 
 from suite_analytics.operators import (
-    alerts, arrivals, builds, changes, durations, environments, failures, flakiness, forecast, health, retries,
+    alerts, arrivals, builds, changes, cofailures, durations, environments, failures, flakiness, forecast, health, retries,
     trend,
 )
 from suite_analytics.plans import jobs
@@ -37,6 +37,7 @@ CASES = {
     "late_arrival_profile": arrivals.LATE_ARRIVAL_PROFILE_SQL,
     "duration_trend": durations.DURATION_TREND_SQL,
     "failing_since": failures.FAILING_SINCE_SQL,
+    "tests_failing_together": cofailures.TESTS_FAILING_TOGETHER_SQL,
     "environment_stats": environments.ENVIRONMENT_STATS_SQL,
     "environment_ranking": environments.ENVIRONMENT_RANKING_SQL,
     "environment_summary": environments.ENVIRONMENT_SUMMARY_SQL,
