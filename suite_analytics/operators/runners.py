@@ -19,28 +19,12 @@ from __future__ import annotations
 
 import heapq
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from suite_analytics.functions.order import with_place
 from suite_analytics.session import reliable
 
-_ROW_BITS = 33  # monotonically_increasing_id counts the rows of a partition in these bits
-
-
-def _in_order(durations: DataFrame) -> DataFrame:
-    """Every test with its ``place`` (from 0) from the longest to the shortest."""
-    weight = F.coalesce("avg_duration", F.lit(0.0))
-    ordered = reliable(
-        durations.repartitionByRange(weight.desc(), "test_case_id").sortWithinPartitions(weight.desc(), "test_case_id")
-        .withColumn("row", F.monotonically_increasing_id()))
-    part = F.shiftrightunsigned("row", _ROW_BITS)
-    sizes = ordered.groupBy(part.alias("part")).agg(F.count("*").alias("size"))
-    # One row per partition, so a single ordered window is cheap and the table small enough to send.
-    earlier = Window.orderBy("part").rowsBetween(Window.unboundedPreceding, -1)
-    offsets = sizes.select("part", F.coalesce(F.sum("size").over(earlier), F.lit(0)).alias("before"))
-    return ordered.withColumn("part", part).join(F.broadcast(offsets), "part").select(
-        "test_case_id", "avg_duration", (F.col("before") + F.col("row").bitwiseAND((1 << _ROW_BITS) - 1)).alias("place"))
-
 
 def plan_parallel_runs(runs: DataFrame, runners: int = 8, placed_singly: int = 10_000) -> DataFrame:
     """One row per test: test_case_id, avg_duration and the ``runner`` (from 1) that gets it.
@@ -54,7 +38,7 @@ def plan_parallel_runs(runs: DataFrame, runners: int = 8, placed_singly: int = 1
     usable = (F.col("duration") >= 0) & (F.col("duration") < float("inf"))
     durations = runs.where("test_case_id is not null").groupBy("test_case_id").agg(
         F.avg(F.when(usable, F.col("duration"))).alias("avg_duration"))
-    ordered = reliable(_in_order(durations))
+    ordered = reliable(with_place(durations, F.coalesce("avg_duration", F.lit(0.0)).desc(), F.col("test_case_id")))
 
     loads = [(0.0, runner) for runner in range(1, runners + 1)]
     placed = []
