@@ -71,14 +71,16 @@ def benchmark_leaks(docs: DataFrame, benchmark: DataFrame, shingle_words: int =
     blocks_of_anchors = anchors.count() // MAX_BROADCAST_ANCHORS + 1
     few = blocks_of_anchors == 1
 
-    begin = F.expr("greatest(least(position - offset, size(split(normal, ' ')) - n_words), 0)")
+    begin = F.expr("greatest(least(position - offset, size(words) - n_words), 0)")
 
     def windows_at(anchors: DataFrame) -> DataFrame:
+        # Each text is split once; a hit looks only at the words around it.
         return (
-            docs.select("doc_id", _normal(F.col("text")).alias("normal"))
-            .select("doc_id", "normal", F.posexplode(F.split("normal", " ")).alias("position", "word")).join(F.broadcast(anchors), "word")
-            .where(F.contains("normal", "shingle")).select("doc_id", "normal", "n_words", begin.alias("first_word"))
-            .select("doc_id", "n_words", "first_word", F.expr("slice(split(normal, ' '), first_word + 1, n_words)").alias("window")))
+            docs.select("doc_id", F.split(_normal(F.col("text")), " ").alias("words"))
+            .select("doc_id", "words", F.posexplode("words").alias("position", "word")).join(F.broadcast(anchors), "word")
+            .where(F.expr(f"array_join(slice(words, position + 1, least({shingle_words}, n_words)), ' ') = shingle"))
+            .select("doc_id", "words", "n_words", begin.alias("first_word"))
+            .select("doc_id", "n_words", "first_word", F.expr("slice(words, first_word + 1, n_words)").alias("window")))
 
     # A shuffle by word would copy a whole text for each of its words, so anchors come to the texts, block by block.
     block_of = F.pmod(F.xxhash64("shingle"), F.lit(blocks_of_anchors))

@@ -3,9 +3,9 @@
 A page is read into lines, one per block. Blocks inside an article or main element are
 content, blocks of menus, headers, footers, forms and the like are not. Whatever lies
 outside both is undecided: a template repeats such lines on other pages of the host,
-an article does not. Pages are therefore ordered by URL path within their host and each
-is compared with its neighbour; the longest common subsequence of their undecided lines
-is template text and goes.
+an article does not. The URL paths of each host are therefore put in order, and each page is
+compared with one of the nearest path; the longest common subsequence of their undecided
+lines is template text and goes.
 """
 
 from __future__ import annotations
@@ -18,15 +18,18 @@ from functools import lru_cache
 import pandas as pd
 from pyspark.sql import DataFrame, functions as F
 
+from suite_analytics.functions.order import with_place
 from suite_analytics.session import reliable
 
-_TOKEN = re.compile(r"<!--.*?(?:-->|\Z)|<(script|style|noscript|template|svg|iframe|select|textarea|title|head)\b.*?(?:</\1\s*>|\Z)|<(/?)([a-zA-Z][\w:-]*)((?:[^<>\"']|\"[^\"]*\"|'[^']*')*)>|<[!?][^>]*>", re.S | re.I)
+_TOKEN = re.compile(r"<!--.*?(?:-->|\Z)|<(script|style|iframe|textarea|title)\b.*?(?:</\1\s*>|\Z)|<(/?)([a-zA-Z][\w:-]*)((?:[^<>\"']|\"[^\"]*\"|'[^']*')*)>|<[!?][^>]*>", re.S | re.I)
 _BLOCK = set("address article aside blockquote body center dd details dialog div dl dt fieldset figcaption figure footer form h1 h2 h3 h4 h5 h6 header hr html legend li main menu nav ol p pre search section summary table tbody td tfoot th thead tr ul".split())
-_DROPPED = set("nav header footer aside form button menu dialog search".split())
+_DROPPED = set("nav header footer aside form menu dialog search".split())
+#: Elements within a line whose text is passed over.
+_MUTED = set("button noscript select svg template".split())
 #: A class or id names page furniture if all its parts are in these lists and one is in the first.
 _FURNITURE = set("ad ads advert adverts advertisement advertisements advertising banner breadcrumb breadcrumbs comment comments cookie cookies disqus footer header menu nav navbar navigation newsletter notice notices popup promo promos promotion promotions related reply replies share sidebar social sponsor sponsors sponsored subscribe widget widgets".split())
 _STORY = {"post", "entry", "article"}
-_PLAIN = _STORY | set("site page global main top bottom primary secondary box bar list area block section container wrapper inner links link posts articles stories buttons button icons slot unit form".split())
+_PLAIN = _STORY | set("site page global main top bottom primary secondary box bar list area block section container wrapper inner links link posts articles stories buttons button icons slot unit form wrap holder panel module item items zone user users reader readers thread threads signup count title heading text content".split())
 _ATTRIBUTE = re.compile(r"(?:^|\s)(?:class|id|role)\s*=\s*(\"[^\"]*\"|'[^']*'|[^\s\"'>]+)", re.I)
 _VOID = set("area base br col embed hr img input link meta param source track wbr".split())
 _CONTENT = {"article", "main"}
@@ -95,13 +98,13 @@ def page_lines(page: str) -> list[tuple[str, bool]]:
         if end < len(open_tags):
             inside, content, mute = open_tags[end][1:]
             del open_tags[end:]
-        if not m[2] and name not in _VOID and not m[4].endswith("/") and (name in _BLOCK or name in _DROPPED):
+        if not m[2] and name not in _VOID and not m[4].endswith("/") and (name in _BLOCK or name in _MUTED):
             in_article = name == "article" and any(tag[0] == "article" for tag in open_tags)
             open_tags.append((name, inside, content, mute))
             if name in _CONTENT and not in_article:
                 for i in inside:
                     holds[i] = max(holds[i], 2 if name == "main" else 1)
-            elif name == "button":
+            elif name in _MUTED:
                 mute = True
             elif name not in ("html", "body") and (
                     (name in _DROPPED and not (name == "header" and content)) or _is_furniture(m[4], content)):
@@ -158,27 +161,27 @@ def unshared(lines: list[str], sure: list[bool], other: list[str]) -> str:
     return "\n".join(line for i, line in enumerate(lines) if i not in shared)
 
 
-def _compare_neighbours(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-    """Compare each page with the one before it; the first of a host or task with the one after it."""
-    def finish(page, neighbour):
-        other = [] if neighbour is None or neighbour.host != page.host else [t for t, s in zip(neighbour.lines, neighbour.sure) if not s]
-        return page.page_id, page.url, unshared(list(page.lines), list(page.sure), other)
-
-    before = waiting = None
+def _without_shared_lines(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
     for batch in batches:
-        out = []
-        for page in batch.itertuples(index=False):
-            if waiting is not None:
-                out.append(finish(waiting, page))
-                waiting = None
-            if before is None or before.host != page.host:
-                waiting = page
-            else:
-                out.append(finish(page, before))
-            before = page
-        yield pd.DataFrame(out, columns=["page_id", "url", "text"])
-    if waiting is not None:
-        yield pd.DataFrame([finish(waiting, None)], columns=["page_id", "url", "text"])
+        batch["text"] = [
+            unshared(list(lines), list(sure), [] if other is None else list(other))
+            for lines, sure, other in zip(batch.pop("lines"), batch.pop("sure"), batch.pop("other"))]
+        yield batch
+
+
+def _lines_of_nearest_path(pages: DataFrame) -> DataFrame:
+    """For every ``host`` and ``path`` the undecided lines (``other``) of a page with the path before it, or after the first one."""
+    undecided = F.transform(F.filter(F.arrays_zip("lines", "sure"), lambda line: ~line["sure"]), lambda line: line["lines"])
+    paths = with_place(
+        pages.withColumn("undecided", undecided).groupBy("host", "path").agg(F.min_by("undecided", "page_id").alias("undecided")),
+        F.col("host"), F.col("path"))
+    hosts = paths.select("place", "host")
+    nearest = paths.select("place", "host", "path") \
+        .join(hosts.select((F.col("place") + 1).alias("place"), F.col("host").alias("before")), "place", "left") \
+        .join(hosts.select((F.col("place") - 1).alias("place"), F.col("host").alias("after")), "place", "left") \
+        .select("host", "path", F.when(F.col("before") == F.col("host"), F.col("place") - 1).when(
+            F.col("after") == F.col("host"), F.col("place") + 1).alias("nearest"))
+    return nearest.join(paths.select(F.col("place").alias("nearest"), F.col("undecided").alias("other")), "nearest").drop("nearest")
 
 
 def extract_main_text(pages: DataFrame) -> DataFrame:
@@ -186,15 +189,17 @@ def extract_main_text(pages: DataFrame) -> DataFrame:
 
     ``pages`` has ``page_id``, ``url`` and ``html``; other columns are ignored. Character
     references are decoded. A page without content, or with null html, has an empty text.
-    A page whose host has no other page keeps its undecided lines, and pages without a URL
-    are one host. Repeated rows each give a row.
+    A page keeps its undecided lines if it has no URL or its host has no other path; pages
+    with the same URL are not compared with each other. Repeated rows each give a row. An empty
+    table gives an empty result.
     """
     types = dict(pages.dtypes)
     read = reliable(pages.select("page_id", "url", "html").mapInPandas(
         _read_pages, f"page_id {types['page_id']}, url string, lines array<string>, sure array<boolean>, undecided int"))
-    settled = read.where("undecided = 0").select("page_id", "url", F.array_join("lines", "\n").alias("text"))
-    place = F.regexp_replace(F.coalesce("url", F.lit("")), "^[a-zA-Z][a-zA-Z0-9+.-]*://", "")
-    ordered = (
-        read.where("undecided > 0").select("page_id", "url", "lines", "sure", F.lower(F.regexp_extract(place, "^[^/?#]*", 0)).alias("host"), F.regexp_extract(place, "/.*", 0).alias("path"))
-        .repartitionByRange("host", "path", "page_id").sortWithinPartitions("host", "path", "page_id"))
-    return settled.union(ordered.mapInPandas(_compare_neighbours, f"page_id {types['page_id']}, url string, text string"))
+    place = F.regexp_replace("url", "^[a-zA-Z][a-zA-Z0-9+.-]*://", "")
+    read = read.withColumns({"host": F.lower(F.regexp_extract(place, "^[^/?#]*", 0)), "path": F.regexp_extract(place, "[/?].*", 0)})
+    to_compare = (F.col("undecided") > 0) & F.col("url").isNotNull()
+    settled = read.where(~to_compare).select("page_id", "url", F.array_join("lines", "\n").alias("text"))
+    open_pages = read.where(to_compare)
+    compared = open_pages.join(_lines_of_nearest_path(open_pages), ["host", "path"], "left").select("page_id", "url", "lines", "sure", "other")
+    return settled.union(compared.mapInPandas(_without_shared_lines, f"page_id {types['page_id']}, url string, text string"))

@@ -12,6 +12,7 @@ from __future__ import annotations
 import re
 from bisect import bisect_left
 from collections.abc import Iterator
+from itertools import accumulate
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, functions as F
@@ -22,7 +23,9 @@ _ASSIGN = re.compile(r"""(password|passwd|secret|token|api_?key)["']?\x20*[:=]\x
 _ACCESS = re.compile(r"AKIA[A-Z0-9]+")
 _HEX = re.compile(r"[0-9a-f]{24,}")
 _IDENTIFIER = re.compile(r"""\b(?:user(?:name)?|login|account|client_id|key_id)["']?\x20*[:=]\x20*["']?[\w.@+-]{3,}""", re.I | re.A)
-_RANDOM = re.compile(r"(?<![\w+/=-])(?=[^\s\d]*\d)(?=[^\sA-Z]*[A-Z])(?=[^\sa-z]*[a-z])[A-Za-z0-9+/_-]{24,}={0,2}(?![\w+/=-])", re.A)
+_TOKEN = re.compile(r"(?<![\w+/=-])[A-Za-z0-9+/_-]{24,}={0,2}(?![\w+/=-])", re.A)
+#: A random-looking token has characters of all of these kinds.
+_MIXED = tuple(map(re.compile, ("[0-9]", "[A-Z]", "[a-z]")))
 _ENDPOINT = re.compile(r"\b[a-z][a-z0-9+]{1,15}://[^\s\"'<>]{4,}")
 #: What a part needs near it: an identifier or endpoint needs a secret, and a secret either of them.
 _ROLE = {"assign": "secret", "hex": "secret", "secret": "secret", "access": "identifier", "identifier": "identifier", "endpoint": "endpoint"}
@@ -38,26 +41,36 @@ def credential_spans(text: str, scope: int = 200) -> list[tuple[str, int, int]]:
         strong += [("assign", *m.span()) for m in _ASSIGN.finditer(text) if len(m[2]) >= 6]
     strong += [("access", *m.span()) for m in _ACCESS.finditer(text) if len(m[0]) >= 20]
     strong += [("hex", *m.span()) for m in _HEX.finditer(text)]
-    weak = [("secret", *m.span()) for m in _RANDOM.finditer(text)]
+    weak = [("secret", *m.span()) for m in _TOKEN.finditer(text) if all(kind.search(m[0]) for kind in _MIXED)]
     if "=" in text or ":" in text:
         weak += [("identifier", *m.span()) for m in _IDENTIFIER.finditer(text)]
         weak += [("endpoint", *m.span()) for m in _ENDPOINT.finditer(text)]
     if weak:
-        strong += _linked(sorted(strong, key=lambda s: s[1]), weak, scope)
+        strong += _linked(strong, weak, scope)
     return sorted(strong, key=lambda s: (s[1], KINDS.index(s[0]), s[2]))
 
 
+class _Intervals:
+    """Spans that may nest and overlap, by start, with the furthest end up to each."""
+
+    def __init__(self, spans: list[tuple[int, int]]):
+        spans = sorted(spans)
+        self.starts = [start for start, _ in spans]
+        self.furthest = list(accumulate((end for _, end in spans), max))
+
+    def meet(self, start: int, end: int) -> bool:
+        """Whether a span shares a position with ``start`` to ``end`` (exclusive)."""
+        earlier = bisect_left(self.starts, end)
+        return earlier > 0 and self.furthest[earlier - 1] > start
+
+
 def _linked(strong: list, weak: list, scope: int) -> list:
     """The weak spans that overlap no strong one and have a complementary part at most ``scope`` characters away."""
-    def near(spans: list, start: int, end: int) -> bool:
-        # Spans of a role are sorted and hardly overlap: only the neighbours of the position can be nearest.
-        i = bisect_left(spans, (start,))
-        return any(s - scope <= end and start <= e + scope for s, e in spans[max(i - 2, 0):i + 2])
-
-    taken = sorted((s, e) for _, s, e in strong)
-    free = [w for w in weak if not any(s < w[2] and w[1] < e for s, e in taken[max(bisect_left(taken, (w[1],)) - 3, 0):bisect_left(taken, (w[2],))])]
-    roles = {r: sorted((s, e) for k, s, e in strong + free if _ROLE[k] == r) for r in _PARTNERS}
-    return [w for w in free if any(near(roles[r], w[1], w[2]) for r in _PARTNERS[_ROLE[w[0]]])]
+    taken = _Intervals([span for _, *span in strong])
+    free = [w for w in weak if not taken.meet(*w[1:])]
+    roles = {r: _Intervals([span for kind, *span in strong + free if _ROLE[kind] == r]) for r in _PARTNERS}
+    return [(kind, start, end) for kind, start, end in free
+            if any(roles[r].meet(start - scope - 1, end + scope + 1) for r in _PARTNERS[_ROLE[kind]])]
 
 
 def find_secrets(docs: DataFrame, scope: int = 200) -> DataFrame:

@@ -58,10 +58,12 @@ def source_targets(sizes: DataFrame, weights: tuple[float, ...], share: float, m
 
 def mix_sources(
     docs: DataFrame, weights: tuple[float, ...] = (5, 2, 1), share: float = 1.5, most: float = 2.0, block_words: int = 256,
+    carry: tuple[str, ...] = (),
 ) -> tuple[DataFrame, DataFrame]:
     """The documents with what the mix takes of them, and the mix itself.
 
-    ``docs`` has ``doc_id``, ``text`` and ``source``; other columns are ignored. The first
+    ``docs`` has ``doc_id``, ``text`` and ``source``; of the others, those named in ``carry`` come with
+    the first result, for instance a row number where ids are missing or repeated. The first
     result has every row's ``doc_id``, ``source``, ``size`` in words, ``source_size``,
     ``target`` and ``taken``, the words taken with repeats. The second has one row per piece
     of a document in a slot: ``slot``, ``source``, ``doc_id``, ``first_word`` and ``n_words``;
@@ -70,7 +72,7 @@ def mix_sources(
     Null sources are one source. Empty and null texts have size 0 and are never taken;
     repeated rows each count. An empty table gives two empty results.
     """
-    sized = reliable(docs.select("doc_id", "source", word_count(F.col("text")).alias("size")))
+    sized = reliable(docs.select("doc_id", "source", word_count(F.col("text")).alias("size"), *carry))
     spark = sized.sparkSession
     per_source = sized.groupBy("source").agg(F.sum("size").alias("source_size"), F.count("*").alias("rows"))
     goal = F.round("target").cast("long")
@@ -90,7 +92,7 @@ def mix_sources(
     placed = reliable(
         parted.join(starts, ["source_no", "part"])
         .withColumn("place", F.col("part_start") + F.sum("size").over(shuffled) - F.col("size"))
-        .select("doc_id", "source", "source_no", "size", "source_size", "target", "goal", "place"))
+        .select("doc_id", "source", "source_no", "size", "source_size", "target", "goal", "place", *carry))
 
     # Each pass over a source's stream is cut at block bounds and ends at the source's goal.
     passes = F.explode(F.sequence(F.lit(0), F.ceil(F.lit(most)).cast("int") - 1))
@@ -108,7 +110,7 @@ def mix_sources(
 
     taken = mixed.groupBy("source_no", "place", "size").agg(F.sum("n_words").alias("taken"))
     documents = placed.join(taken, ["source_no", "place", "size"], "left").select(
-        "doc_id", "source", "size", "source_size", "target", F.coalesce("taken", F.lit(0)).cast("long").alias("taken"))
+        "doc_id", "source", "size", "source_size", "target", F.coalesce("taken", F.lit(0)).cast("long").alias("taken"), *carry)
     return documents, mixed.select("slot", F.col("at").alias("place"), "source", "doc_id", "first_word", "n_words")
 
 
