@@ -2,6 +2,10 @@
 
 Each stage takes what the one before it kept. Its result is written as a table and
 read back, so a lost executor never repeats an earlier stage.
+
+Null and empty texts count as bad prose and go in the first stage, if the model was taught so.
+Repeated rows share one fate until the mix, which counts each row. A row without an id is in no
+group of near duplicates and in no leak, so only the first stage and the mix can leave it out.
 """
 
 from __future__ import annotations
@@ -40,9 +44,13 @@ def mask_secrets(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame
 
 
 def mix_to_weights(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Documents that the mix takes, with ``size`` and ``taken`` in words; more than ``size`` means repeats."""
-    documents, _ = mix_sources(docs)
-    return docs.join(documents.where("taken > 0").select("doc_id", "size", "taken"), "doc_id")
+    """Documents that the mix takes, with ``size`` and ``taken`` in words; more than ``size`` means repeats.
+
+    Rows are numbered first, so that those without an id or with a repeated one are found again.
+    """
+    numbered = reliable(docs.withColumn("_row", F.monotonically_increasing_id()))
+    documents, _ = mix_sources(numbered, carry=("_row",))
+    return numbered.join(documents.where("taken > 0").select("_row", "size", "taken"), "_row").select(*docs.columns, "size", "taken")
 
 
 STAGES = [
