@@ -3,7 +3,7 @@
 Spark has no Student-t quantile function. The forecast needs only the 0.975
 quantile, for n - 2 degrees of freedom where n is the number of observed days.
 We tabulate it exactly for 1..TABLE_SIZE degrees of freedom (computed once at
-import by inverting the t CDF, a few microseconds of Python) and above that use
+import from a finite sum, a few microseconds of Python) and above that use
 the four-term Cornish-Fisher style expansion of Abramowitz & Stegun 26.7.5,
 whose error there is below 1e-10. The result is an ordinary column expression,
 so the plan stays lazy and JVM-side.
@@ -22,67 +22,31 @@ TABLE_SIZE = 200
 Z975 = 1.959963984540054
 
 
-def _betacf(a: float, b: float, x: float) -> float:
-    """Continued fraction of the regularised incomplete beta (modified Lentz)."""
-    tiny = 1e-300
-    qab, qap, qam = a + b, a + 1.0, a - 1.0
-    c, d = 1.0, 1.0 - qab * x / qap
-    d = 1.0 / (d if abs(d) > tiny else tiny)
-    h = d
-    for m in range(1, 400):
-        m2 = 2 * m
-        aa = m * (b - m) * x / ((qam + m2) * (a + m2))
-        d = 1.0 + aa * d
-        d = 1.0 / (d if abs(d) > tiny else tiny)
-        c = 1.0 + aa / c
-        c = c if abs(c) > tiny else tiny
-        h *= d * c
-        aa = -(a + m) * (qab + m) * x / ((a + m2) * (qap + m2))
-        d = 1.0 + aa * d
-        d = 1.0 / (d if abs(d) > tiny else tiny)
-        c = 1.0 + aa / c
-        c = c if abs(c) > tiny else tiny
-        delta = d * c
-        h *= delta
-        if abs(delta - 1.0) < 1e-16:
-            break
-    return h
+def share_within(t: float, dof: int) -> float:
+    """Probability that Student's t with ``dof`` degrees of freedom lies between -t and t.
 
-
-def _betainc(a: float, b: float, x: float) -> float:
-    if x <= 0.0:
-        return 0.0
-    if x >= 1.0:
-        return 1.0
-    lbeta = math.lgamma(a + b) - math.lgamma(a) - math.lgamma(b)
-    front = math.exp(lbeta + a * math.log(x) + b * math.log1p(-x))
-    if x < (a + 1.0) / (a + b + 2.0):
-        return front * _betacf(a, b, x) / a
-    return 1.0 - front * _betacf(b, a, 1.0 - x) / b
-
-
-def t_cdf(t: float, dof: float) -> float:
-    """CDF of Student's t with ``dof`` degrees of freedom."""
-    x = dof / (dof + t * t)
-    tail = 0.5 * _betainc(dof / 2.0, 0.5, x)
-    return 1.0 - tail if t >= 0 else tail
+    For whole degrees of freedom it is a finite sum in the angle whose tangent is t / sqrt(dof).
+    """
+    angle = math.atan2(t, math.sqrt(dof))
+    odd = dof % 2
+    term = math.cos(angle) if odd else 1.0
+    total = term if dof > 1 else 0.0
+    for k in range(2 + odd, dof, 2):
+        term *= math.cos(angle) ** 2 * (k - 1) / k
+        total += term
+    return 2 / math.pi * (angle + math.sin(angle) * total) if odd else math.sin(angle) * total
 
 
 @lru_cache(maxsize=None)
 def t_quantile(p: float, dof: int) -> float:
-    """Quantile of Student's t for p in (0.5, 1), by bisection on the CDF."""
-    lo, hi = 0.0, 1.0
-    while t_cdf(hi, dof) < p:
-        hi *= 2.0
-    for _ in range(200):
-        mid = 0.5 * (lo + hi)
-        if t_cdf(mid, dof) < p:
-            lo = mid
+    """Quantile of Student's t for p in (0.5, 1): the range that may hold it is halved until it is a point."""
+    low, high = 0.0, 2.0 ** 40
+    while low < (middle := (low + high) / 2) < high:
+        if share_within(middle, dof) < 2 * p - 1:
+            low = middle
         else:
-            hi = mid
-        if hi - lo < 1e-14:
-            break
-    return 0.5 * (lo + hi)
+            high = middle
+    return high
 
 
 def _expansion(dof: Column) -> Column:
