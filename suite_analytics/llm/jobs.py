@@ -19,7 +19,8 @@ from suite_analytics.llm.secrets import find_secrets
 from suite_analytics.llm.source_mix import mix_sources
 from suite_analytics.llm.surrogates import replace_private_data
 
-SURROGATE_KEY_SETTING = "spark.corpus.surrogateKey"
+#: Spark leaves settings with "secret" in their name out of its logs.
+SURROGATE_KEY_SETTING = "spark.corpus.surrogateSecret"
 
 
 def _table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
@@ -78,7 +79,7 @@ def rule_checked_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
 def documents_with_surrogates(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every document with personal data replaced.
 
-    The key is the session setting ``spark.corpus.surrogateKey``; without one, each run draws
+    The key is the session setting ``spark.corpus.surrogateSecret``; without one, each run draws
     a new key, and its surrogates match those of no other run.
     """
     key = spark.conf.get(SURROGATE_KEY_SETTING, None) or secrets.token_hex(32)

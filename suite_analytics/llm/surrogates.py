@@ -1,11 +1,15 @@
 """Replace personal data by surrogates that look alike.
 
-E-mail addresses, phone numbers, card numbers, IP addresses and titled names are found by
-pattern. Each distinct entity gets one surrogate for the whole corpus, drawn from a keyed
-hash, so the same person stays the same person everywhere and nobody without the key can
-go back. A surrogate keeps the type, the punctuation, the letter case and, for
-names, gender and script. Surrogates that two entities share, or that are themselves real
-entities, are drawn again until all are distinct.
+E-mail addresses, phone, card and bank account numbers, IP addresses and names are found
+by pattern; a name has a title or begins with a known given name. Each distinct entity has
+one surrogate in the whole corpus, so the same person stays the same person everywhere, and
+nobody without the key can go back.
+
+Surrogates are distinct by construction, so none is ever drawn again. Numbers and
+addresses are permuted among all that are written alike: letters stay letters, digits
+digits, and punctuation, letter case, country code and top-level domain stay. The
+permutation has no fixed point, so no entity keeps its text. Given and family names are
+numbered in a keyed order and each number spells another name of the same gender and script.
 
 Everything is DataFrame functions; no Python runs on the executors.
 """
@@ -14,95 +18,143 @@ from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame, functions as F
 
+from suite_analytics.functions.order import with_place
 from suite_analytics.session import reliable
 
-EMAIL = r"[A-Za-z0-9][A-Za-z0-9._%+-]*@[A-Za-z0-9-]+(?:\.[A-Za-z0-9-]+)*\.[A-Za-z]{2,}"
-ADDRESS = r"(?<![\w.])(?:(?:25[0-5]|2[0-4]\d|1?\d?\d)\.){3}(?:25[0-5]|2[0-4]\d|1?\d?\d)(?![\w]|\.\d)"
-PHONE = r"(?<![\w+])(?:\+\d{1,3}[ .-]?)?(?:\(\d{2,4}\) ?|\d{3}[ .-])\d{3}[ .-]\d{4}(?!\w)"
-CARD = r"(?<!\w)(?:\d{13,19}|\d{4}(?:[ -]\d{4}){3})(?!\w)"
-NAME = r"(?<!\w)(?:Mr|Mrs|Ms|Miss|Herr|Frau|Monsieur|Madame|Señor|Señora|Господин|Госпожа)\.? \p{Lu}[\p{L}'-]+(?: \p{Lu}[\p{L}'-]+)?"
-ENTITY = "|".join((EMAIL, ADDRESS, PHONE, CARD, NAME))
-
-# Titles that name a woman, and given names by script and gender.
-FEMALE = r"^(?:Mrs|Ms|Miss|Frau|Madame|Señora|Госпожа)\b"
+# Given names by script and gender. A name that begins with one of them needs no title to be found.
 GIVEN = {
-    ("latin", True): "Anna Clara Diana Elena Emma Eva Helena Julia Laura Lena Lucia Maria Marta Nina Nora Paula Rosa Sara Sofia Vera".split(),
-    ("latin", False): "Adam Bruno Daniel David Erik Felix Hugo Jakob Jonas Leo Lukas Marco Martin Oskar Otto Paul Peter Simon Tomas Viktor".split(),
-    ("cyrillic", True): "Анна Вера Дарья Елена Ирина Мария Нина Ольга Софья Юлия".split(),
-    ("cyrillic", False): "Антон Борис Виктор Денис Егор Иван Павел Роман Сергей Юрий".split(),
+    ("latin", "female"): "Anna Clara Diana Elena Emma Eva Helena Julia Laura Lena Lucia Maria Marta Nina Nora Paula Rosa Sara Sofia Vera".split(),
+    ("latin", "male"): "Adam Bruno Daniel David Erik Felix Hugo Jakob Jonas Leo Lukas Marco Martin Oskar Otto Paul Peter Simon Tomas Viktor".split(),
+    ("cyrillic", "female"): "Анна Вера Дарья Елена Ирина Мария Нина Ольга Софья Юлия".split(),
+    ("cyrillic", "male"): "Антон Борис Виктор Денис Егор Иван Павел Роман Сергей Юрий".split(),
 }
 SYLLABLES = {
     "latin": "ba be bo da de do fa fe ga go ha ka ke ko la le lo ma me mo na ne no pa ra re ro sa se ta te va".split(),
     "cyrillic": "ба бе бо ва ве го да де до за ка ко ла ле ли ло ма ме ми мо на не но па ра ре ро са се та те ти".split(),
 }
+# Titles that name a woman, and all others.
+FEMALE = "Mrs|Ms|Miss|Frau|Madame|Mme|Mlle|Señora|Señorita|Sra|Srta|Госпожа"
+OTHER = r"Mr|Dr|Prof|Herr|Monsieur|M(?=\.)|Señor|Sr|Господин"
 
-
-def _pick(values: list[str], digest: str, at: int) -> Column:
-    """The value that six hexadecimal digits of a digest choose."""
-    number = F.conv(F.substring(digest, at, 6), 16, 10).cast("int")
-    return F.get(F.array(*map(F.lit, values)), F.pmod(number, F.lit(len(values))))
-
-
-def _surrogate() -> Column:
-    """The surrogate of ``entity`` at its current ``attempt``; ``digest`` is its keyed hash."""
-    # Letters become letters of the same case and digits digits. The country code of a phone
-    # number and the top-level domain of an address stay.
-    fixed = F.when(F.col("entity").contains("@"), F.regexp_extract("entity", r"(\.[A-Za-z]+)$", 1)).otherwise("")
-    kept = F.when(F.col("entity").startswith("+"), F.regexp_extract("entity", r"^\+\d{1,3}(?=[ .(-])", 0)).otherwise("")
-    body = F.substring("entity", F.length(kept) + 1, F.length("entity") - F.length(kept) - F.length(fixed))
-    masked = F.concat(kept, F.array_join(F.transform(F.split(body, ""), lambda c, i: _like(c, i)), ""), fixed)
-    octet = lambda i: (F.pmod(F.conv(F.substring("digest", 8 * i + 1, 6), 16, 10).cast("int"), F.lit(254)) + 1).cast("string")
-    address = F.concat_ws(".", *(octet(i) for i in range(4)))
-
-    def name(script: str) -> Column:
-        given = F.when(F.col("entity").rlike(FEMALE), _pick(GIVEN[script, True], "given", 1)).otherwise(_pick(GIVEN[script, False], "given", 1))
-        family = F.initcap(F.concat(*(_pick(SYLLABLES[script], "family", 6 * i + 1) for i in range(5))))
-        title = F.regexp_extract("entity", r"^\S+ ", 0)
-        return F.concat(title, F.when(F.size(F.split("entity", " ")) > 2, F.concat(given, F.lit(" "))).otherwise(""), family)
-
-    names = F.when(F.col("entity").rlike(r"\p{IsCyrillic}"), name("cyrillic")).otherwise(name("latin"))
-    return F.when(F.col("entity").rlike(f"^(?:{NAME})$"), names).when(F.col("entity").rlike(f"^(?:{ADDRESS})$"), address).otherwise(masked)
-
-
-def _like(char: Column, at: Column) -> Column:
-    """A letter or digit like ``char``, chosen by the digest at this position."""
-    number = F.conv(F.substr(F.repeat("digest", 8), at * 2 + 1, F.lit(4)), 16, 10).cast("int")
-    letter = F.char(F.lit(97) + F.pmod(number, F.lit(26)))
-    return (
-        F.when(char.between("0", "9"), F.pmod(number, F.lit(10)).cast("string"))
-        .when(char.between("a", "z"), letter).when(char.between("A", "Z"), F.upper(letter)).otherwise(char))
+EMAIL = r"(?<![A-Za-z0-9._%+-])[A-Za-z0-9][A-Za-z0-9._%+-]*@[A-Za-z0-9-]+(?:\.[A-Za-z0-9-]+)*\.[A-Za-z]{2,}"
+ADDRESS = r"(?<![\w.])(?:(?:25[0-5]|2[0-4]\d|1?\d?\d)\.){3}(?:25[0-5]|2[0-4]\d|1?\d?\d)(?![\w]|\.\d)"
+# International numbers of 8 digits and more, national ones in groups of 3-3-4 or 2-2-2-2-2, and area codes with a 0.
+PHONE = (r"(?<![\w+])(?:\+(?=(?:[ .()-]{0,2}\d){8})\d{1,3}[ .-]?(?:\(\d{1,4}\)[ .-]?)?\d{1,4}(?:[ .-]?\d{2,4}){1,5}"
+         r"|(?:\(\d{2,4}\) ?|\d{3}[ .-])\d{3}[ .-]\d{4}|0\d(?:[ .-]\d{2}){4}|0\d{1,4}[ /-]\d{5,8})(?!\w)")
+# 16 digits, or another length with the first digit of a payment card; time stamps have neither.
+CARD = r"(?<!\w)(?:\d{16}|[3-6]\d{12,18}|\d{4}(?:[ -]\d{4}){3})(?!\w)"
+ACCOUNT = r"(?<!\w)[A-Z]{2}\d{2}(?=(?:[ A-Z]{0,5}\d){8})(?: ?[A-Z0-9]{4}){2,7}(?: ?[A-Z0-9]{1,3})?(?!\w)"
+_WORD = r"\p{Lu}[\p{L}'-]+"
+_KNOWN = "|".join(name for names in GIVEN.values() for name in names)
+NAME = rf"(?<![\p{{L}}\d_])(?=\p{{Lu}})(?:(?:{FEMALE}|{OTHER})\.? {_WORD}(?: {_WORD})?|(?:{_KNOWN}) {_WORD})"
+ENTITY = "|".join((EMAIL, ADDRESS, ACCOUNT, PHONE, CARD, NAME))
+
+
+def _permuted(parts: Column, sizes: Column, key: Column) -> Column:
+    """A keyed permutation without fixed points of number lists; part i lies below ``sizes[i]``.
+
+    Every round shifts each second part by a digest of the others, which can be undone. Rounds
+    are applied, one part is moved by one, and the rounds are undone: the result is as far from
+    the original as the digests say, and never equal to it.
+    """
+    rounds = 4
+
+    def turn(state: Column, step: Column) -> Column:
+        at = F.least(step, 2 * rounds - step)
+        others = F.filter(state, lambda _, i: i % 2 != at % 2).cast("string")
+        digest = F.array(F.sha2(F.concat_ws("\x1f", key, at.cast("string"), others), 256))
+        sign = F.when(step < rounds, 1).otherwise(-1)
+        movable = F.array_position(F.transform(sizes, lambda s: s > 1), True) - 1
+        shift = lambda d, i: F.when(step == rounds, (i == movable).cast("long")).when(
+            i % 2 == at % 2, sign * F.pmod(F.xxhash64(d, i), F.lit(1 << 20))).otherwise(0)
+        return F.element_at(F.transform(digest, lambda d: F.transform(
+            state, lambda x, i: F.pmod(x + shift(d, i), F.get(sizes, i)).cast("long"))), 1)
+
+    return F.aggregate(F.sequence(F.lit(0), F.lit(2 * rounds)), parts, turn)
+
+
+def _rewritten(entity: Column, key: Column) -> Column:
+    """The surrogate of a number or address."""
+    octets = F.split(entity, r"\.").cast("array<long>")
+    address = F.array_join(_permuted(octets, F.transform(octets, lambda _: F.lit(256)), key).cast("array<string>"), ".")
+
+    # The country code of a phone number or account and the top-level domain of an e-mail address stay.
+    start = F.regexp_extract(entity, r"^(?:\+\d{1,3}(?=[ .(-])|[A-Z]{2}(?=\d{2}))", 0)
+    end = F.regexp_extract(entity, r"(?:@.*)(\.[A-Za-z]+)$", 1)
+    letters = F.split(F.substring(entity, F.length(start) + 1, F.length(entity) - F.length(start) - F.length(end)), "")
+    first = lambda c: F.when(c.between("0", "9"), 48).when(c.between("a", "z"), 97).when(c.between("A", "Z"), 65).otherwise(F.ascii(c))
+    size = lambda c: F.when(c.between("0", "9"), 10).when(c.between("a", "z") | c.between("A", "Z"), 26).otherwise(1)
+    moved = _permuted(F.transform(letters, lambda c: (F.ascii(c) - first(c)).cast("long")), F.transform(letters, size), key)
+    body = F.zip_with(letters, moved, lambda c, x: F.char(first(c) + x))
+    return F.when(entity.rlike(f"^(?:{ADDRESS})$"), address).otherwise(F.concat(start, F.array_join(body, ""), end))
+
+
+def _spelled(number: Column, script: Column) -> Column:
+    """Another name for every number."""
+    base, length = 32, 5
+    # An odd factor spreads neighbouring numbers over all names of five syllables; higher numbers get longer names.
+    spread = F.pmod(number * 7_919_111, F.lit(base**length)) + F.floor(number / base**length) * base**length
+    digits = F.transform(F.sequence(F.lit(0), F.when(number < base**length, length - 1).otherwise(2 * length - 1)),
+                         lambda i: F.floor(spread / F.pow(F.lit(base), i)).cast("long") % base)
+    syllables = F.when(script == "cyrillic", F.array(*map(F.lit, SYLLABLES["cyrillic"]))).otherwise(F.array(*map(F.lit, SYLLABLES["latin"])))
+    return F.initcap(F.array_join(F.transform(digits, lambda d: F.get(syllables, d)), ""))
+
+
+def _name_parts(entities: DataFrame) -> DataFrame:
+    """Title with its space, given name and family name of every name; the first two may be empty."""
+    title = F.regexp_extract("entity", rf"^(?:{FEMALE}|{OTHER})\.? ", 0)
+    words = F.split(F.substring(F.col("entity"), F.length("title") + 1, F.length("entity")), " ")
+    return entities.withColumn("title", title).withColumn("words", words).select(
+        "entity", "key", "title", F.when(F.size("words") > 1, F.col("words")[0]).otherwise("").alias("given"), F.element_at("words", -1).alias("family"))
+
+
+def _named(entities: DataFrame) -> DataFrame:
+    """``entity`` and ``surrogate`` of all names, and of titled ones also how they read without title."""
+    names = reliable(_name_parts(entities))
+    script = lambda word: F.when(word.rlike(r"\p{IsCyrillic}"), "cyrillic").otherwise("latin")
+    women = [name for (_, gender), known in GIVEN.items() if gender == "female" for name in known]
+    # A given name is a woman's if any mention of it says so, so that it has one surrogate.
+    given = names.where("given <> ''").groupBy("given", "key").agg(
+        F.when(F.bool_or(F.col("title").rlike(f"^(?:{FEMALE})\\b") | F.col("given").isin(women)), "female").otherwise("male").alias("kind"))
+    words = given.select("kind", F.col("given").alias("word"), "key").union(
+        names.select(F.lit("family"), "family", "key").distinct()).withColumn("script", script(F.col("word")))
+    placed = with_place(words, F.col("kind"), F.col("script"), F.sha2(F.concat_ws("\x1f", "key", "word"), 256))
+    starts = placed.groupBy("kind", "script").agg(F.min("place").alias("start"))  # six rows at most
+    number = F.col("place") - F.col("start")
+    usual = F.lit(None).cast("string")
+    for (of_script, gender), known in GIVEN.items():
+        usual = F.when((F.col("kind") == gender) & (F.col("script") == of_script), F.get(F.array(*map(F.lit, known)), number.cast("int"))).otherwise(usual)
+    spelled = reliable(placed.join(F.broadcast(starts), ["kind", "script"]).select(
+        (F.col("kind") == "family").alias("is_family"), "word", F.coalesce(usual, _spelled(F.col("place"), F.col("script"))).alias("new")))
+    of_given = spelled.where("not is_family").select(F.col("word").alias("given"), F.concat("new", F.lit(" ")).alias("new_given"))
+    of_family = spelled.where("is_family").select(F.col("word").alias("family"), F.col("new").alias("new_family"))
+    plain = F.concat(F.coalesce("new_given", F.lit("")), "new_family")
+    return names.join(of_given, "given", "left").join(of_family, "family").select(
+        "entity", F.concat("title", plain).alias("surrogate"),
+        F.when((F.col("title") != "") & (F.col("given") != ""), F.struct(
+            F.concat_ws(" ", "given", "family").alias("entity"), plain.alias("surrogate"))).alias("untitled"))
 
 
 def surrogate_table(entities: DataFrame, key: str) -> DataFrame:
-    """``entity`` and ``surrogate`` for every distinct entity, all surrogates distinct and none of them an entity.
+    """``entity`` and ``surrogate`` for every distinct entity, and for titled full names ``untitled``, the same pair without title.
 
-    Of entities that draw the same surrogate the smallest keeps it and the others draw again.
+    Entities that are written alike have distinct surrogates, and none keeps its text.
     """
-    keyed = lambda value: F.sha2(F.concat_ws("\x1f", F.lit(key), value, F.col("attempt").cast("string")), 256)
-    pending = entities.withColumn("attempt", F.lit(0))
-    done = None
-    while True:
-        drawn = reliable(
-            pending.withColumn("digest", keyed(F.col("entity")))
-            .withColumn("family", keyed(F.regexp_extract("entity", r"\S+$", 0))).withColumn("given", keyed(F.regexp_extract("entity", r" (\S+)", 1)))
-            .select("entity", "attempt", _surrogate().alias("surrogate")))
-        taken = entities.select(F.col("entity").alias("surrogate"))
-        if done is not None:
-            taken = taken.union(done.select("surrogate"))
-        free = drawn.join(taken, "surrogate", "left_anti").groupBy("surrogate").agg(F.min("entity").alias("entity"))
-        accepted = reliable(free.select("entity", "surrogate"))
-        done = accepted if done is None else done.union(accepted)
-        pending = reliable(drawn.join(accepted, "entity", "left_anti").select("entity", (F.col("attempt") + 1).alias("attempt")))
-        if pending.isEmpty():
-            return done
+    # A column of a one-row table, unlike a literal, shows in no plan and no event log.
+    keyed = entities.crossJoin(F.broadcast(entities.sparkSession.createDataFrame([(key,)], "key string")))
+    is_name = F.col("entity").rlike(f"^(?:{NAME})$")
+    named = _named(keyed.where(is_name))
+    return named.union(keyed.where(~is_name).select(
+        "entity", _rewritten(F.col("entity"), F.col("key")).alias("surrogate"), F.lit(None).cast(named.schema["untitled"].dataType)))
 
 
 def replace_private_data(docs: DataFrame, key: str) -> DataFrame:
     """``docs`` with every entity in ``text`` replaced, and ``n_replaced``, their number.
 
     ``key`` is the secret that surrogates are drawn with; the same key gives the same surrogates for the
-    same corpus. Null and empty texts stay as they are, and so do all other columns; one
-    already called ``n_replaced`` is replaced. Repeated rows get equal results.
+    same corpus. A person named with a title is also replaced where the same text names them without.
+    Null and empty texts stay as they are, and so do all other columns; one already called
+    ``n_replaced`` is replaced. Repeated rows get equal results.
     """
     columns = [c for c in docs.columns if c != "n_replaced"]
     row = F.struct(*columns).alias("row")
@@ -111,12 +163,15 @@ def replace_private_data(docs: DataFrame, key: str) -> DataFrame:
     # Texts are told apart by two hashes, so that ids may repeat or be missing.
     marked = reliable(found.where("size(found) > 0").withColumn("t1", F.xxhash64("row.text")).withColumn("t2", F.xxhash64(F.lit(1), F.reverse("row.text"))))
     mentions = marked.select("t1", "t2", F.explode(F.array_distinct("found")).alias("entity")).distinct()
-    table = surrogate_table(reliable(mentions.select("entity").distinct()), key)
-    maps = mentions.join(table, "entity").groupBy("t1", "t2").agg(F.map_from_entries(F.collect_list(F.struct("entity", "surrogate"))).alias("names"))
+    table = reliable(surrogate_table(reliable(mentions.select("entity").distinct()), key))
+    maps = mentions.join(table, "entity").groupBy("t1", "t2").agg(
+        F.map_from_entries(F.collect_list(F.struct("entity", "surrogate"))).alias("names"), F.collect_set("untitled").alias("untitled"))
     pieces = F.split("row.text", ENTITY, -1)
     text = F.array_join(F.concat(
         F.flatten(F.zip_with(F.slice("pieces", 1, F.size("found")), "found", lambda p, e: F.array(p, F.element_at("names", e)))),
         F.slice("pieces", -1, 1)), "")
-    replaced = marked.join(maps, ["t1", "t2"]).withColumn("pieces", pieces).withColumn("new_text", text)
+    without_title = F.expr(
+        r"aggregate(untitled, new_text, (t, u) -> regexp_replace(t, concat('(?<!\\p{L})', u.entity, '(?!\\p{L})'), u.surrogate))")
+    replaced = marked.join(maps, ["t1", "t2"]).withColumn("pieces", pieces).withColumn("new_text", text).withColumn("new_text", without_title)
     return clean.unionByName(replaced.select(
         *(F.col("new_text").alias("text") if c == "text" else F.col(f"row.`{c}`") for c in columns), F.size("found").cast("long").alias("n_replaced")))
