@@ -335,8 +335,11 @@ def _uploads(spark: SparkSession, tables_dir: str) -> DataFrame:
     return spark.read.parquet(table_path(tables_dir, "uploads"))
 
 
-def read_executions(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return uploads.read_executions(_lines(spark, tables_dir))
+def read_executions(spark: SparkSession, tables_dir: str, rejected: str | None = None) -> DataFrame:
+    """The typed lines of all readable uploads; ``rejected`` names the table of uploads that lack columns, with every missing one."""
+    lines = _lines(spark, tables_dir)
+    uploads.uploads_lacking_columns(lines).write.parquet(rejected or fresh_folder(spark, "uploads-lacking-columns"))
+    return uploads.read_executions(lines)
 
 
 def parse_timestamps(spark: SparkSession, tables_dir: str) -> DataFrame:

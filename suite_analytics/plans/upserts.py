@@ -61,7 +61,7 @@ def merge_uploads(
         return read_merged(spark, target)
     applied = _applied_uploads(spark, target, committed)
     fresh = uploads.join(applied, "upload_id", "left_anti")
-    typed, verdict = up.parsed_uploads(upload_lines.join(fresh, "upload_id", "left_semi"))
+    typed, verdict = up.parsed_uploads(upload_lines.join(fresh, "upload_id", "left_semi"), up.EXECUTION_COLUMNS[2:])
     attempt = tables.new_attempt()
     record = f"{_record_root(target)}/batch={batch}/attempt={attempt}"
     fresh.join(verdict.select("upload_id", "accepted"), "upload_id", "left").select(

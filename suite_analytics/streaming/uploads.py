@@ -2,10 +2,10 @@
 
 Two tables grow as files arrive: ``uploads`` has one row per file and
 ``upload_lines`` its lines, in any order. The stream follows both. Each
-micro-batch looks at the uploads that something arrived for, and those whose
-lines are all there are parsed, validated and merged into the executions table
-with ``plans.upserts.merge_uploads``. An upload that still lacks lines is looked
-at again when they arrive. A replayed batch finds its part committed or writes a
+micro-batch looks at the files that something arrived for. Uploads whose lines are
+all there are parsed, validated and merged into the executions table with
+``plans.upserts.merge_uploads``, unless an earlier upload of the same file still
+lacks lines; both are looked at again when these arrive. A replayed batch finds its part committed or writes a
 new attempt of it, and a file already merged is never merged again, so restarts
 neither lose nor duplicate rows.
 """
@@ -23,10 +23,19 @@ UPLOADS_SCHEMA = "upload_id bigint, file_name string, received_at timestamp, sou
 LINES_SCHEMA = "upload_id bigint, line_no int, line string"
 
 
-def complete_uploads(uploads: DataFrame, upload_lines: DataFrame) -> DataFrame:
-    """The uploads of which at least ``line_count`` lines are there."""
+def ready_uploads(uploads: DataFrame, upload_lines: DataFrame) -> DataFrame:
+    """The uploads that are complete and follow no incomplete upload of their file.
+
+    An upload is complete when at least ``line_count`` lines of it are there. The first received
+    upload of a file supplies its rows, so a resend waits until the ones before it are complete.
+    """
     present = upload_lines.groupBy("upload_id").agg(F.count(F.lit(1)).alias("_present"))
-    return uploads.join(present, "upload_id", "left").where(F.coalesce("_present", F.lit(0)) >= F.col("line_count")).drop("_present")
+    turn = F.struct("received_at", "upload_id")
+    counted = uploads.join(present, "upload_id", "left").withColumn(
+        "_open", F.when(F.coalesce("_present", F.lit(0)) < F.col("line_count"), turn))
+    first_open = counted.groupBy("file_name").agg(F.min("_open").alias("_first_open"))
+    return counted.join(first_open, "file_name").where(F.col("_first_open").isNull() | (turn < F.col("_first_open"))) \
+        .select(*uploads.columns)
 
 
 def stream_uploads(
@@ -44,9 +53,11 @@ def stream_uploads(
 
     def merge(batch: DataFrame, epoch: int) -> None:
         # Both tables are listed anew, since a batch holds only what arrived last.
-        touched = batch.distinct()
-        uploads, lines = (spark.read.schema(schema).parquet(s).join(touched, "upload_id", "left_semi") for s, schema in sources)
-        upserts.merge_uploads(spark, lines, complete_uploads(uploads, lines), target, epoch)
+        uploads, lines = (spark.read.schema(schema).parquet(s) for s, schema in sources)
+        touched = uploads.join(batch.distinct(), "upload_id", "left_semi").select("file_name").distinct()
+        uploads = uploads.join(touched, "file_name", "left_semi")
+        lines = lines.join(uploads.select("upload_id"), "upload_id", "left_semi")
+        upserts.merge_uploads(spark, lines, ready_uploads(uploads, lines), target, epoch)
 
     writer = changed.union(changed_lines).writeStream.option("checkpointLocation", checkpoint).foreachBatch(merge)
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="1 minute")

@@ -45,3 +45,20 @@ def test_upload_waits_for_its_last_lines(spark, scratch):
         stream_up.stream_uploads(spark, source, lines, target, checkpoint).awaitTermination()
         found.append(upserts.read_merged(spark, target).count())
     assert found == [0, 0, 2]
+
+
+def test_first_upload_wins_though_its_lines_arrive_last(spark, scratch):
+    """A complete resend arrives while the first upload of the file still lacks a line."""
+    every = lines_df(spark, FILES)
+    count = every.where("upload_id = 1").count()
+    day = dt.datetime(2024, 3, 5)
+    uploads = uploads_df(spark, [(1, "a.csv", day), (7, "a.csv", day + dt.timedelta(days=1))]).withColumn("line_count", F.lit(count))
+    source, lines, target, checkpoint = (f"{scratch}/{name}" for name in ("uploads", "lines", "merged", "checkpoint"))
+    uploads.write.parquet(f"{source}/round=1")
+    resend = every.where("upload_id = 1").withColumn("upload_id", F.lit(7).cast("long"))
+    found = []
+    for n, part in enumerate((every.where("upload_id = 1 and line_no = 0").union(resend), every.where("upload_id = 1 and line_no > 0")), start=1):
+        part.coalesce(1).write.parquet(f"{lines}/round={n}")
+        stream_up.stream_uploads(spark, source, lines, target, checkpoint).awaitTermination()
+        found.append([r.upload_id for r in upserts.read_merged(spark, target).collect()])
+    assert found == [[], [1, 1]]
