@@ -3,8 +3,8 @@
 Rows with all four measures are scored; the others get a null score and flag
 and belong to neither cohort. A row is anomalous when its score is strictly
 above the (1 - contamination) quantile of all scores. The scored table is
-checkpointed once (shared folder, lineage cut) because the quantile cut and
-every summary read it again; the forest itself is never refitted per action.
+written once (shared folder, lineage cut) because the quantile cut and every
+summary read it again; the forest itself is never refitted per action.
 """
 
 from __future__ import annotations
@@ -42,14 +42,17 @@ def standardize_metrics(runs: DataFrame, features=FEATURES) -> DataFrame:
     return runs.crossJoin(F.broadcast(stats)).withColumns(z).drop(*stats.columns)
 
 
-def score_anomalies(runs: DataFrame, trees: int = 100, sample_size: int = 256, seed: int = 42) -> DataFrame:
-    """Append the z columns and ``anomaly_score`` in (0, 1]; checkpointed.
+def score_anomalies(
+    runs: DataFrame, trees: int = 100, sample_size: int = 256, seed: int = 42, measures: DataFrame | None = None
+) -> DataFrame:
+    """Append ``anomaly_score`` in (0, 1]; written once and read back.
 
     The forest is fitted once on all scored rows and the same seed gives the same
-    scores under any partitioning. The scored table is checkpointed because the
-    quantile cut and every summary read it again.
+    scores under any partitioning. The scored table is written because the
+    quantile cut and every summary read it again. ``measures`` is as in
+    ``fit_forest_model``.
     """
-    return reliable(fit_forest_model(runs, trees, sample_size, seed).score(runs))
+    return reliable(fit_forest_model(runs if measures is None else measures, trees, sample_size, seed).score(runs))
 
 
 def anomaly_cut(scored: DataFrame, contamination: float = 0.05, exact: bool = True) -> float | None:
@@ -80,9 +83,10 @@ def detect_anomalies(
     sample_size: int = 256,
     seed: int = 42,
     exact: bool = True,
+    measures: DataFrame | None = None,
 ) -> DataFrame:
     """Score and flag every execution in one call."""
-    return flag_anomalies(score_anomalies(runs, trees, sample_size, seed), contamination, exact)
+    return flag_anomalies(score_anomalies(runs, trees, sample_size, seed, measures), contamination, exact)
 
 
 def anomaly_summary(flagged: DataFrame) -> DataFrame:
@@ -150,74 +154,52 @@ def anomaly_thresholds(flagged: DataFrame, exact: bool = True) -> DataFrame:
     ).select("duration_limit", F.lit(cpu).cast("double").alias("cpu_limit"))
 
 
-def _complete() -> Column:
+def _measured() -> Column:
+    """Whether a row has all four measures."""
     complete = F.lit(True)
-    for c in Z_COLS:
-        complete = complete & F.col(c).isNotNull()
+    for f in FEATURES:
+        complete = complete & nan_to_null(f).isNotNull()
     return complete
 
 
 @dataclass(frozen=True)
 class AnomalyModel:
-    """A fitted scaler, forest and cut, applicable to new rows (e.g. a stream) without refitting."""
+    """A fitted forest and cut, applicable to new rows (e.g. a stream) without refitting."""
 
-    means: dict
-    stds: dict
     arrays: dict
     psi: int
     cut: float | None = None
 
-    def standardized(self, df: DataFrame) -> DataFrame:
-        """Append the z columns with the fitted means and population deviations."""
-        z = {}
-        for f in FEATURES:
-            x = nan_to_null(f)
-            sd = self.stds[f]
-            z[f"{f}_z"] = F.when(x.isNull(), F.lit(None).cast("double")).otherwise(
-                F.lit(0.0) if not sd else (x - F.lit(self.means[f])) / F.lit(sd)
-            )
-        return df.withColumns(z)
-
-    def score(self, df: DataFrame) -> DataFrame:
-        """Append the z columns and ``anomaly_score`` (null without all four measures)."""
-        out = self.standardized(df)
+    def score(self, df: DataFrame, column: str = "anomaly_score") -> DataFrame:
+        """Append the score (null without all four measures)."""
         if self.psi < 2:
-            return out.withColumn("anomaly_score", F.lit(None).cast("double"))
+            return df.withColumn(column, F.lit(None).cast("double"))
         udf = forest.score_udf(self.arrays, self.psi, df.sparkSession)
-        return out.withColumn("anomaly_score", F.when(_complete(), udf(*[F.col(c) for c in Z_COLS])))
+        return df.withColumn(column, F.when(_measured(), udf(*[F.col(f) for f in FEATURES])))
 
     def transform(self, df: DataFrame) -> DataFrame:
-        """Append the z columns, ``anomaly_score`` and ``is_anomaly`` (score above the learned cut)."""
-        cut = F.lit(self.cut).cast("double")
-        return self.score(df).withColumn("is_anomaly", F.col("anomaly_score") > cut)
+        """Append ``anomaly_score`` and ``is_anomaly`` (score above the learned cut)."""
+        return self.score(df).withColumn("is_anomaly", F.col("anomaly_score") > F.lit(self.cut).cast("double"))
 
 
 def fit_forest_model(runs: DataFrame, trees: int = 100, sample_size: int = 256, seed: int = 42) -> AnomalyModel:
-    """Fit the scaler (one aggregate) and the forest (bounded sample) on ``runs``; no cut yet."""
-    complete = F.lit(True)
-    for f in FEATURES:
-        complete = complete & F.col(f).isNotNull()
-    stats = runs.agg(
-        *[F.avg(f).alias(f"m_{f}") for f in FEATURES],
-        *[F.stddev_pop(f).alias(f"s_{f}") for f in FEATURES],
-        F.count_if(complete).alias("n"),
-    ).first()
-    means = {f: stats[f"m_{f}"] for f in FEATURES}
-    stds = {f: stats[f"s_{f}"] for f in FEATURES}
-    n = int(stats["n"])
-    psi = min(sample_size, n)
-    if psi < 2:
-        return AnomalyModel(means, stds, {}, psi)
-    draft = AnomalyModel(means, stds, {}, psi)
-    points = draft.standardized(runs).where(_complete()).select("execution_id", *Z_COLS)
-    arrays = forest.grow_forest(points, n, trees, psi, seed, Z_COLS)
-    return AnomalyModel(means, stds, arrays, psi)
+    """Fit the forest on a bounded sample of ``runs``; no cut yet.
+
+    Only ``execution_id`` and the four measures are read, so a caller whose table is
+    deduplicated over all its columns does well to pass one with these alone. The trees
+    split at points drawn evenly between the smallest and the largest value of a measure.
+    Standardised measures would therefore give the same trees and scores, and the
+    pass over the store that finds their means and deviations is not needed.
+    """
+    points = runs.where(_measured()).select("execution_id", *FEATURES)
+    arrays, psi = forest.grow_forest(points, trees, sample_size, seed, list(FEATURES))
+    return AnomalyModel(arrays, psi)
 
 
 def fit_anomaly_model(
     runs: DataFrame, contamination: float = 0.05, trees: int = 100, sample_size: int = 256, seed: int = 42
 ) -> AnomalyModel:
-    """Fit scaler and forest on ``runs`` and learn the score cut from its own scores."""
+    """Fit the forest on ``runs`` and learn the score cut from its own scores."""
     model = fit_forest_model(runs, trees, sample_size, seed)
     if model.psi < 2:
         return model

@@ -30,9 +30,13 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType
 
 EULER_GAMMA = 0.5772156649015329
-# Upper bound on trees x rows per tree: the pool and the model are broadcast, so
-# their size must not follow the data; 1M rows of four doubles is 32 MB.
+# Trees draw their rows from a pool that is sent to every task. It holds trees x rows per tree,
+# but no more than this many (32 MB) unless a single tree needs more.
 MAX_POOL_ROWS = 1_000_000
+# The table's size is estimated from the rows whose hashed id falls in this share of all hashes.
+SLICE = 1 / 256
+# Infinite measures count as this far out, so that a split can still be drawn before them.
+FARTHEST = 1e300
 
 NODE_SCHEMA = (
     "tree int, node int, feature int, threshold double, left int, right int, leaf_value double, is_leaf boolean"
@@ -72,44 +76,41 @@ def _grow_tree(x: np.ndarray, rng: np.random.Generator, max_depth: int) -> list[
     return [tuple(n) for n in nodes]
 
 
-def draw_pool(points: DataFrame, n: int, pool_size: int, seed: int, prefilter: bool = True) -> DataFrame:
+def draw_pool(points: DataFrame, pool_size: int, seed: int) -> DataFrame:
     """The ``pool_size`` rows of smallest seeded hash of ``execution_id`` (all rows if fewer).
 
-    A hash threshold chosen from n keeps about four times the pool before the
-    distributed top-k, so no task ever merges more than a few pool sizes of rows.
-    The filter only reads the id, so Catalyst applies it before deduplication.
+    A hash limit chosen from the estimated number of rows keeps about four times the
+    pool before the distributed top-k, so no task merges more than a few pool sizes of
+    rows. The filter only reads the id, so Catalyst applies it before deduplication.
     """
-    key = F.xxhash64(F.lit(int(seed)), F.col("execution_id"))
-    keyed = points.withColumn("_h", key)
-    keep = min(1.0, 4.0 * pool_size / max(n, 1)) if prefilter else 1.0
-    if keep < 1.0:
-        # Hashes are uniform over the signed 64-bit range; keep the lowest fraction.
-        cut = -(2**63) + int(keep * (2**64 - 1))
-        keyed = keyed.where(F.col("_h") < F.lit(cut))
-    return keyed.orderBy("_h", "execution_id").limit(pool_size).drop("_h")
-
-
-def grow_forest(points: DataFrame, n: int, trees: int, psi: int, seed: int, z_cols: list[str]) -> dict:
-    """Sample and grow ``trees`` trees in parallel; returns the dense node arrays.
-
-    The pool (at most ``trees * psi`` rows, whatever n) is broadcast; a
-    ``mapInPandas`` over the tree numbers lets each task draw its trees' ``psi``
-    rows without replacement from a generator seeded by (seed, tree) and grow
-    them, so trees spread over the cluster and no per-tree shuffle is needed.
+    keyed = points.withColumn("_h", F.xxhash64(F.lit(int(seed)), F.col("execution_id")))
+    # Hashes are uniform over the signed 64-bit range; keep the lowest share.
+    lowest = lambda share: keyed.where(F.col("_h") < F.lit(int(share * 2**64) - 2**63))
+    in_slice = lowest(SLICE).count()
+    share = 4.0 * pool_size * SLICE / max(in_slice, 1)
+    # A small slice says little about the number of rows; such a table is read whole.
+    kept = lowest(share) if share < 1 and in_slice > 100 else keyed
+    return kept.orderBy("_h", "execution_id").limit(pool_size).drop("_h")
+
+
+def grow_forest(points: DataFrame, trees: int, sample_size: int, seed: int, columns: list[str]) -> tuple[dict, int]:
+    """Sample and grow ``trees`` trees in parallel; returns the dense node arrays and the rows per tree.
+
+    A tree gets ``sample_size`` rows, or all of a smaller table. The pool is broadcast; a
+    ``mapInPandas`` over the tree numbers lets each task draw its trees' rows without
+    replacement from a generator seeded by (seed, tree) and grow them, so trees spread
+    over the cluster and no per-tree shuffle is needed. With fewer than two rows there
+    is nothing to split and no forest.
     """
-    if trees * psi > MAX_POOL_ROWS:
-        raise ValueError(f"trees x sample size = {trees * psi} exceeds {MAX_POOL_ROWS} broadcast rows")
     spark = points.sparkSession
-    wanted = min(n, trees * psi)
-    pool = draw_pool(points, n, trees * psi, seed).toPandas()
-    if len(pool) < wanted:
-        # The hash prefilter keeps four times the pool on average; should it ever
-        # keep too few rows, take the exact top-k without it.
-        pool = draw_pool(points, n, trees * psi, seed, prefilter=False).toPandas()
-    pool = pool.sort_values("execution_id", kind="stable")
-    shared = spark.sparkContext.broadcast(pool[z_cols].to_numpy(dtype=float))
+    pool_size = max(sample_size, min(trees * sample_size, MAX_POOL_ROWS))
+    pool = draw_pool(points, pool_size, seed).toPandas().sort_values("execution_id", kind="stable")
+    psi = min(sample_size, len(pool))
+    if psi < 2:
+        return {}, psi
+    shared = spark.sparkContext.broadcast(finite(pool[columns].to_numpy(dtype=float)))
     max_depth = max(0, math.ceil(math.log2(psi)))
-    columns = ["node", "feature", "threshold", "left", "right", "leaf_value", "is_leaf"]
+    fields = ["node", "feature", "threshold", "left", "right", "leaf_value", "is_leaf"]
 
     def grow(batches):
         x = shared.value
@@ -118,7 +119,7 @@ def grow_forest(points: DataFrame, n: int, trees: int, psi: int, seed: int, z_co
             for tree in batch["id"].tolist():
                 rng = np.random.default_rng([int(seed) & 0xFFFFFFFF, int(tree)])
                 rows = rng.choice(len(x), size=psi, replace=False)
-                out = pd.DataFrame(_grow_tree(x[rows], rng, max_depth), columns=columns)
+                out = pd.DataFrame(_grow_tree(x[rows], rng, max_depth), columns=fields)
                 out.insert(0, "tree", int(tree))
                 frames.append(out)
             if frames:
@@ -126,7 +127,7 @@ def grow_forest(points: DataFrame, n: int, trees: int, psi: int, seed: int, z_co
 
     slots = max(1, min(trees, spark.sparkContext.defaultParallelism))
     model = spark.range(trees).repartition(slots).mapInPandas(grow, NODE_SCHEMA)
-    return forest_arrays(model)
+    return forest_arrays(model), psi
 
 
 def forest_arrays(model: DataFrame) -> dict[str, np.ndarray]:
@@ -135,48 +136,50 @@ def forest_arrays(model: DataFrame) -> dict[str, np.ndarray]:
     trees = int(pdf["tree"].max()) + 1
     width = int(pdf["node"].max()) + 1
     arrays = {
-        "feature": np.zeros((trees, width), dtype=np.int64),
+        "feature": np.zeros((trees, width), dtype=np.int32),
         "threshold": np.zeros((trees, width)),
-        "left": np.zeros((trees, width), dtype=np.int64),
-        "right": np.zeros((trees, width), dtype=np.int64),
+        "child": np.zeros((trees, width, 2), dtype=np.int32),
         "leaf_value": np.zeros((trees, width)),
-        "is_leaf": np.ones((trees, width), dtype=bool),
     }
-    t, n = pdf["tree"].to_numpy(), pdf["node"].to_numpy()
-    for name in arrays:
-        arrays[name][t, n] = pdf[name].to_numpy()
-    arrays["feature"] = np.maximum(arrays["feature"], 0)
+    t, n, leaf = pdf["tree"].to_numpy(), pdf["node"].to_numpy(), pdf["is_leaf"].to_numpy()
+    arrays["feature"][t, n] = np.maximum(pdf["feature"], 0)
+    arrays["threshold"][t, n] = pdf["threshold"]
+    arrays["leaf_value"][t, n] = pdf["leaf_value"]
+    # A leaf leads to itself, so that rows on shorter paths wait there for the others.
+    for side, name in enumerate(("left", "right")):
+        arrays["child"][t, n, side] = np.where(leaf, n, pdf[name])
     return arrays
 
 
+def finite(x: np.ndarray) -> np.ndarray:
+    return np.clip(x, -FARTHEST, FARTHEST)
+
+
 def path_lengths(x: np.ndarray, arrays: dict[str, np.ndarray]) -> np.ndarray:
     """Mean path length over all trees for each row of ``x`` (vectorised per tree)."""
-    trees, width = arrays["feature"].shape
-    rows = np.arange(len(x))
+    trees, features = len(arrays["feature"]), x.shape[1]
+    flat = np.ascontiguousarray(x).ravel()
+    begin = np.arange(len(x)) * features
     total = np.zeros(len(x))
-    steps = max(1, int(math.ceil(math.log2(width + 1))) + 1)
-    for t in range(trees):
-        node = np.zeros(len(x), dtype=np.int64)
-        feat, thr = arrays["feature"][t], arrays["threshold"][t]
-        left, right, leaf = arrays["left"][t], arrays["right"][t], arrays["is_leaf"][t]
-        for _ in range(steps):
-            at_leaf = leaf[node]
-            if at_leaf.all():
+    for feature, threshold, child, value in zip(*(arrays[k] for k in ("feature", "threshold", "child", "leaf_value"))):
+        node, child = np.zeros(len(x), dtype=np.int32), child.ravel()
+        while True:
+            after = child[2 * node + (flat[begin + feature[node]] >= threshold[node])]
+            if np.array_equal(after, node):
                 break
-            goes_left = x[rows, feat[node]] < thr[node]
-            node = np.where(at_leaf, node, np.where(goes_left, left[node], right[node]))
-        total += arrays["leaf_value"][t][node]
+            node = after
+        total += value[node]
     return total / trees
 
 
 def score_udf(arrays: dict[str, np.ndarray], psi: int, spark):
-    """Pandas UDF computing the anomaly score from the z columns, with the model broadcast."""
+    """Pandas UDF computing the anomaly score from the four measures, with the model broadcast."""
     shared = spark.sparkContext.broadcast(arrays)
     norm = average_path(psi)
 
     @F.pandas_udf(DoubleType())
-    def anomaly_score(z1: pd.Series, z2: pd.Series, z3: pd.Series, z4: pd.Series) -> pd.Series:
-        x = np.column_stack([c.fillna(0.0).to_numpy(dtype=float) for c in (z1, z2, z3, z4)])
+    def anomaly_score(m1: pd.Series, m2: pd.Series, m3: pd.Series, m4: pd.Series) -> pd.Series:
+        x = finite(np.column_stack([c.fillna(0.0).to_numpy(dtype=float) for c in (m1, m2, m3, m4)]))
         return pd.Series(np.power(2.0, -path_lengths(x, shared.value) / norm))
 
     return anomaly_score

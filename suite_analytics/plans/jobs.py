@@ -13,6 +13,7 @@ import os
 
 from pyspark.sql import DataFrame, SparkSession
 
+from suite_analytics.functions.exprs import FEATURES
 from suite_analytics.operators import (
     alerts, anomalies, arrivals, builds, changes, cofailures, durations, environments, failures, flakiness, forecast, health,
     resources, retries, runners, trend,
@@ -38,8 +39,7 @@ ENVIRONMENT = ("status", "duration", "test_case_id", "environment", "run_date")
 CHANGE = ("status", "test_case_id", "lines_added", "lines_removed", "lines_changed")
 DAILY = ("status", "run_date")
 BUILD = ("status", "test_case_id", "build_id", "ts")
-ANOMALY = ("status", "test_case_id", "environment", "duration", "cpu_usage", "memory_usage", "response_time")
-REPORT = tuple(dict.fromkeys(ENVIRONMENT + CHANGE + ANOMALY))
+REPORT = tuple(dict.fromkeys(ENVIRONMENT + CHANGE + FEATURES))
 
 
 def runs(spark: SparkSession, tables_dir: str, columns: tuple[str, ...] | None = None) -> DataFrame:
@@ -69,11 +69,11 @@ def dedup_executions(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def overall_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return health.overall_summary(runs(spark, tables_dir, HEALTH))
+    return health.overall_summary(runs(spark, tables_dir, ("status", "duration")))
 
 
 def status_distribution(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return health.status_distribution(runs(spark, tables_dir, HEALTH))
+    return health.status_distribution(runs(spark, tables_dir, ("status",)))
 
 
 def per_test_stats(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -85,7 +85,7 @@ def duration_extremes(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def overall_thresholds(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return health.overall_thresholds(runs(spark, tables_dir, HEALTH))
+    return health.overall_thresholds(runs(spark, tables_dir, ("status", "duration")))
 
 
 # Planning and root causes
@@ -203,7 +203,9 @@ def daily_environment_pass_rate(spark: SparkSession, tables_dir: str) -> DataFra
 
 
 def approx_distinct_tests(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return environments.approx_distinct_tests(runs(spark, tables_dir, ENVIRONMENT))
+    # Copies of an execution do not change a distinct count, so they may stay.
+    store = executions(spark, table_path(tables_dir, "test_executions"), ("test_case_id", "environment"), unique=True)
+    return environments.approx_distinct_tests(store)
 
 
 # Code changes
@@ -285,39 +287,41 @@ def forecast_targets(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def standardize_metrics(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return anomalies.standardize_metrics(runs(spark, tables_dir, ANOMALY)).select("execution_id", *anomalies.Z_COLS)
+    return anomalies.standardize_metrics(runs(spark, tables_dir, FEATURES)).select("execution_id", *anomalies.Z_COLS)
 
 
 def anomaly_scores(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return anomalies.score_anomalies(runs(spark, tables_dir, ANOMALY)).select("execution_id", "anomaly_score")
+    return anomalies.score_anomalies(runs(spark, tables_dir, FEATURES)).select("execution_id", "anomaly_score")
 
 
-def flagged(spark: SparkSession, tables_dir: str, exact: bool = True) -> DataFrame:
-    return anomalies.detect_anomalies(runs(spark, tables_dir, ANOMALY), exact=exact)
+def flagged(spark: SparkSession, tables_dir: str, columns: tuple[str, ...], exact: bool = True) -> DataFrame:
+    """Scored and flagged executions with the measures and the named columns."""
+    measures = runs(spark, tables_dir, FEATURES)
+    return anomalies.detect_anomalies(runs(spark, tables_dir, (*FEATURES, *columns)), exact=exact, measures=measures)
 
 
 def flag_anomalies(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return flagged(spark, tables_dir).select("execution_id", "duration", "cpu_usage", "anomaly_score", "is_anomaly")
+    return flagged(spark, tables_dir, ()).select("execution_id", "duration", "cpu_usage", "anomaly_score", "is_anomaly")
 
 
 def anomaly_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return anomalies.anomaly_summary(flagged(spark, tables_dir))
+    return anomalies.anomaly_summary(flagged(spark, tables_dir, ("status",)))
 
 
 def top_anomalous_tests(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return anomalies.top_anomalous_tests(flagged(spark, tables_dir))
+    return anomalies.top_anomalous_tests(flagged(spark, tables_dir, ("test_case_id",)))
 
 
 def anomaly_environment(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return anomalies.anomaly_environment(flagged(spark, tables_dir))
+    return anomalies.anomaly_environment(flagged(spark, tables_dir, ("environment",)))
 
 
 def anomaly_thresholds(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return anomalies.anomaly_thresholds(flagged(spark, tables_dir))
+    return anomalies.anomaly_thresholds(flagged(spark, tables_dir, ()))
 
 
 def approx_anomaly_cut(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return flagged(spark, tables_dir, exact=False).select("execution_id", "anomaly_score", "is_anomaly")
+    return flagged(spark, tables_dir, (), exact=False).select("execution_id", "anomaly_score", "is_anomaly")
 
 
 def approx_cpu_limit(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -400,7 +404,7 @@ def resolve_settings(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def _report_inputs(spark: SparkSession, tables_dir: str, profile: str = "default") -> report.ReportInputs:
     params = settings.load_params(spark.read.parquet(table_path(tables_dir, "report_settings")), profile)
-    return report.prepare_inputs(runs(spark, tables_dir, REPORT), params)
+    return report.prepare_inputs(runs(spark, tables_dir, REPORT), params, runs(spark, tables_dir, FEATURES))
 
 
 def report_insights(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -417,7 +421,7 @@ def report_job(spark: SparkSession, tables_dir: str, profile: str = "default") -
 
 def report_by_profile(spark: SparkSession, tables_dir: str) -> DataFrame:
     profiles = settings.valid_profiles(spark.read.parquet(table_path(tables_dir, "report_settings")))
-    return report.report_by_profile(runs(spark, tables_dir, REPORT), profiles)
+    return report.report_by_profile(runs(spark, tables_dir, REPORT), profiles, runs(spark, tables_dir, FEATURES))
 
 
 def write_report(spark: SparkSession, tables_dir: str, profile: str = "default") -> DataFrame:
@@ -455,7 +459,7 @@ def stream_overall_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def stream_anomaly_flags(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Fit the model on the stored history, then flag the store as it streams through."""
-    model = anomalies.fit_anomaly_model(runs(spark, tables_dir, ANOMALY))
+    model = anomalies.fit_anomaly_model(runs(spark, tables_dir, FEATURES))
     target = fresh_folder(spark, "anomaly-flags")
     query = stream_anomalies.stream_anomaly_flags(
         spark, model, table_path(tables_dir, "test_executions"), target, fresh_folder(spark, "stream-checkpoint")

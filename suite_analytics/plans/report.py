@@ -6,8 +6,8 @@ section contributes detail and chart tables (computed by ``operators``), a few
 findings that quote its figures, and a few actions triggered when a figure
 crosses its threshold. Findings and actions are built from one-row summaries
 with ``format_string`` and ``posexplode``; a message whose figure is null is
-left out. The daily series and the flagged executions are computed once and
-checkpointed, because every section reads them.
+left out. The scored executions and the daily series are written once, because
+every section reads them.
 """
 
 from __future__ import annotations
@@ -74,11 +74,35 @@ class ReportInputs:
     limits: ActionLimits = ActionLimits()
 
 
-def prepare_inputs(runs: DataFrame, params: ReportParams = ReportParams()) -> ReportInputs:
-    runs = reliable(runs)
-    daily = reliable(trend.daily_pass_rate(runs))
-    flagged = anomalies.detect_anomalies(runs, params.contamination, seed=params.forest_seed)
-    return ReportInputs(runs, daily, flagged, params)
+def _scored_runs(runs: DataFrame, measures: DataFrame | None, seeds: list[int]) -> DataFrame:
+    """One written copy of the runs with a score column per forest seed; every section reads it."""
+    for seed in seeds:
+        model = anomalies.fit_forest_model(runs if measures is None else measures, seed=seed)
+        runs = model.score(runs, _score_column(seed))
+    return reliable(runs)
+
+
+def _score_column(seed: int) -> str:
+    return f"anomaly_score_{seed}"
+
+
+def _flagged(scored: DataFrame, params: ReportParams) -> DataFrame:
+    named = scored.withColumnRenamed(_score_column(params.forest_seed), "anomaly_score")
+    return anomalies.flag_anomalies(named, params.contamination)
+
+
+def prepare_inputs(runs: DataFrame, params: ReportParams = ReportParams(), measures: DataFrame | None = None) -> ReportInputs:
+    """Deduplicate and score the runs once and derive what several sections share.
+
+    ``measures`` may give the same runs with only the id and the four resource measures,
+    which makes fitting the anomaly model cheaper.
+    """
+    scored = _scored_runs(runs, measures, [params.forest_seed])
+    shared = _concurrently({
+        "daily": lambda: reliable(trend.daily_pass_rate(scored)),
+        "flagged": lambda: _flagged(scored, params),
+    })
+    return ReportInputs(scored, shared["daily"], shared["flagged"], params)
 
 
 def _num(c: Column, places: int = 2) -> Column:
@@ -108,19 +132,23 @@ def _section(summary: DataFrame, index: int, messages: list[Column]) -> DataFram
 
 
 def _summaries(inp: ReportInputs) -> dict[str, DataFrame]:
-    """The one-row summary of each section, computed once per report and checkpointed.
+    """The one-row summary of each section, computed once per report.
 
     Findings and actions both read them, so the exact quantiles and the
-    aggregates behind them run once, and each summary is a single row. Sections
-    already present in ``inp.summaries`` (shared with another profile) are not
-    computed again; the missing ones are built and checkpointed concurrently.
+    aggregates behind them run once. A summary is a single row, so it is kept as
+    local data of the plan. Sections already present in ``inp.summaries`` (shared with
+    another profile) are not computed again; the missing ones are built concurrently.
     """
     pending = {name: build for name, build in _section_summaries(inp).items() if name not in inp.summaries}
     if pending:
-        inp.summaries.update(_concurrently({name: (lambda b=build: reliable(b())) for name, build in pending.items()}))
+        inp.summaries.update(_concurrently({name: (lambda b=build: _local_row(b())) for name, build in pending.items()}))
     return inp.summaries
 
 
+def _local_row(summary: DataFrame) -> DataFrame:
+    return summary.sparkSession.createDataFrame(summary.toArrow())
+
+
 def _concurrently(tasks: dict) -> dict:
     """Run independent Spark actions from a few driver threads so their small jobs overlap.
 
@@ -332,27 +360,26 @@ def report_job(inp: ReportInputs) -> DataFrame:
     )
 
 
-def report_by_profile(runs: DataFrame, profiles: list[tuple[str, ReportParams]]) -> DataFrame:
+def report_by_profile(
+    runs: DataFrame, profiles: list[tuple[str, ReportParams]], measures: DataFrame | None = None
+) -> DataFrame:
     """The report of every profile side by side: ``report_job``'s rows plus a ``profile`` column.
 
-    Profiles share work: the prepared runs and the daily series are
-    checkpointed once, one forest is fitted per distinct seed, one cut is made
+    Profiles share work: the prepared runs are written once with the scores of one
+    forest per distinct seed, the daily series is written once, one cut is made
     per (seed, contamination), and a section summary is computed once for all
     profiles that agree on the parameters it reads (``SECTION_PARAMS``). Each
     profile's rows are exactly those ``report_job`` returns for it alone.
     """
-    runs = reliable(runs)
+    runs = _scored_runs(runs, measures, sorted({params.forest_seed for _, params in profiles}))
     daily = reliable(trend.daily_pass_rate(runs))
-    scored: dict[int, DataFrame] = {}
     flagged: dict[tuple[int, float], DataFrame] = {}
     shared: dict[tuple, DataFrame] = {}
     parts = []
     for name, params in profiles:
         seed, share = params.forest_seed, params.contamination
-        if seed not in scored:
-            scored[seed] = anomalies.score_anomalies(runs, seed=seed)
         if (seed, share) not in flagged:
-            flagged[(seed, share)] = anomalies.flag_anomalies(scored[seed], share)
+            flagged[(seed, share)] = _flagged(runs, params)
         inp = ReportInputs(runs, daily, flagged[(seed, share)], params)
         keys = {
             section: (section, *(getattr(params, f) for f in fields)) for section, fields in SECTION_PARAMS.items()

@@ -54,6 +54,21 @@ def test_same_seed_same_scores_under_any_partitioning(planted):
     assert sorted(a.collect()) == sorted(b.collect())
 
 
+def test_infinite_measures_and_a_pool_smaller_than_all_trees_ask_for(spark, planted, monkeypatch):
+    monkeypatch.setattr(forest, "MAX_POOL_ROWS", 500)
+    odd = planted.limit(1).select(F.lit(9999).cast("long").alias("execution_id"), "test_case_id", "environment", "status",
+                                  F.lit(float("inf")).alias("duration"), F.lit(99.0).alias("cpu_usage"),
+                                  F.lit(float("inf")).alias("memory_usage"), F.lit(float("-inf")).alias("response_time"))
+    scores = {r[0]: r[1] for r in anomalies.score_anomalies(planted.union(odd)).select("execution_id", "anomaly_score").collect()}
+    assert min(scores[i] for i in (9999, *range(5000, 5010))) > 0.6
+    assert np.median([v for k, v in scores.items() if k < 5000]) < 0.5
+
+
+def test_scores_of_tables_too_small_for_a_tree(planted):
+    assert anomalies.detect_anomalies(planted.where("execution_id = 1")).first()["anomaly_score"] is None
+    assert anomalies.detect_anomalies(planted.where("false")).collect() == []
+
+
 def test_average_path():
     assert forest.average_path(1) == 0.0 and forest.average_path(2) == 1.0
     assert forest.average_path(256) == pytest.approx(10.244770920, abs=1e-6)
