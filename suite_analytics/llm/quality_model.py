@@ -22,6 +22,10 @@ from suite_analytics.llm.arrays import text_slices
 #: Chunks are two neighbouring blocks of this many bytes, so each overlaps the next by half.
 BLOCK = 128
 WIDTH, STRIDE, CHANNELS, FILTERS, HIDDEN = 8, 2, 4, 32, 16
+#: Blocks filtered at once. A long text is read in such parts, so its filter responses never exist as a whole.
+PART_BLOCKS = 1024
+#: A longer text is learned from this many characters, in passages of 256 spread evenly over all of it.
+LEARNED_CHARS = 1 << 15
 
 Model = dict[str, np.ndarray]
 
@@ -43,11 +47,20 @@ def document_logits(part, model: Model) -> np.ndarray:
     lengths = np.diff(part.offsets)
     blocks = np.maximum(-(-lengths // BLOCK), 1)
     first = np.concatenate([[0], np.cumsum(blocks)])
-    # Every text starts at a block of its own and is followed by zero bytes.
+    # Every text starts at a block of its own.
     data = np.zeros(first[-1] * BLOCK + WIDTH, np.uint8)
-    data[np.repeat(first[:-1] * BLOCK - part.offsets[:-1], lengths) + np.arange(len(part.data))] = part.data
-    responses = _windows(data, model)[:first[-1] * BLOCK // STRIDE]
-    pooled = responses.reshape(first[-1], BLOCK // STRIDE, FILTERS).max(1)
+    for start, begin, end in zip(first * BLOCK, part.offsets[:-1], part.offsets[1:]):
+        data[start:start + end - begin] = part.data[begin:end]
+    pooled = np.empty((first[-1], FILTERS), np.float32)
+    for block in range(0, first[-1], PART_BLOCKS):
+        count = min(PART_BLOCKS, first[-1] - block)
+        responses = _windows(data[block * BLOCK:(block + count) * BLOCK + WIDTH], model)[:count * BLOCK // STRIDE]
+        pooled[block:block + count] = responses.reshape(count, BLOCK // STRIDE, FILTERS).max(1)
+    # The filters at the end of a text see zero bytes after it, not the next text.
+    ends = np.zeros((len(blocks), BLOCK + WIDTH), np.uint8)
+    ends[:, :BLOCK] = data[:-WIDTH].reshape(-1, BLOCK)[first[1:] - 1]
+    responses = _windows(np.append(ends, np.zeros(WIDTH, np.uint8)), model)[:ends.size // STRIDE]
+    pooled[first[1:] - 1] = responses.reshape(len(blocks), -1, FILTERS)[:, :BLOCK // STRIDE].max(1)
     last = np.zeros(first[-1], bool)
     last[first[1:] - 1] = True
     following = np.where(last[:, None], pooled, np.concatenate([pooled[1:], pooled[-1:]]))
@@ -113,15 +126,19 @@ def train_quality_model(docs: DataFrame, labels: DataFrame, max_per_label: int =
 
     ``labels`` has ``doc_id`` and ``quality`` (1 good, 0 bad; null is no label). The sample
     is the rows with the smallest hash of their id, so it is the same on every run. Only
-    these rows reach the driver.
+    these rows reach the driver, each with at most ``LEARNED_CHARS`` characters.
     """
     chosen = None
     for value in (0, 1):
         rows = labels.where(F.col("quality") == value).select("doc_id", "quality").orderBy(F.xxhash64("doc_id"), "doc_id").limit(max_per_label)
         chosen = rows if chosen is None else chosen.union(rows)
+    passages, length = LEARNED_CHARS // 256, F.length("text").cast("long")
+    spread = F.transform(F.sequence(F.lit(0), F.lit(passages - 1)), lambda i: F.substring(
+        F.col("text"), (F.lit(1) + F.floor(i * (length - 256) / (passages - 1))).cast("int"), F.lit(256)))
+    learned = F.when(length <= LEARNED_CHARS, F.col("text")).otherwise(F.array_join(spread, ""))
     # The sample is bounded by its two limits, so it can be sent to every task.
     sample = docs.select("doc_id", "text").join(F.broadcast(chosen), "doc_id").where("text is not null") \
-        .select("doc_id", "text", "quality").toPandas().sort_values(["doc_id", "text"])
+        .select("doc_id", learned.alias("text"), "quality").toPandas().sort_values(["doc_id", "text"])
     return fit(sample["text"].tolist(), sample["quality"].to_numpy())
 
 
