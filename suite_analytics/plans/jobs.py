@@ -15,8 +15,8 @@ from pyspark.sql import DataFrame, SparkSession
 
 from suite_analytics.functions.exprs import FEATURES
 from suite_analytics.operators import (
-    alerts, anomalies, arrivals, builds, changes, cofailures, durations, environments, failures, flakiness, forecast, health,
-    resources, retries, runners, trend,
+    alerts, anomalies, arrivals, bad_days, builds, changes, cofailures, durations, environments, failures, flakiness, forecast,
+    health, load, priorities, quarantine, resources, retries, runners, trend,
 )
 from suite_analytics.sources.executions import dedup_executions as _dedup
 from suite_analytics.sources import uploads
@@ -104,9 +104,25 @@ def plan_parallel_runs(spark: SparkSession, tables_dir: str) -> DataFrame:
     return runners.plan_parallel_runs(runs(spark, tables_dir, ("test_case_id", "duration")))
 
 
+def explain_bad_days(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return bad_days.explain_bad_days(runs(spark, tables_dir, ("status", "test_case_id", "environment", "build_id", "run_date")))
+
+
+def prioritize_tests(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return priorities.prioritize_tests(runs(spark, tables_dir, ("status", "test_case_id", "build_id", "run_date")))
+
+
+def parallel_load_impact(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return load.parallel_load_impact(runs(spark, tables_dir, ("ts", "environment", "status", "duration")))
+
+
 # Flakiness
 
 
+def quarantine_flaky_tests(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return quarantine.quarantine_flaky_tests(runs(spark, tables_dir, ("status", "test_case_id", "run_date")))
+
+
 def outcome_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
     return flakiness.outcome_counts(runs(spark, tables_dir, HEALTH))
 

@@ -8,8 +8,8 @@ import duckdb
 import pytest
 
 from suite_analytics.operators import (
-    alerts, arrivals, builds, changes, cofailures, durations, environments, failures, flakiness, forecast, health, retries,
-    trend,
+    alerts, arrivals, bad_days, builds, changes, cofailures, durations, environments, failures, flakiness, forecast, health,
+    load, quarantine, retries, trend,
 )
 from suite_analytics.plans import jobs
 from suite_analytics.sources import executions
@@ -38,6 +38,9 @@ CASES = {
     "duration_trend": durations.DURATION_TREND_SQL,
     "failing_since": failures.FAILING_SINCE_SQL,
     "tests_failing_together": cofailures.TESTS_FAILING_TOGETHER_SQL,
+    "explain_bad_days": bad_days.EXPLAIN_BAD_DAYS_SQL,
+    "parallel_load_impact": load.PARALLEL_LOAD_IMPACT_SQL,
+    "quarantine_flaky_tests": quarantine.QUARANTINE_FLAKY_TESTS_SQL,
     "environment_stats": environments.ENVIRONMENT_STATS_SQL,
     "environment_ranking": environments.ENVIRONMENT_RANKING_SQL,
     "environment_summary": environments.ENVIRONMENT_SUMMARY_SQL,
