@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import os
 import random
 
 import numpy as np
@@ -9,7 +10,9 @@ import pytest
 from pyspark.sql import functions as F
 
 from suite_analytics.functions import quantiles
+from suite_analytics.functions.exprs import FEATURES
 from suite_analytics.operators import anomalies, forest
+from suite_analytics.plans import jobs
 
 
 @pytest.fixture(scope="module")
@@ -113,3 +116,21 @@ def test_summaries_of_flags_set_by_hand(spark):
     assert tuple(anomalies.anomaly_environment(flagged).first()) == ("qa", 2, pytest.approx(200 / 3))
     # Normal durations 2, 4, 6, 8; the CPU quantile lies between the two largest of 10, 20, 30, 40.
     assert tuple(anomalies.anomaly_thresholds(flagged).first()) == pytest.approx((5 + 3 * (20 / 3) ** 0.5, 39.7))
+
+
+def test_approximate_cut_and_limit_are_close_in_rank(planted):
+    flagged = anomalies.detect_anomalies(planted, exact=False)
+    scores = np.array([r[0] for r in flagged.where("anomaly_score IS NOT NULL").select("anomaly_score").collect()])
+    kept = flagged.where("NOT is_anomaly").count()
+    assert abs(kept - np.count_nonzero(scores <= np.quantile(scores, 0.95))) <= 0.001 * len(scores) + 1
+    cpu = np.sort([r[0] for r in flagged.where("NOT is_anomaly").select("cpu_usage").collect()])
+    limit = anomalies.anomaly_thresholds(flagged, exact=False).first()["cpu_limit"]
+    assert limit in cpu and abs(np.searchsorted(cpu, limit) - 0.99 * (len(cpu) - 1)) <= 0.001 * len(cpu) + 1
+
+
+def test_stream_flags_equal_the_model_applied_to_the_store(spark, data_dir):
+    folder = os.path.join(data_dir, "sf0.001")
+    flags = {r[0]: tuple(r)[1:] for r in jobs.stream_anomaly_flags(spark, folder).select("execution_id", "anomaly_score", "is_anomaly").collect()}
+    runs = jobs.runs(spark, folder, FEATURES)
+    batch = anomalies.fit_anomaly_model(runs).transform(runs).select("execution_id", "anomaly_score", "is_anomaly").collect()
+    assert flags == {r[0]: tuple(r)[1:] for r in batch} and any(f[1] for f in flags.values())
