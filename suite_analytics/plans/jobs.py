@@ -341,7 +341,7 @@ def approx_anomaly_cut(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def approx_cpu_limit(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return anomalies.anomaly_thresholds(flagged(spark, tables_dir), exact=False)
+    return anomalies.anomaly_thresholds(flagged(spark, tables_dir, ()), exact=False)
 
 
 # Uploads
