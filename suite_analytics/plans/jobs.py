@@ -16,12 +16,12 @@ from pyspark.sql import DataFrame, SparkSession
 from suite_analytics.functions.exprs import FEATURES
 from suite_analytics.operators import (
     alerts, anomalies, arrivals, bad_days, builds, changes, cofailures, durations, environments, failures, flakiness, forecast,
-    health, load, priorities, quarantine, resources, retries, runners, trend,
+    health, load, priorities, quarantine, resources, retries, runners, traits, trend,
 )
 from suite_analytics.sources.executions import dedup_executions as _dedup
 from suite_analytics.sources import uploads
 from suite_analytics.sources.executions import executions, read_test_executions
-from suite_analytics.plans import report, upserts
+from suite_analytics.plans import nightly, report, upserts
 from suite_analytics.streaming import anomalies as stream_anomalies
 from suite_analytics.streaming import executions as stream_exec
 from suite_analytics.streaming import uploads as stream_up
@@ -123,6 +123,10 @@ def quarantine_flaky_tests(spark: SparkSession, tables_dir: str) -> DataFrame:
     return quarantine.quarantine_flaky_tests(runs(spark, tables_dir, ("status", "test_case_id", "run_date")))
 
 
+def flaky_test_traits(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return traits.flaky_test_traits(runs(spark, tables_dir, ("status", "test_case_id", "environment", *traits.MEASURED)))
+
+
 def outcome_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
     return flakiness.outcome_counts(runs(spark, tables_dir, HEALTH))
 
@@ -384,12 +388,15 @@ def ingest_uploads(spark: SparkSession, tables_dir: str) -> DataFrame:
     return spark.read.parquet(target)
 
 
-def merge_uploads(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """All uploads merged in arrival order into a fresh keyed table (then merged again: no change)."""
-    target = fresh_folder(spark, "merged-uploads")
-    lines, ups = _lines(spark, tables_dir), _uploads(spark, tables_dir)
-    upserts.merge_uploads_in_order(spark, lines, ups, target)
-    return upserts.merge_uploads_in_order(spark, lines, ups, target)
+def merge_uploads(spark: SparkSession, tables_dir: str, target: str | None = None) -> DataFrame:
+    """The uploads not yet applied, merged in arrival order into the keyed table ``target`` (a fresh one without it)."""
+    target = target or fresh_folder(spark, "merged-uploads")
+    return upserts.merge_uploads_in_order(spark, _lines(spark, tables_dir), _uploads(spark, tables_dir), target)
+
+
+def nightly_report(spark: SparkSession, tables_dir: str, root: str | None = None) -> DataFrame:
+    """Take in the uploads that the tables under ``root`` (fresh ones without it) do not hold yet; the report of every day."""
+    return nightly.nightly_report(spark, _lines(spark, tables_dir), _uploads(spark, tables_dir), root or fresh_folder(spark, "nightly"))
 
 
 # Store maintenance and incremental tables
@@ -399,14 +406,16 @@ def _store(spark: SparkSession, tables_dir: str) -> DataFrame:
     return read_test_executions(spark, table_path(tables_dir, "test_executions"))
 
 
-def upsert_daily_pass_rate(spark: SparkSession, tables_dir: str) -> DataFrame:
-    root = fresh_folder(spark, "daily-pass-rate")
+def upsert_daily_pass_rate(spark: SparkSession, tables_dir: str, root: str | None = None) -> DataFrame:
+    """Add the executions not yet counted to the tables under ``root`` (fresh ones without it)."""
+    root = root or fresh_folder(spark, "daily-pass-rate")
     counts = upserts.replay_store(spark, _store(spark, tables_dir), root, upserts.upsert_daily_counts)
     return upserts.daily_table(counts)
 
 
-def upsert_outcome_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
-    root = fresh_folder(spark, "outcome-counts")
+def upsert_outcome_counts(spark: SparkSession, tables_dir: str, root: str | None = None) -> DataFrame:
+    """Add the executions not yet counted to the tables under ``root`` (fresh ones without it)."""
+    root = root or fresh_folder(spark, "outcome-counts")
     counts = upserts.replay_store(spark, _store(spark, tables_dir), root, upserts.upsert_outcome_counts)
     return upserts.outcome_table(counts)
 

@@ -59,13 +59,14 @@ def merge_uploads(
     committed = tables.committed_attempts(spark, target)
     if batch in committed:
         return read_merged(spark, target)
-    applied = _applied_uploads(spark, target, committed)
+    applied = applied_uploads(spark, target, committed)
     fresh = uploads.join(applied, "upload_id", "left_anti")
     typed, verdict = up.parsed_uploads(upload_lines.join(fresh, "upload_id", "left_semi"), up.EXECUTION_COLUMNS[2:])
     attempt = tables.new_attempt()
     record = f"{_record_root(target)}/batch={batch}/attempt={attempt}"
-    fresh.join(verdict.select("upload_id", "accepted"), "upload_id", "left").select(
-        "upload_id", "file_name", "received_at", F.coalesce("accepted", F.lit(False)).alias("accepted")
+    fresh.join(verdict.withColumn("reason", up.rejection_reason()), "upload_id", "left").select(
+        "upload_id", "file_name", "received_at", F.coalesce("accepted", F.lit(False)).alias("accepted"),
+        F.when(F.col("accepted").isNull(), "no lines").otherwise(F.col("reason")).alias("reason"),
     ).write.mode("errorifexists").parquet(record)
     first = (
         spark.read.parquet(record)
@@ -83,9 +84,10 @@ def _record_root(target: str) -> str:
     return f"{target.rstrip('/')}/uploads"
 
 
-def _applied_uploads(spark: SparkSession, target: str, committed: dict[int, str]) -> DataFrame:
-    """upload_id, file_name and accepted of every upload in a committed batch."""
-    schema = "upload_id bigint, file_name string, accepted boolean"
+def applied_uploads(spark: SparkSession, target: str, committed: dict[int, str] | None = None) -> DataFrame:
+    """Every upload of a committed batch: upload_id, file_name, received_at, accepted and, if not, the reason."""
+    schema = "upload_id bigint, file_name string, received_at timestamp, accepted boolean, reason string"
+    committed = tables.committed_attempts(spark, target) if committed is None else committed
     if not committed:
         return spark.createDataFrame([], schema)
     return spark.read.schema(schema).parquet(*[f"{_record_root(target)}/batch={n}/attempt={a}" for n, a in committed.items()])
@@ -104,7 +106,7 @@ def merge_uploads_in_order(
     Only the window boundaries (one row per window) reach the driver.
     """
     committed = tables.committed_attempts(spark, target)
-    waiting = uploads.join(_applied_uploads(spark, target, committed), "upload_id", "left_anti")
+    waiting = uploads.join(applied_uploads(spark, target, committed), "upload_id", "left_anti")
     result = read_merged(spark, target)
     for number, (start, end) in enumerate(_windows(waiting, "received_at", batch_days), start=max(committed, default=0) + 1):
         part = uploads.where((F.col("received_at") >= F.lit(start)) & (F.col("received_at") < F.lit(end)))

@@ -1,12 +1,12 @@
 """Ingest uploaded result files continuously.
 
 Two tables grow as files arrive: ``uploads`` has one row per file and
-``upload_lines`` its lines, in any order. The stream follows both. Each
-micro-batch looks at the files that something arrived for. Uploads whose lines are
-all there are parsed, validated and merged into the executions table with
-``plans.upserts.merge_uploads``, unless an earlier upload of the same file still
-lacks lines; both are looked at again when these arrive. A replayed batch finds its part committed or writes a
-new attempt of it, and a file already merged is never merged again, so restarts
+``upload_lines`` its lines, in any order. The stream follows both. What arrives
+waits in a table beside the target until its upload is complete and no earlier
+upload of the same file still lacks lines; then it is parsed, validated and merged
+with ``plans.upserts.merge_uploads``. So a micro-batch reads what arrived and what
+waits, never the history. A replayed batch finds its parts committed or writes a
+new attempt of them, and a file already merged is never merged again, so restarts
 neither lose nor duplicate rows.
 """
 
@@ -16,11 +16,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from suite_analytics.plans import upserts
+from suite_analytics.plans import tables, upserts
 from suite_analytics.streaming.executions import parquet_stream
 
 UPLOADS_SCHEMA = "upload_id bigint, file_name string, received_at timestamp, source string, line_count int"
 LINES_SCHEMA = "upload_id bigint, line_no int, line string"
+# Rows of both tables together, told apart by is_line.
+WAITING_SCHEMA = "upload_id bigint, is_line boolean, file_name string, received_at timestamp, source string, line_count int, line_no int, line string"
 
 
 def ready_uploads(uploads: DataFrame, upload_lines: DataFrame) -> DataFrame:
@@ -48,17 +50,20 @@ def stream_uploads(
     available_now: bool = True,
 ) -> StreamingQuery:
     """Start the ingest stream; ``plans.upserts.read_merged(spark, target)`` reads the table."""
-    sources = ((uploads_source, UPLOADS_SCHEMA), (lines_source, LINES_SCHEMA))
-    changed, changed_lines = (parquet_stream(spark, s, schema, bytes_per_batch).select("upload_id") for s, schema in sources)
+    arriving = parquet_stream(spark, uploads_source, UPLOADS_SCHEMA, bytes_per_batch).withColumn("is_line", F.lit(False)).unionByName(
+        parquet_stream(spark, lines_source, LINES_SCHEMA, bytes_per_batch).withColumn("is_line", F.lit(True)), allowMissingColumns=True)
+    waiting = f"{target.rstrip('/')}/waiting"
 
     def merge(batch: DataFrame, epoch: int) -> None:
-        # Both tables are listed anew, since a batch holds only what arrived last.
-        uploads, lines = (spark.read.schema(schema).parquet(s) for s, schema in sources)
-        touched = uploads.join(batch.distinct(), "upload_id", "left_semi").select("file_name").distinct()
-        uploads = uploads.join(touched, "file_name", "left_semi")
-        lines = lines.join(uploads.select("upload_id"), "upload_id", "left_semi")
+        if epoch not in tables.committed_attempts(spark, waiting):
+            applied = upserts.applied_uploads(spark, target).select("upload_id")
+            left = tables.read_latest(spark, waiting, WAITING_SCHEMA).join(applied, "upload_id", "left_anti")
+            tables.write_version(left.unionByName(batch.select(left.columns)), waiting, epoch)
+        rows = tables.read_version(spark, waiting, epoch, WAITING_SCHEMA)
+        uploads = rows.where("NOT is_line").select("upload_id", "file_name", "received_at", "source", "line_count")
+        lines = rows.where("is_line").select("upload_id", "line_no", "line")
         upserts.merge_uploads(spark, lines, ready_uploads(uploads, lines), target, epoch)
 
-    writer = changed.union(changed_lines).writeStream.option("checkpointLocation", checkpoint).foreachBatch(merge)
+    writer = arriving.writeStream.option("checkpointLocation", checkpoint).foreachBatch(merge)
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="1 minute")
     return writer.start()

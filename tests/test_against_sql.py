@@ -9,7 +9,7 @@ import pytest
 
 from suite_analytics.operators import (
     alerts, arrivals, bad_days, builds, changes, cofailures, durations, environments, failures, flakiness, forecast, health,
-    load, quarantine, retries, trend,
+    load, quarantine, retries, traits, trend,
 )
 from suite_analytics.plans import jobs
 from suite_analytics.sources import executions
@@ -41,6 +41,7 @@ CASES = {
     "explain_bad_days": bad_days.EXPLAIN_BAD_DAYS_SQL,
     "parallel_load_impact": load.PARALLEL_LOAD_IMPACT_SQL,
     "quarantine_flaky_tests": quarantine.QUARANTINE_FLAKY_TESTS_SQL,
+    "flaky_test_traits": traits.FLAKY_TEST_TRAITS_SQL,
     "environment_stats": environments.ENVIRONMENT_STATS_SQL,
     "environment_ranking": environments.ENVIRONMENT_RANKING_SQL,
     "environment_summary": environments.ENVIRONMENT_SUMMARY_SQL,
