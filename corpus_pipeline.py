@@ -20,15 +20,29 @@ from suite_analytics.llm.secrets import redact_secrets
 from suite_analytics.llm.source_mix import mix_sources
 from suite_analytics.session import reliable
 
+BATCH_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch"
+SPARK_DEFAULT = "67108864b"
+
+
+def limit_batches(spark: SparkSession) -> None:
+    """Send texts to Python by 4 MB instead of 10,000 rows, so that memory depends on the longest text alone.
+
+    A limit that the session already has stays.
+    """
+    if spark.conf.get(BATCH_BYTES) == SPARK_DEFAULT:
+        spark.conf.set(BATCH_BYTES, str(4 << 20))
+
 
 def keep_good_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Documents that the quality network scores 0.7 or more."""
+    limit_batches(spark)
     labels = spark.read.parquet(f"{sf_dir}/labels.parquet").where(~held_out(F.col("doc_id")))
     return score_quality(docs, train_quality_model(docs, labels)).where("score >= 0.7").select(docs.columns)
 
 
 def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """The document with the smallest id of each group of near duplicates."""
+    limit_batches(spark)
     return docs.join(near_duplicates(docs).where("not kept").select("doc_id"), "doc_id", "left_anti").select(docs.columns)
 
 
@@ -40,6 +54,7 @@ def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
 
 def mask_secrets(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """All documents, with credentials masked in their text."""
+    limit_batches(spark)
     return redact_secrets(docs).withColumn("n_chars", F.coalesce(F.length("text").cast("long"), "n_chars")).select(docs.columns)
 
 
