@@ -15,7 +15,8 @@ lies near that centre too. The others get a new centre, until none is left, so t
 pair that shares a band is passed over. Where many are close to one centre, each is
 confirmed against it, and those it does not link to are compared with the rest by what
 sets them apart from the centre, in blocks of bounded size; only as many links leave a
-block as are needed to connect it.
+block as are needed to connect it. This includes documents that are not settled but may
+link to a settled one: they never meet it again under a later centre.
 """
 
 from __future__ import annotations
@@ -38,7 +39,7 @@ SMALL_GROUP = 12
 #: Signatures of a band that are compared in memory, per side; larger bands are first reduced by common centres.
 BAND_ROWS = 5_000
 #: A document this similar to a centre has all that it links to among those that are NEAR the centre.
-SETTLED, NEAR = 0.7, 0.4
+SETTLED, NEAR = 0.7, 0.3
 #: Estimates of linked documents lie at most this far below the threshold (over 4 standard deviations).
 MARGIN = 0.2
 #: Documents around a centre, and shingles that set them apart from it, that meet in one task, per side.
@@ -273,10 +274,12 @@ def near_duplicates(docs: DataFrame, shingle_words: int = 5, percent: int = 80)
         wanted = F.broadcast(wanted)
     sets = reliable(docs.join(wanted, "doc_id").mapInArrow(_shingle_sets(shingle_words), "id long, shingles array<long>"))
     common = F.size(F.array_intersect("sx", "sy"))
+    union = F.col("nx") + F.col("ny") - common
     checked = reliable(
         pairs.join(sets.select(F.col("id").alias("x"), F.col("shingles").alias("sx")), "x")
         .join(sets.select(F.col("id").alias("y"), F.col("shingles").alias("sy")), "y")
-        .select("x", "y", "nx", "crowd", "settled", (100 * common >= percent * (F.col("nx") + F.col("ny") - common)).alias("linked"),
+        .select("x", "y", "nx", "crowd", "settled", (100 * common >= percent * union).alias("linked"),
+                (100 * common >= (2 * percent - 100) * union).alias("reachable"),
                 F.when(F.col("crowd"), F.concat(F.array_except("sx", "sy"), F.array_except("sy", "sx"))).alias("apart")))
     links = checked.where("linked").select(F.col("x").alias("a"), F.col("y").alias("b"))
     links = links.union(_links_around_centres(checked.where("crowd"), percent))
@@ -293,16 +296,21 @@ def near_duplicates(docs: DataFrame, shingle_words: int = 5, percent: int = 80)
 
 
 def _links_around_centres(crowd: DataFrame, percent: int) -> DataFrame:
-    """Links between documents around a centre of which at least one is close to the centre but not linked to it."""
+    """Links between documents around a centre of which at least one is settled and at least one not linked to the centre.
+
+    Jaccard distances obey the triangle inequality. So a document that links to one that the
+    centre links to is at most two links' distance from the centre (``reachable``).
+    """
+    stray = ~F.col("linked") & (F.col("settled") | F.col("reachable"))
     groups = crowd.groupBy("y").agg(
         F.ceil(F.greatest(F.count("*") / BLOCK_ROWS, F.sum(F.size("apart")) / BLOCK_SHINGLES, F.lit(1.0))).cast("int").alias("blocks"),
-        F.count_if(~F.col("linked") & F.col("settled")).alias("strays")
+        F.count_if(stray).alias("strays")
     ).where("strays > 0")
     rows = crowd.join(groups, "y").withColumn("own", F.pmod(F.xxhash64("x"), F.col("blocks")).cast("int"))
     columns = ["y", "x", F.col("nx").alias("n"), "linked", "apart"]
     every = F.explode(F.sequence(F.lit(0), F.col("blocks") - 1))
     # Block (i, j) compares the strays of part i with all rows of part j.
-    sources = rows.where("settled and not linked").select(*columns, F.col("own").alias("i"), every.alias("j"), F.lit(True).alias("source"))
+    sources = rows.where(stray).select(*columns, F.col("own").alias("i"), every.alias("j"), F.lit(True).alias("source"))
     targets = rows.select(*columns, F.col("own").alias("j"), every.alias("i"), F.lit(False).alias("source"))
     blocks = sources.unionByName(targets).groupBy("y", "i", "j", "x", "n", "linked").agg(
         F.max("source").alias("source"), F.any_value("apart").alias("apart"))

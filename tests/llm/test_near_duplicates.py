@@ -76,3 +76,16 @@ def test_no_pair_of_a_crowded_band_is_passed_over(spark, monkeypatch, band_rows)
     for a, b in linked({i: t for i, t in texts.items() if i in first}, 4):
         together = any(a in rows and b in rows and ((y, a) in settled or (y, b) in settled) for y, rows in around.items())
         assert frozenset((a, b)) in met or together
+
+
+def test_document_beyond_a_settled_one_is_linked(spark):
+    """It links neither to the centre nor is it settled there, but a copy that the centre links to reaches it."""
+    centre = set(range(100))
+    crowd = {1: centre - set(range(18)), 2: centre - set(range(33)), 3: centre - set(range(50, 99))}
+    rows = []
+    for x, own in crowd.items():
+        share = 100 * len(own & centre) / len(own | centre)
+        rows.append((0, x, len(own), share >= 70, share >= 80, share >= 60, sorted(own ^ centre)))
+    around = spark.createDataFrame(rows, "y long, x long, nx long, settled boolean, linked boolean, reachable boolean, apart array<long>")
+    assert [r["linked"] for r in around.orderBy("x").collect()] == [True, False, False]
+    assert [{r["a"], r["b"]} for r in module._links_around_centres(around, 80).collect()] == [{1, 2}]
