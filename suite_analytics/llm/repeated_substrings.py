@@ -25,7 +25,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, functions as F
 
 from suite_analytics.llm.arrays import segment_hashes, text_slices, window_hashes
-from suite_analytics.session import reliable
+from suite_analytics.session import reliable, reliable_without_shuffles
 
 FIRST_DIGIT = 20
 #: Text bytes whose runs are sorted together in one task.
@@ -38,8 +38,8 @@ RARE_RUNS = 4
 #: Ids of affected documents up to this number are sent to every task; more are joined by a shuffle.
 MAX_BROADCAST_IDS = 1_000_000
 SLICE_BYTES = 1 << 19
-_FIELDS = ("digit", "span", "left", "right", "doc", "first", "size")
-_RUNS = "bucket int, digit array<int>, span array<long>, left array<short>, right array<short>, doc array<long>, first array<int>, size array<int>"
+#: A run as it is shuffled. The lowest byte of ``span`` is left out, as runs are told apart by their digit too.
+_RUN = np.dtype([("span", "u8"), ("digit", "u2"), ("left", "u2"), ("right", "u2"), ("doc", "i8"), ("first", "i4"), ("size", "i4")])
 _HIGH = np.uint64(0xFFFFFFFF00000000)
 
 
@@ -152,10 +152,15 @@ def _deal_runs(length: int, buckets: int, frequent: np.ndarray):
         order = np.argsort(bucket, kind="stable")
         bucket = bucket[order]
         bounds = np.flatnonzero(np.concatenate([[True], bucket[1:] != bucket[:-1], [True]])) if len(bucket) else np.zeros(1, np.int64)
-        upper = lambda values, kind: (values >> np.uint64(64 - 8 * np.dtype(kind).itemsize)).astype(kind.replace("i", "u")).view(kind)
-        lists = [pa.ListArray.from_arrays(pa.array(bounds.astype(np.int32)), pa.array(values[order])) for values in (
-            upper(digit, "i4"), span.view(np.int64), upper(left, "i2"), upper(right, "i2"), ids[row], first.astype(np.int32), size.astype(np.int32))]
-        return pa.RecordBatch.from_arrays([pa.array(bucket[bounds[:-1]]), *lists], names=["bucket", *_FIELDS])
+        runs = np.zeros(len(bucket), _RUN)
+        runs["span"] = span & ~np.uint64(0xFF)
+        for name, values in (("digit", digit), ("left", left), ("right", right)):
+            runs[name] = values >> np.uint64(48)
+        runs["doc"], runs["first"], runs["size"] = ids[row], first, size
+        # All first bytes, then all second bytes and so on: those that hardly vary take no room once compressed.
+        octets = runs[order].view(np.uint8).reshape(-1, _RUN.itemsize)
+        packed = [octets[i:j].T.tobytes() for i, j in zip(bounds, bounds[1:])]
+        return pa.RecordBatch.from_arrays([pa.array(bucket[bounds[:-1]]), pa.array(packed, pa.binary())], names=["bucket", "runs"])
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -195,14 +200,15 @@ def _sort_bucket(table: pa.Table, length: int) -> pa.Table:
     can only share one if they agree on one of these sides, and only strings that reach far to
     this side are sorted further.
     """
-    digit, span, left, right, doc, first, size = (
-        np.concatenate([c.flatten().to_numpy(zero_copy_only=False) for c in table.column(name).chunks]) for name in _FIELDS)
+    octets = np.concatenate([np.frombuffer(b, np.uint8).reshape(_RUN.itemsize, -1) for b in table.column("runs").to_pylist()], axis=1)
+    runs = np.ascontiguousarray(octets.T).view(_RUN)[:, 0]
+    digit, doc, first, size = (runs[name].astype(np.int64) for name in ("digit", "doc", "first", "size"))
+    span = runs["span"] | (runs["digit"] & np.uint64(0xFF))
     order = np.lexsort((doc, span))
     new_span = np.concatenate([[True], span[order][1:] != span[order][:-1]])
     repeats = np.zeros(len(doc), bool)
     repeats[order] = doc[order] > doc[order][np.flatnonzero(new_span)][np.cumsum(new_span) - 1]
-    side = lambda values: (digit.astype(np.int64) << 16) | values.view(np.uint16)
-    on_left, on_right = (~repeats & _mixed_groups(side(v), span, doc) for v in (left, right))
+    on_left, on_right = (~repeats & _mixed_groups(digit << 16 | runs[side], span, doc) for side in ("left", "right"))
     reach = length - FIRST_DIGIT
     at, size = size >> 16, size & 0xFFFF
     begin = np.where(on_right & ~on_left, np.maximum(at - reach // 2, 0), 0)
@@ -271,21 +277,23 @@ def remove_repeated_substrings(docs: DataFrame, length: int = 50) -> DataFrame:
     known = docs.where("doc_id is not null")
     counts = known.mapInArrow(_count_digits(length), "digit long, runs long").groupBy("digit").agg(F.sum("runs").alias("runs"))
     frequent = counts.where(F.col("runs") > max(FREQUENT_RUNS, total // 2_000_000)).toPandas()["digit"].to_numpy(np.int64).view(np.uint64)
-    dealt = known.mapInArrow(_deal_runs(length, total // BUCKET_BYTES + 1, frequent), _RUNS)
+    dealt = known.mapInArrow(_deal_runs(length, total // BUCKET_BYTES + 1, frequent), "bucket int, runs binary")
     runs = dealt.groupBy("bucket").applyInArrow(lambda t: _sort_bucket(t, length), "doc_id long, first int, size int, open boolean")
     if len(frequent):
         shared = reliable(known.mapInArrow(
             _frequent_runs(length, frequent), "span long, left long, right long, doc_id long, first int, at int, size int"))
         runs = runs.union(_compare_frequent(shared, length))
-    runs = reliable(runs)
+    runs = reliable_without_shuffles(runs)
 
     listed = lambda rows: rows.groupBy("doc_id").agg(F.collect_list(F.struct("first", "size")).alias("runs"))
-    unsettled = reliable(listed(runs.where("open")))
-    suffixes = reliable(_with_runs(docs, unsettled).mapInArrow(_single_suffixes(length), "suffix long, doc_id long, first int"))
-    origins = suffixes.groupBy("suffix").agg(F.min("doc_id").alias("origin"), F.max("doc_id").alias("latest")).where("origin < latest")
-    single = suffixes.join(origins, "suffix").where("doc_id > origin").select("doc_id", "first", F.lit(1).alias("size"))
-
-    repeats = reliable(listed(runs.where("not open").select("doc_id", "first", "size").union(single)))
+    unsettled = reliable_without_shuffles(listed(runs.where("open")))
+    suffixes = reliable_without_shuffles(_with_runs(docs, unsettled).mapInArrow(_single_suffixes(length), "suffix long, doc_id long, first int"))
+    origins = reliable_without_shuffles(
+        suffixes.groupBy("suffix").agg(F.min("doc_id").alias("origin"), F.max("doc_id").alias("latest")).where("origin < latest"))
+    single = reliable_without_shuffles(
+        suffixes.join(origins, "suffix").where("doc_id > origin").select("doc_id", "first", F.lit(1).alias("size")))
+
+    repeats = reliable_without_shuffles(listed(runs.where("not open").select("doc_id", "first", "size").union(single)))
     schema = "doc_id long, kept binary, n_removed long, n_spans long"
     untouched = docs.join(_sent(repeats), "doc_id", "left_anti").withColumn("runs", F.lit(None).cast(repeats.schema["runs"].dataType))
     return untouched.mapInArrow(_cut(length), schema).union(_with_runs(docs, repeats).mapInArrow(_cut(length), schema))

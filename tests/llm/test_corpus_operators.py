@@ -11,6 +11,7 @@ import re
 import pytest
 
 import corpus_pipeline
+from suite_analytics import session
 from suite_analytics.llm import decontamination, repeated_substrings
 from suite_analytics.llm.decontamination import benchmark_leaks
 from suite_analytics.llm.near_duplicates import near_duplicates
@@ -87,6 +88,15 @@ def test_repeated_substrings_equal_brute_force(docs, texts, monkeypatch, frequen
         assert got[i] == (bytes(b for p, b in enumerate(data) if p not in gone), len(gone)), i
 
 
+def test_repeated_substrings_free_their_shuffle_files(spark, docs, monkeypatch):
+    """Each step's shuffle files go when its table is written, not when the driver happens to collect garbage."""
+    settings, write = [], session.reliable
+    monkeypatch.setattr(session, "reliable", lambda df: settings.append(spark.conf.get(session.SHUFFLE_CLEANUP_SETTING, None)) or write(df))
+    remove_repeated_substrings(docs)
+    assert len(settings) >= 5 and set(settings) == {"true"}
+    assert spark.conf.get(session.SHUFFLE_CLEANUP_SETTING, None) is None
+
+
 def test_repeated_sentences_go_and_the_rest_stays(spark):
     passage = "The quick fox ran over the hill. It saw a river and a boat there. Nobody was near when it jumped into the cold water at noon."
     rows = [(1, f"Alpha begins here. {passage} Alpha ends."), (2, f"Beta starts.\n{passage}\nBeta stops."), (3, None), (4, "")]
