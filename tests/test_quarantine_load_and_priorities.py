@@ -66,6 +66,15 @@ def test_load_equals_comparing_all_runs(spark):
                               pytest.approx(sum(finite) / len(finite)) if finite else None)
 
 
+def test_load_reads_the_runs_once(spark):
+    read = spark.sparkContext.accumulator(0)
+    rows = [("a", dt.datetime(2024, 1, 1, 9) + dt.timedelta(minutes=i), 90.0, "Passed") for i in range(50)]
+    counted = spark.sparkContext.parallelize(rows, 2).map(lambda row: read.add(1) or row)
+    found = parallel_load_impact(spark.createDataFrame(counted, "environment string, ts timestamp_ntz, duration double, status string"))
+    assert sorted((r.others_running, r.executions) for r in found.collect()) == [(0, 1), (1, 49)]
+    assert read.value == len(rows)
+
+
 def test_likely_failures_come_first_and_later_builds_change_nothing(spark):
     draw = random.Random(5)
     rows = [(build, f"t{t}", MONDAY + dt.timedelta(days=build // 3), "Failed" if draw.random() < t / 20 else "Passed")
