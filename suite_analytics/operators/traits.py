flaky_test_traits: sort a test's runs together instead of every value apart

Symptom: the job wrote 1,027 MB of shuffle data for 0.07 GB of executions.
Evidence: each run was split into a row per trait before the shuffle, so its long test id moved five times (493 MB), and the values moved again to find the middle ones (115 MB). The runs were also deduplicated twice (181 MB each).
Fix: the deduplicated runs are stored once. Each moves whole to the task of its test, where the medians are taken. A test with more runs than an average partition is still sorted by many tasks, so one very common test does not fill a task.
Effect: at 1 GB of input CPU 1729 -> 1240 s, shuffle 8.92 -> 3.21 GB, spill 0.00 -> 0.00 GB, read 2.41 -> 1.91 GB, longest task 18 -> 21 s, peak JVM execution memory of a task 538 -> 503 MB; at 6 GB of input CPU 9207 -> 5124 s, shuffle 53.89 -> 19.19 GB, spill 0.00 -> 0.03 GB, read 14.01 -> 11.33 GB, longest task 44 -> 27 s, peak JVM execution memory of a task 705 -> 705 MB; with hot keys, at 1 GB of input CPU 1392 -> 1227 s, shuffle 8.35 -> 3.28 GB, spill 0.00 -> 0.00 GB, read 2.38 -> 2.07 GB, longest task 17 -> 18 s, peak JVM execution memory of a task 604 -> 638 MB.

@@ -1,12 +1,13 @@
 """What flaky tests have in common: volume, environments, resource use and change size against all other tests.
 
-Medians and pair counts are read off places in a distributed sort order, so neither a test
-with very many runs nor a kind with very many tests has to fit into one task.
+A test's runs are sorted together for its medians. Those of a test with very many runs, and the
+medians and pair counts over all tests, are read off places in a distributed sort order instead, so
+neither such a test nor a kind with very many tests has to fit into one task.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from suite_analytics.functions.exprs import failed_count, passed_count
@@ -27,15 +28,21 @@ def flaky_test_traits(runs: DataFrame) -> DataFrame:
     the share of all pairs of a flaky and another test in which the flaky one has the higher value,
     equal values counting half. Runs without a test id are left out.
     """
-    named = runs.where("test_case_id IS NOT NULL")
+    named = reliable(runs.where("test_case_id IS NOT NULL"))
     tests = named.groupBy("test_case_id", "environment").agg(
         F.count(F.lit(1)).alias("executions"), passed_count().alias("passed"), failed_count().alias("failed")
     ).groupBy("test_case_id").agg(
         F.sum("executions").alias("executions"), F.count("environment").alias("environments"),
         ((F.sum("passed") > 0) & (F.sum("failed") > 0)).alias("flaky"))
     tests = reliable(tests)
-    measured = _by_trait(named, MEASURED, "test_case_id", "execution_id").where(F.abs("value") < float("inf"))
-    typical = _medians(measured, ("trait", "test_case_id"), "execution_id").select("trait", "test_case_id", F.col("median").alias("value"))
+    # As each run becomes a row per trait, there are as many times more partitions than usual.
+    partitions = len(MEASURED) * int(runs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    # Tests with more runs than an average partition: fewer than there are partitions, so small enough to send.
+    total = tests.agg(F.sum("executions")).first()[0]
+    often = F.broadcast(tests.where(F.col("executions") * partitions > F.lit(total)).select("test_case_id"))
+    spread = _by_trait(named.join(often, "test_case_id", "left_semi"), MEASURED, "test_case_id", "execution_id").where(F.abs("value") < float("inf"))
+    typical = _medians_by_test(named.join(often, "test_case_id", "left_anti"), partitions).unionByName(
+        _medians(spread, ("trait", "test_case_id"), "execution_id").select("trait", "test_case_id", F.col("median").alias("value")))
     values = reliable(_by_trait(tests, COUNTED, "test_case_id", "flaky").unionByName(
         typical.join(tests.select("test_case_id", "flaky"), "test_case_id")))
 
@@ -54,6 +61,18 @@ def _by_trait(rows: DataFrame, traits: tuple[str, ...], *keep: str) -> DataFrame
     return rows.unpivot(list(keep), [F.col(t).cast("double").alias(t) for t in traits], "trait", "value")
 
 
+def _medians_by_test(runs: DataFrame, partitions: int) -> DataFrame:
+    """Per trait and test, the median of the finite values; all runs of a test are sorted in one task."""
+    measures = F.array(*[F.struct(F.lit(t).alias("trait"), F.col(t).cast("double").alias("value")) for t in MEASURED])
+    # Runs move before they are taken apart, so that an id moves once for all values of a run.
+    values = runs.select("test_case_id", *MEASURED).repartition(partitions, "test_case_id").select("test_case_id", F.inline(measures))
+    order = Window.partitionBy("test_case_id", "trait").orderBy("value")
+    whole = order.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    placed = values.where(F.abs("value") < float("inf")).withColumns({"place": F.row_number().over(order), "count": F.count(F.lit(1)).over(whole)})
+    return placed.where((2 * F.col("place")).between(F.col("count"), F.col("count") + 2)) \
+        .groupBy("trait", "test_case_id").agg(F.avg("value").alias("value"))
+
+
 def _medians(rows: DataFrame, groups: tuple[str, str], tie: str) -> DataFrame:
     """Per group: its number of rows as ``tests`` and the median of ``value``, the midpoint of the middle two."""
     placed = with_place(rows, *map(F.col, groups), F.col("value"), F.col(tie))
