merge_uploads: read the uploaded lines once, not once per week of arrival

Symptom: merging 383 thousand uploaded lines read 10.4 million rows.
Evidence: uploads are applied in windows of seven days, and each of the 15 windows scanned the lines of all uploads to find its own.
Fix: when there are several windows, one pass first writes the waiting lines to a table with a folder per window; each window then reads its folder only. A single window reads the lines directly, as before.
Effect: at 1 GB of input CPU 752 -> 824 s, shuffle 0.39 -> 0.39 GB, spill 0.00 -> 0.00 GB, read 4.93 -> 0.97 GB, longest task 8 -> 10 s, peak JVM execution memory of a task 102 -> 102 MB; at 6 GB of input CPU 2402 -> 1684 s, shuffle 2.40 -> 2.40 GB, spill 0.00 -> 0.00 GB, read 40.39 -> 5.84 GB, longest task 23 -> 27 s, peak JVM execution memory of a task 104 -> 276 MB; with hot keys, at 1 GB of input CPU 666 -> 659 s, shuffle 0.39 -> 0.39 GB, spill 0.00 -> 0.00 GB, read 4.93 -> 0.97 GB, longest task 8 -> 10 s, peak JVM execution memory of a task 102 -> 102 MB.

@@ -29,6 +29,7 @@ from pyspark.sql import functions as F
 
 from suite_analytics.functions.exprs import failed_count, passed_count, pct
 from suite_analytics.plans import tables
+from suite_analytics.session import fresh_folder
 from suite_analytics.sources import uploads as up
 
 MERGED_SCHEMA = (
@@ -103,17 +104,33 @@ def merge_uploads_in_order(
 ) -> DataFrame:
     """Apply the uploads not yet applied in received_at order, in windows of ``batch_days`` days.
 
+    The lines are dealt out to the windows first, so that each window reads its own ones only.
     Only the window boundaries (one row per window) reach the driver.
     """
     committed = tables.committed_attempts(spark, target)
     waiting = uploads.join(applied_uploads(spark, target, committed), "upload_id", "left_anti")
     result = read_merged(spark, target)
-    for number, (start, end) in enumerate(_windows(waiting, "received_at", batch_days), start=max(committed, default=0) + 1):
+    windows = _windows(waiting, "received_at", batch_days)
+    lines = _lines_by_window(upload_lines, waiting, [start for start, _ in windows])
+    for window, (start, end) in enumerate(windows, start=1):
         part = uploads.where((F.col("received_at") >= F.lit(start)) & (F.col("received_at") < F.lit(end)))
-        result = merge_uploads(spark, upload_lines, part, target, number)
+        result = merge_uploads(spark, lines.where(F.col("window") == window), part, target, max(committed, default=0) + window)
     return result
 
 
+def _lines_by_window(upload_lines: DataFrame, waiting: DataFrame, starts: list[dt.datetime]) -> DataFrame:
+    """The lines of ``waiting`` uploads with the number of their window, from 1 on, in a table with a folder per window."""
+    if len(starts) < 2:
+        return upload_lines.withColumn("window", F.lit(1))
+    begun = F.filter(F.array(*map(F.lit, starts)), lambda start: start <= F.col("received_at"))
+    # An upload listed in several windows is applied in the first one.
+    window = waiting.where("received_at IS NOT NULL").groupBy("upload_id").agg(F.min(F.size(begun)).alias("window"))
+    lines = upload_lines.select("upload_id", "line_no", "line").join(window, "upload_id")
+    path = fresh_folder(lines.sparkSession, "lines-by-window")
+    lines.write.partitionBy("window").parquet(path)
+    return lines.sparkSession.read.schema(lines.schema).parquet(path)
+
+
 def _windows(df: DataFrame, col: str, days: int) -> list[tuple]:
     """[start, end) arrival windows covering ``col``, as (timestamp, timestamp) pairs."""
     bounds = df.agg(F.min(col).alias("lo"), F.max(col).alias("hi")).first()

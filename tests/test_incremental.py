@@ -92,3 +92,28 @@ def test_uploads_added_to_an_applied_window_are_merged(spark, scratch):
     for _ in range(2):
         merged = upserts.merge_uploads_in_order(spark, lines, uploads, target)
         assert sorted((r.file_name, r.upload_id) for r in merged.collect()) == [("a", 1), ("c", 4)]
+
+
+def test_windows_share_one_pass_over_the_lines(spark, scratch):
+    """Made-up uploads over five weeks: a resend, one listed twice, one without lines and one without a time."""
+    header = ",".join(REQUIRED)
+    line = "2024-03-01 09:00:00,Passed,1,2,3,4,t,dev,5,6"
+    rows = [(i, n, text) for i in (1, 2, 3, 4, 6, 7) for n, text in enumerate((header, line, line))]
+    read = spark.sparkContext.accumulator(0)
+    counted = spark.sparkContext.parallelize(rows, 2).map(lambda row: read.add(1) or row)
+    lines = spark.createDataFrame(counted, "upload_id long, line_no int, line string")
+    day = dt.timedelta(days=1)
+    uploads = spark.createDataFrame(
+        [(1, "a", BASE), (2, "b", BASE + 7 * day), (3, "a", BASE + 8 * day), (4, "c", BASE + 15 * day), (4, "c", BASE + 30 * day),
+         (5, "d", BASE + 16 * day), (6, "e", BASE + 34 * day), (7, "f", None)], "upload_id long, file_name string, received_at timestamp")
+    merged = upserts.merge_uploads_in_order(spark, lines, uploads, f"{scratch}/merged")
+    assert sorted((r.file_name, r.upload_id, r.line_no) for r in merged.collect()) == [
+        (name, i, n) for name, i in (("a", 1), ("b", 2), ("c", 4), ("e", 6)) for n in (1, 2)]
+    assert read.value == len(rows)
+
+
+def test_windows_of_uploads_without_lines(spark, scratch):
+    uploads = spark.createDataFrame([(1, "a", BASE), (2, "b", BASE + dt.timedelta(days=9))], "upload_id long, file_name string, received_at timestamp")
+    merged = upserts.merge_uploads_in_order(spark, spark.createDataFrame([], "upload_id long, line_no int, line string"), uploads, f"{scratch}/merged")
+    assert merged.count() == 0
+    assert {r.reason for r in upserts.applied_uploads(spark, f"{scratch}/merged").collect()} == {"no lines"}
